@@ -296,48 +296,50 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
         "CandidateID", "label", "features")
 
 
+def _model(spark: SparkSession, folder: str, source: str, spec):
+    """Fit a classifier on a source table, store it in a new work folder and load it back."""
+    from workforce.models import classifiers
+    from workforce.session import work_folder
+    path = f"{work_folder(spark, 'model')}/model"
+    return classifiers.train_and_save(_src(spark, folder, source), spec, path)
+
+
 def _hiring_model(spark: SparkSession, folder: str):
     from workforce.models import classifiers
-    return classifiers.train(_src(spark, folder, "candidates"), classifiers.HIRING)
+    return _model(spark, folder, "candidates", classifiers.HIRING)
 
 
-def _saved_model(spark: SparkSession, folder: str, model, label: str):
-    """Save a fitted model to a new work folder and load it back."""
+def _performance_model(spark: SparkSession, folder: str):
     from workforce.models import classifiers
-    from workforce.session import work_folder
-    path = f"{work_folder(spark, label)}/model"
-    classifiers.save(model, path)
-    return classifiers.load(path)
+    return _model(spark, folder, "reviews", classifiers.PERFORMANCE)
 
 
 def train_hiring_model(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the hiring classifier fitted on candidates, saved as one model."""
     from workforce.models import classifiers
-    model = _saved_model(spark, folder, _hiring_model(spark, folder), "hiring-model")
-    return classifiers.coefficients(spark, model, classifiers.HIRING)
+    return classifiers.coefficients(spark, _hiring_model(spark, folder), classifiers.HIRING)
 
 
 def train_performance_model(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the performance classifier fitted on reviews, saved as one model."""
     from workforce.models import classifiers
-    model = classifiers.train(_src(spark, folder, "reviews"), classifiers.PERFORMANCE)
-    model = _saved_model(spark, folder, model, "performance-model")
-    return classifiers.coefficients(spark, model, classifiers.PERFORMANCE)
+    return classifiers.coefficients(spark, _performance_model(spark, folder),
+                                    classifiers.PERFORMANCE)
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate scored by the hiring model after saving and reloading it."""
     from workforce.models import classifiers
-    model = _saved_model(spark, folder, _hiring_model(spark, folder), "hiring-model")
-    scored = classifiers.score(model, _src(spark, folder, "candidates"), classifiers.HIRING)
+    scored = classifiers.score(_hiring_model(spark, folder), _src(spark, folder, "candidates"),
+                               classifiers.HIRING)
     return scored.select("CandidateID", "Probability", "Prediction")
 
 
 def hiring_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The hiring model's predictions against actual outcomes on its training rows."""
     from workforce.models import classifiers
-    model = _saved_model(spark, folder, _hiring_model(spark, folder), "hiring-model")
-    scored = classifiers.score(model, _src(spark, folder, "candidates"), classifiers.HIRING)
+    scored = classifiers.score(_hiring_model(spark, folder), _src(spark, folder, "candidates"),
+                               classifiers.HIRING)
     return (scored.groupBy(expressions.hired_label().alias("label"), "Prediction")
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -362,7 +364,7 @@ def score_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every review scored by the performance model trained on the reviews."""
     from workforce.models import classifiers
     reviews = _src(spark, folder, "reviews")
-    model = classifiers.train(reviews, classifiers.PERFORMANCE)
+    model = _performance_model(spark, folder)
     return classifiers.score(model, reviews, classifiers.PERFORMANCE).select(
         "seq", "Probability", "Prediction")
 
@@ -372,3 +374,300 @@ def review_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_reviews(spark, folder)
     return (scored.filter(F.col("Prediction").isNotNull()).groupBy("Prediction")
             .agg(F.count(F.lit(1)).alias("count")))
+
+
+# --- warehouse loads ----------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, label: str):
+    from workforce.plans.warehouse import Warehouse
+    from workforce.session import work_folder
+    return Warehouse(work_folder(spark, label))
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment ids after a first load from payroll and a second, repeated, from the later batch."""
+    from workforce.operators import snapshots
+    from workforce.schemas import DIM_PAYROLL
+    wh = _warehouse(spark, "surrogate-keys")
+    table = wh.table_path("dim_payroll")
+    pair_key = ["EmployeeID", "PaymentDate"]
+
+    def load(source: str) -> None:
+        current = snapshots.read_snapshot(spark, table, DIM_PAYROLL)
+        pairs = extracts.payments(_src(spark, folder, source))
+        fresh = keys.assign_surrogate_ids(current, pairs, pair_key, "PayrollID")
+        snapshots.write_snapshot(current.unionByName(fresh.select(*current.columns)), table)
+
+    load("payroll")
+    first = snapshots.read_snapshot(spark, table, DIM_PAYROLL)
+    load("payroll_delta")
+    load("payroll_delta")
+    final = snapshots.read_snapshot(spark, table, DIM_PAYROLL)
+    firsts = first.select(*[F.col(k).alias(f"_f{i}") for i, k in enumerate(pair_key)],
+                          F.col("PayrollID").alias("FirstLoadID"))
+    cond = (F.col("EmployeeID").eqNullSafe(F.col("_f0"))
+            & F.col("PaymentDate").eqNullSafe(F.col("_f1")))
+    return final.join(firsts, cond, "left").select("EmployeeID", "PaymentDate", "FirstLoadID",
+                                                   "PayrollID")
+
+
+def hr_costs_after_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff cost mart after loading payroll and then the later payroll batch."""
+    from workforce.plans import warehouse
+    wh = _warehouse(spark, "hr-costs-after-delta")
+    for source in ("payroll", "payroll_delta"):
+        raw = _src(spark, folder, source).filter(F.col("EmployeeID").isNotNull())
+        current = wh.read(spark, "fact_employee")
+        wh.write(keys.upsert(current, extracts.employees(raw), ["EmployeeID"]), "fact_employee")
+        pairs = extracts.payments(raw)
+        current_pairs = wh.read(spark, "dim_payroll")
+        fresh = keys.assign_surrogate_ids(current_pairs, pairs, ["EmployeeID", "PaymentDate"],
+                                          "PayrollID")
+        wh.write(current_pairs.unionByName(fresh.select(*current_pairs.columns)), "dim_payroll")
+    mart = marts.hr_costs(wh.read(spark, "fact_employee"), wh.read(spark, "dim_payroll"))
+    from workforce.sources import files
+    files.overwrite_parquet(mart, wh.mart_path("dash_hr_costs"))
+    return warehouse.read_mart(spark, wh, "dash_hr_costs")
+
+
+def load_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """The employee table after loading staged payroll twice (the rerun changes nothing)."""
+    from workforce.plans import warehouse
+    wh = _warehouse(spark, "load-employees")
+    payroll = _src(spark, folder, "payroll")
+    warehouse.load_employees(payroll, wh)
+    return warehouse.load_employees(payroll, wh)
+
+
+def load_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table after loading conformed trainings twice, with stable TrainingIDs."""
+    from workforce.plans import warehouse
+    wh = _warehouse(spark, "load-trainings")
+    trainings = _src(spark, folder, "trainings")
+    employee_ids = _src(spark, folder, "payroll").select("EmployeeID")
+    warehouse.load_trainings(trainings, employee_ids, wh)
+    table = warehouse.load_trainings(trainings, employee_ids, wh)
+    return table.select("EmployeeID", "StartDate", "TrainingProgram", "EndDate", "Status",
+                        "TrainingID")
+
+
+def checked_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of an all-or-nothing review load; the review table is written only if none."""
+    from workforce.plans import warehouse
+    wh = _warehouse(spark, "checked-load")
+    return warehouse.checked_review_load(_src(spark, folder, "reviews"),
+                                         _src(spark, folder, "payroll").select("EmployeeID"),
+                                         wh.table_path("reviews"))
+
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of each removal request; reviews and trainings of removed employees go too."""
+    from workforce.operators import snapshots
+    wh = _warehouse(spark, "cascade-delete")
+    payroll = _src(spark, folder, "payroll")
+    report, tables = keys.cascade_delete(
+        _src(spark, folder, "departures"), extracts.employees(payroll), extracts.payments(payroll),
+        _src(spark, folder, "reviews"), _src(spark, folder, "trainings"))
+    report = report.persist()
+    if not report.filter(F.col("outcome") == "deleted").isEmpty():
+        for name in ("employees", "reviews", "trainings"):
+            snapshots.write_snapshot(tables[name], wh.table_path(name))
+    return report
+
+
+def stage_relational(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the payroll, review and training staging tables after a full copy."""
+    from workforce.plans import warehouse
+    wh = _warehouse(spark, "stage-relational")
+    sources = {"raw_payroll": _src(spark, folder, "payroll"),
+               "raw_performance": _src(spark, folder, "reviews"),
+               "raw_training": _src(spark, folder, "trainings")}
+    warehouse.stage_sources(sources, wh)
+    return warehouse.stage_sources(sources, wh)
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty staging and warehouse tables with their declared columns."""
+    from workforce.plans import warehouse
+    return warehouse.create_tables(spark, _warehouse(spark, "create-tables"))
+
+
+def mart_history_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff cost mart's history after runs on two dates, the first one rerun."""
+    from workforce.schemas import HR_COSTS
+    from workforce.sources import files
+    wh = _warehouse(spark, "mart-history")
+    mart = hr_costs(spark, folder)
+    path = wh.history_path("dash_hr_costs")
+    for run_date in ("2025-02-01", "2025-02-01", "2025-02-02"):
+        files.append_by_run_date(mart, path, run_date)
+    return files.read_history(spark, path, HR_COSTS)
+
+
+def table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The review mart's history table after appending the mart twice."""
+    from workforce.schemas import EMPLOYEE_PERFORMANCE
+    from workforce.sources import files
+    wh = _warehouse(spark, "table-append")
+    mart = employee_performance(spark, folder)
+    path = wh.history_path("dash_employee_performance")
+    files.append_table(mart, path)
+    files.append_table(mart, path)
+    return spark.read.schema(EMPLOYEE_PERFORMANCE).parquet(path)
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff cost mart exported twice as a text report, read back as text."""
+    from workforce.sources import files
+    wh = _warehouse(spark, "report-export")
+    mart = hr_costs(spark, folder)
+    path = wh.report_path("dash_hr_costs")
+    files.export_report(mart, path)
+    files.export_report(mart, path)
+    return files.read_report(spark, path)
+
+
+# --- streams ------------------------------------------------------------------------------------
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    from workforce.streaming import candidates as stream
+    return stream.read_topic_files(spark, folder, "candidate_stream.parquet")
+
+
+def _drained_store(spark: SparkSession, folder: str, label: str):
+    """Drain the topic into a document store, stop, and restart from the checkpoint."""
+    from workforce.streaming import candidates as stream
+    from workforce.session import work_folder
+    root = work_folder(spark, label)
+    paths = (f"{root}/store", f"{root}/rejects", f"{root}/checkpoint")
+    for _ in range(2):
+        stream.store_messages(_topic(spark, folder), *paths).awaitTermination()
+    return paths
+
+
+def stream_subscribe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable candidate message consumed from the topic, once each."""
+    from workforce.streaming import candidates as stream
+    store, _, _ = _drained_store(spark, folder, "stream-subscribe")
+    return stream.read_store(spark, store)
+
+
+def stream_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The append-only document store after the topic is drained."""
+    from workforce.streaming import candidates as stream
+    store, _, _ = _drained_store(spark, folder, "stream-append")
+    return stream.read_store(spark, store)
+
+
+def stream_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate messages set aside because they cannot be decoded."""
+    from workforce.streaming import candidates as stream
+    _, rejects, _ = _drained_store(spark, folder, "stream-rejects")
+    return stream.read_rejects(spark, rejects)
+
+
+def stream_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The document store collapsed to the latest message per candidate."""
+    from workforce.streaming import candidates as stream
+    store, _, _ = _drained_store(spark, folder, "stream-dedup")
+    latest = keys.latest_per_key(stream.read_store(spark, store), ["CandidateID"], "msg_offset")
+    return latest.select("CandidateID", "msg_offset", "Name", "Gender", "Age", "Position",
+                         "ApplicationDate", "Status", "InterviewDate", "OfferStatus")
+
+
+def stream_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate row published once as a keyed JSON message, read back from the topic."""
+    from workforce.streaming import candidates as stream
+    from workforce.session import work_folder
+    topic = f"{work_folder(spark, 'stream-publish')}/topic"
+    stream.publish(_src(spark, folder, "candidates"), topic)
+    return spark.read.schema("msg_key string, value string").parquet(topic)
+
+
+def stage_recruitment(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored candidate documents cleaned, scored and staged as raw recruitment."""
+    from workforce.models import classifiers
+    from workforce.plans import warehouse
+    from workforce.schemas import STAGING
+    from workforce.sources import files
+    from workforce.streaming import candidates as stream
+    store, _, _ = _drained_store(spark, folder, "stage-recruitment")
+    documents = cleaning.nonfinite_to_null(stream.read_store(spark, store))
+    scored = classifiers.score(_hiring_model(spark, folder), documents, classifiers.HIRING)
+    wh = _warehouse(spark, "stage-recruitment")
+    files.replace_table(scored.drop("Probability"), wh.staging_path("raw_recruitment"))
+    return warehouse.Warehouse.staged(wh, spark, "raw_recruitment").select(
+        *STAGING["raw_recruitment"].fieldNames())
+
+
+# --- composite jobs -----------------------------------------------------------------------------
+
+def _full_load(spark: SparkSession, folder: str, label: str):
+    """Create, stage and load a whole warehouse; returns it with its load summary."""
+    from workforce.models import classifiers
+    from workforce.plans import warehouse
+    from workforce.sources import files
+    from workforce.streaming import candidates as stream
+    wh = _warehouse(spark, label)
+    warehouse.create_tables(spark, wh)
+    warehouse.stage_sources({"raw_payroll": _src(spark, folder, "payroll"),
+                             "raw_performance": _src(spark, folder, "reviews"),
+                             "raw_training": _src(spark, folder, "trainings")}, wh)
+    root = wh.root
+    stream.store_messages(_topic(spark, folder), f"{root}/documents", f"{root}/rejects",
+                          f"{root}/checkpoints/documents").awaitTermination()
+    documents = stream.read_store(spark, f"{root}/documents")
+    model = classifiers.train_and_save(_src(spark, folder, "candidates"), classifiers.HIRING,
+                                       f"{root}/models/hiring")
+    scored = classifiers.score(model, documents, classifiers.HIRING).drop("Probability")
+    files.replace_table(scored, wh.staging_path("raw_recruitment"))
+    _load_all(spark, wh)
+    return wh
+
+
+def _load_all(spark: SparkSession, wh) -> None:
+    from workforce.plans import warehouse
+    raw_payroll = wh.staged(spark, "raw_payroll")
+    warehouse.load_employees(raw_payroll, wh)
+    warehouse.load_payments(raw_payroll, wh)
+    warehouse.load_reviews(wh.staged(spark, "raw_performance"), wh)
+    warehouse.load_trainings(wh.staged(spark, "raw_training"),
+                             wh.read(spark, "fact_employee").select("EmployeeID"), wh)
+    warehouse.load_candidates(wh.staged(spark, "raw_recruitment"), wh)
+
+
+def full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the five warehouse tables after a full load from the sources."""
+    from workforce.plans import warehouse
+    return warehouse.table_sizes(spark, _full_load(spark, folder, "full-load"))
+
+
+def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the warehouse tables after loading every table, then loading again."""
+    from workforce.plans import warehouse
+    wh = _full_load(spark, folder, "load-dimensions")
+    _load_all(spark, wh)
+    return warehouse.table_sizes(spark, wh)
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the four marts built from a freshly loaded warehouse."""
+    from workforce.plans import warehouse
+    return warehouse.build_marts(spark, _full_load(spark, folder, "build-marts"))
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows appended to each mart's history table; each mart is also exported as a report."""
+    from workforce.plans import warehouse
+    wh = _full_load(spark, folder, "publish-marts")
+    warehouse.build_marts(spark, wh)
+    return warehouse.publish_marts(spark, wh)
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly run over a loaded warehouse: upsert from staging, rebuild and publish the marts."""
+    from workforce.plans import warehouse
+    wh = _full_load(spark, folder, "daily-refresh")
+    _load_all(spark, wh)
+    warehouse.build_marts(spark, wh)
+    return warehouse.publish_marts(spark, wh)

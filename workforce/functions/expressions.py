@@ -87,7 +87,7 @@ def strict_date(text: Column | str) -> Column:
     """A DATE when the text is a valid calendar date written exactly yyyy-MM-dd, else NULL."""
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def round_to_int(value: Column) -> Column:

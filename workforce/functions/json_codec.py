@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from workforce.functions.expressions import round_to_int, strict_date
 from workforce.schemas import CANDIDATE_FIELDS
 
-# Second element of the validation array; no message can end in this exact string by accident.
-_SENTINEL = "\u0001end of message\u0001"
+# Second element of the validation array (plain text, as JSON strings may not hold raw control
+# characters); no message can end in this exact string by accident.
+_SENTINEL = "#workforce:end-of-message#"
 # Raw token text of a bare NaN (and of the infinities) read into a text field.
-_NON_FINITE_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"')
+NON_FINITE_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"')
 
 _TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in CANDIDATE_FIELDS])
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -33,7 +34,7 @@ _WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?$"
 
 
 def _missing_to_null(text: Column) -> Column:
-    return F.when(~text.isin(*_NON_FINITE_TOKENS), text)
+    return F.when(~text.isin(*NON_FINITE_TOKENS), text)
 
 
 def message_is_object(value: Column) -> Column:

@@ -165,15 +165,25 @@ def score(model: PipelineModel, df: DataFrame, spec: ModelSpec) -> DataFrame:
                         .when(F.col("Probability").isNotNull(), negative)))
 
 
-def save(model: PipelineModel, path: str) -> None:
-    """Write the whole fitted pipeline (scaler, encoders, classifier) as one unit."""
+def save(model: PipelineModel, path: str) -> PipelineModel:
+    """Write the whole fitted pipeline (scaler, encoders, classifier) as one unit.
+
+    Returns the model read back from ``path``; score with that copy, not with the object that was
+    written.
+    """
     model.write().overwrite().save(path)
+    return load(path)
 
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def train_and_save(df: DataFrame, spec: ModelSpec, path: str) -> PipelineModel:
+    """Fit the classifier, store it at ``path`` and return the stored copy."""
+    return save(train(df, spec), path)
+
+
 def feature_arrays(df: DataFrame, spec: ModelSpec) -> DataFrame:
     """``df`` with ``features`` as an array of doubles, fitted on ``df`` itself.
 
