@@ -93,7 +93,7 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 def text_to_id(text: Column) -> Column:
     """Trimmed decimal text rounded half away from zero to BIGINT; NULL when not a number."""
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     number = trimmed.try_cast(T.DecimalType(38, 6))
     return F.when(trimmed.rlike(_DECIMAL_TEXT), F.round(number, 0).try_cast("bigint"))
 

@@ -27,7 +27,7 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     directory is used; on a cluster the setting must point at shared storage instead.
     """
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -31,10 +31,11 @@ def read_documents(spark: SparkSession, path: str, order_key: str = "msg_offset"
     """
     keys = document_keys(spark, path)
     extra = [k for k in keys if k not in CANDIDATE_FIELDS and k not in (STORE_ID, order_key)]
-    extra_schema = T.StructType([T.StructField(k, T.StringType()) for k in extra])
+    extra_schema = T.StructType([T.StructField(order_key, T.LongType()),
+                                 *[T.StructField(k, T.StringType()) for k in extra]])
     parsed = F.from_json(F.col("value"), extra_schema)
     text = spark.read.text(path).select(
-        "value", F.get_json_object("value", f"$.{order_key}").cast("bigint").alias(order_key),
+        "value", parsed.getField(order_key).alias(order_key),
         *[F.when(~parsed.getField(k).isin(*NON_FINITE_TOKENS), parsed.getField(k)).alias(k)
           for k in extra])
     decoded = decode_candidates(text, keep=(order_key, *extra))

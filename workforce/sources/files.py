@@ -38,8 +38,9 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
     """Write headed CSV (RFC 4180 quoting; NULL as an empty field, empty text as "")."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(header="true", escape='"', quoteAll="false",
-                                 encoding="UTF-8").csv(path)
+    out.write.mode(mode).options(header="true", escape='"', quoteAll="false", encoding="UTF-8",
+                                 ignoreLeadingWhiteSpace="false",
+                                 ignoreTrailingWhiteSpace="false").csv(path)
 
 
 def load_csv_as_text(spark: SparkSession, csv_path: str, table_path: str,
