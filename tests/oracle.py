@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from importlib import resources
 
 import duckdb
 
@@ -13,10 +12,6 @@ TABLES = ("payroll", "payroll_delta", "reviews", "trainings", "candidates", "can
           "departures")
 
 
-def reference_sql(name: str) -> str:
-    return resources.files("workforce.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
@@ -29,14 +24,14 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return (0, "")
+    if isinstance(v, bool):
+        return (3, int(v))
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
         return (2, round(v, 6))
     if isinstance(v, decimal.Decimal):
         return (2, round(float(v), 6))
-    if isinstance(v, bool):
-        return (3, int(v))
     if isinstance(v, int):
         return (2, float(v))
     if isinstance(v, (dt.date, dt.datetime)):

@@ -28,7 +28,6 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, iters: int = 100) -> tuple[float,
 
 def design(df, numeric: str, categoricals: list[str]):
     """Feature matrix as the models build it: standardized numeric input, then sorted indicators."""
-    import pandas as pd
     x_num = df[numeric].astype(float)
     mean, std = x_num.mean(), x_num.std(ddof=0)
     std = 1.0 if std == 0 else std
@@ -39,4 +38,4 @@ def design(df, numeric: str, categoricals: list[str]):
         for v in values:
             cols.append((df[c] == v).fillna(False).astype(float).to_numpy())
             names.append(f"{c}={v}")
-    return np.column_stack(cols), names, pd
+    return np.column_stack(cols), names

@@ -54,15 +54,16 @@ def semi_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """One row per key (NULL-safe): the row with the greatest ``order`` value, copied unchanged.
 
-    Implemented as ``max_by`` in a grouped aggregate, so partial aggregation collapses repeated
-    keys before the shuffle.
+    ``order`` must be unique and non-NULL. Each column is taken with its own ``max_by`` over the
+    same order, so all come from one row; as a grouped aggregate, partial aggregation collapses
+    repeated keys before the shuffle, and columns a later step does not use are pruned from the
+    scan (a single struct would keep them all).
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    if not rest:
-        return df.dropDuplicates(keys)
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_latest"))
-    return picked.select(*keys, "_latest.*").select(*df.columns)
+    rest = [c for c in df.columns if c not in keys and c != order]
+    picked = df.groupBy(*keys).agg(F.max(order).alias(order),
+                                   *[F.max_by(c, order).alias(c) for c in rest])
+    return picked.select(*df.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
