@@ -140,3 +140,27 @@ def test_encode_round_trip(spark, data_dir, folder_name):
         expected = [{f: (None if isinstance(r[f], float) and math.isnan(r[f]) else r[f])
                      for f in CANDIDATE_FIELDS} for r in matches]
         assert obj in expected
+
+
+def test_candidate_demographics_brute_force(spark, odd):
+    from workforce import catalog
+
+    table = pq.read_table(f"{odd}/candidate_stream.parquet", columns=["msg_offset", "value"])
+    latest: dict = {}
+    for offset, value in zip(table.column("msg_offset").to_pylist(),
+                             table.column("value").to_pylist()):
+        row = python_decode(value)
+        if row is not None and (row[0] not in latest or latest[row[0]][0] < offset):
+            latest[row[0]] = (offset, row)
+    want: dict = {}
+    for _, row in latest.values():
+        age = row[3]
+        band = next((f"{lo}-{lo + 9}" for lo in (20, 30, 40) if age is not None and lo <= age <= lo + 9),
+                    "50+")
+        total, hired = want.get((row[2], band), (0, 0))
+        want[(row[2], band)] = (total + 1, hired + (row[8] == "Hired"))
+    got = {(r.Gender, r.AgeRange): (r.TotalCandidates, r.PotentialCandidates)
+           for r in catalog.candidate_demographics(spark, odd).collect()}
+    assert got == want
+    assert all(r.PredictedPotentialCandidates == 0
+               for r in catalog.candidate_demographics(spark, odd).collect())

@@ -55,13 +55,17 @@ def decode_candidates(messages: DataFrame, value_col: str = "value",
     NULL. Age is a number or numeric string rounded half away from zero to INT. The two dates
     become DATE when written exactly yyyy-MM-dd. Unknown keys are ignored. Rejected rows carry NULL
     in every decoded column. Columns in ``keep`` are carried through.
+
+    The two parses are separate projections, so each runs once per message: conditional
+    expressions are not shared between branches, and one projection would repeat them per field.
     """
     value = F.col(value_col)
-    fields = F.from_json(value, _TEXT_SCHEMA)
-    raw = {f: _missing_to_null(fields.getField(f)) for f in CANDIDATE_FIELDS}
+    carried = [c for c in keep if c in messages.columns]
+    parsed = messages.select(*carried, F.from_json(value, _TEXT_SCHEMA).alias("_fields"),
+                             message_is_object(value).alias("_object"))
+    raw = {f: _missing_to_null(F.col("_fields").getField(f)) for f in CANDIDATE_FIELDS}
     candidate_id = F.when(raw["CandidateID"].rlike(_WHOLE_NUMBER),
                           raw["CandidateID"].try_cast("decimal(38,0)").try_cast("bigint"))
-    rejected = ~(message_is_object(value) & candidate_id.isNotNull())
     age_text = raw["Age"]
     age = round_to_int(F.when(age_text.rlike(_NUMBER), age_text.try_cast("double")))
     typed = {
@@ -75,10 +79,11 @@ def decode_candidates(messages: DataFrame, value_col: str = "value",
         "InterviewDate": strict_date(raw["InterviewDate"]),
         "OfferStatus": raw["OfferStatus"],
     }
-    carried = [c for c in keep if c in messages.columns]
-    out = messages.select(*carried, rejected.alias("rejected"),
-                          *[F.when(~rejected, expr).alias(name) for name, expr in typed.items()])
-    return out
+    decoded = parsed.select(*carried, "_object",
+                            *[expr.alias(name) for name, expr in typed.items()])
+    rejected = ~(F.col("_object") & F.col("CandidateID").isNotNull())
+    return decoded.select(*carried, rejected.alias("rejected"),
+                          *[F.when(~rejected, F.col(name)).alias(name) for name in typed])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
