@@ -1,14 +1,14 @@
 """Candidate messages: encoding rows as JSON objects and decoding messages back into typed rows.
 
 Messages come from a producer that writes a missing value as a bare ``NaN`` token, sometimes sends
-Age as a string, and now and then emits something that is not a JSON object at all. Decoding is
-done with Spark's JSON parser, in two passes over the same text:
-
-* validation wraps the message as ``[message, "<sentinel>"]`` and parses it as an array. Spark's
-  parser stops after the first complete value, so a message with trailing text (``{...}}``) still
-  parses on its own; inside the array that trailing text breaks the array, or leaves it without the
-  sentinel as second element. The first element must be an object.
-* the fields are parsed as text. For a text field Spark keeps the raw token of any non-string value,
+Age as a string, and now and then emits something that is not a JSON object at all. Decoding uses
+Spark's JSON parser once per message:
+
+* the message is wrapped as ``[message, {"<end key>": "1"}]`` and parsed as an array of records.
+  Spark's parser stops after the first complete value, so a message with trailing text
+  (``{...}}``) would parse on its own; inside the array that trailing text breaks the array, or
+  leaves it without the end record as second element. The first element must be an object.
+* every field is read as text. For a text field Spark keeps the raw token of any non-string value,
   and writes a bare ``NaN`` token as ``"NaN"`` with its quotes, which tells it apart from a string
   that happens to read NaN.
 """
@@ -22,13 +22,14 @@ from pyspark.sql import types as T
 from workforce.functions.expressions import round_to_int, strict_date
 from workforce.schemas import CANDIDATE_FIELDS
 
-# Second element of the validation array (plain text, as JSON strings may not hold raw control
-# characters); no message can end in this exact string by accident.
-_SENTINEL = "#workforce:end-of-message#"
+# Key of the record appended after the message; no candidate message uses it.
+_END = "#end-of-message"
 # Raw token text of a bare NaN (and of the infinities) read into a text field.
 NON_FINITE_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"')
 
 _TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in CANDIDATE_FIELDS])
+_WRAPPED_SCHEMA = T.ArrayType(T.StructType([*_TEXT_SCHEMA.fields,
+                                            T.StructField(_END, T.StringType(), True)]))
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?$"
 
@@ -37,13 +38,20 @@ def _missing_to_null(text: Column) -> Column:
     return F.when(~text.isin(*NON_FINITE_TOKENS), text)
 
 
+def _wrap(value: Column) -> Column:
+    return F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]'))
+
+
+def _is_object(parsed: Column) -> Column:
+    first, last = parsed.getItem(0), parsed.getItem(1)
+    ok = ((F.size(parsed) == 2) & (last.getField(_END) == "1") & first.isNotNull()
+          & first.getField(_END).isNull())
+    return F.coalesce(ok, F.lit(False))
+
+
 def message_is_object(value: Column) -> Column:
     """True when the text is exactly one JSON object, followed by nothing but white space."""
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit(f',"{_SENTINEL}"]')),
-                          T.ArrayType(T.StringType()))
-    ok = ((F.size(wrapped) == 2) & (wrapped.getItem(1) == F.lit(_SENTINEL))
-          & F.ltrim(wrapped.getItem(0)).startswith("{"))
-    return F.coalesce(ok, F.lit(False))
+    return _is_object(F.from_json(_wrap(value), _WRAPPED_SCHEMA))
 
 
 def decode_candidates(messages: DataFrame, value_col: str = "value",
@@ -56,13 +64,14 @@ def decode_candidates(messages: DataFrame, value_col: str = "value",
     become DATE when written exactly yyyy-MM-dd. Unknown keys are ignored. Rejected rows carry NULL
     in every decoded column. Columns in ``keep`` are carried through.
 
-    The two parses are separate projections, so each runs once per message: conditional
-    expressions are not shared between branches, and one projection would repeat them per field.
+    Parsing and typing are separate projections, so the parse runs once per message: conditional
+    expressions are not shared between branches, and one projection would repeat it per field.
     """
     value = F.col(value_col)
     carried = [c for c in keep if c in messages.columns]
-    parsed = messages.select(*carried, F.from_json(value, _TEXT_SCHEMA).alias("_fields"),
-                             message_is_object(value).alias("_object"))
+    parsed = messages.select(*carried, F.from_json(_wrap(value), _WRAPPED_SCHEMA).alias("_parsed"))
+    parsed = parsed.select(*carried, F.col("_parsed").getItem(0).alias("_fields"),
+                           _is_object(F.col("_parsed")).alias("_object"))
     raw = {f: _missing_to_null(F.col("_fields").getField(f)) for f in CANDIDATE_FIELDS}
     candidate_id = F.when(raw["CandidateID"].rlike(_WHOLE_NUMBER),
                           raw["CandidateID"].try_cast("decimal(38,0)").try_cast("bigint"))

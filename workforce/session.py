@@ -55,6 +55,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
     share state and every executor can read what another wrote.
     """
     base = shared_folder(spark)
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, so a temporary folder is shared by every task.
+        base = tempfile.mkdtemp(prefix="workforce-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
     if spark.sparkContext.getCheckpointDir() is None:
