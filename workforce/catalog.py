@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions import cleaning, expressions, json_codec
-from workforce.operators import keys, profiling
-from workforce.plans import extracts, marts
+from workforce.models import classifiers
+from workforce.operators import keys, profiling, snapshots
+from workforce.plans import extracts, marts, warehouse
+from workforce.schemas import DIM_PAYROLL, EMPLOYEE_PERFORMANCE, HR_COSTS, STAGING
+from workforce.session import work_folder
+from workforce.sources import files
 from workforce.sources.tables import read_source
+from workforce.streaming import candidates as stream
 
 # Columns removed from candidate rows before training: identifiers and dates.
 TRAINING_DROP_COLUMNS = ("CandidateID", "Name", "ApplicationDate", "InterviewDate")
@@ -63,8 +68,7 @@ def nonfinite_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_select(spark: SparkSession, folder: str) -> DataFrame:
     """The hiring model's input columns of every candidate, in their saved order."""
-    from workforce.models.classifiers import HIRING
-    return cleaning.select_features(_src(spark, folder, "candidates"), HIRING.inputs)
+    return cleaning.select_features(_src(spark, folder, "candidates"), classifiers.HIRING.inputs)
 
 
 def conform_payroll(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,13 +262,11 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted category list of candidates' Position."""
-    from workforce.models import classifiers
     return classifiers.category_positions(_src(spark, folder, "candidates"), "Position")
 
 
 def one_hot_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Employees' Position encoded with the categories learned from candidates."""
-    from workforce.models import classifiers
     payroll = _src(spark, folder, "payroll").select("seq", "Position")
     return classifiers.one_hot(payroll, _src(spark, folder, "candidates"), "Position").select(
         "seq", "indicators")
@@ -272,13 +274,11 @@ def one_hot_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population deviation of candidate ages."""
-    from workforce.models import classifiers
     return classifiers.scaler_stats(_src(spark, folder, "candidates"), classifiers.HIRING)
 
 
 def scaler_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate ages standardized with the learned mean and scale."""
-    from workforce.models import classifiers
     spec = classifiers.HIRING
     candidates = _src(spark, folder, "candidates")
     _, mean, scale = classifiers.fit_scaler(candidates, spec)
@@ -290,7 +290,6 @@ def scaler_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The hiring model's feature vector of every candidate row, fitted on all candidates."""
-    from workforce.models import classifiers
     candidates = _src(spark, folder, "candidates").withColumn("label", expressions.hired_label())
     return classifiers.feature_arrays(candidates, classifiers.HIRING).select(
         "CandidateID", "label", "features")
@@ -298,38 +297,31 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _model(spark: SparkSession, folder: str, source: str, spec):
     """Fit a classifier on a source table, store it in a new work folder and load it back."""
-    from workforce.models import classifiers
-    from workforce.session import work_folder
     path = f"{work_folder(spark, 'model')}/model"
     return classifiers.train_and_save(_src(spark, folder, source), spec, path)
 
 
 def _hiring_model(spark: SparkSession, folder: str):
-    from workforce.models import classifiers
     return _model(spark, folder, "candidates", classifiers.HIRING)
 
 
 def _performance_model(spark: SparkSession, folder: str):
-    from workforce.models import classifiers
     return _model(spark, folder, "reviews", classifiers.PERFORMANCE)
 
 
 def train_hiring_model(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the hiring classifier fitted on candidates, saved as one model."""
-    from workforce.models import classifiers
     return classifiers.coefficients(spark, _hiring_model(spark, folder), classifiers.HIRING)
 
 
 def train_performance_model(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the performance classifier fitted on reviews, saved as one model."""
-    from workforce.models import classifiers
     return classifiers.coefficients(spark, _performance_model(spark, folder),
                                     classifiers.PERFORMANCE)
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate scored by the hiring model after saving and reloading it."""
-    from workforce.models import classifiers
     scored = classifiers.score(_hiring_model(spark, folder), _src(spark, folder, "candidates"),
                                classifiers.HIRING)
     return scored.select("CandidateID", "Probability", "Prediction")
@@ -337,7 +329,6 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def hiring_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The hiring model's predictions against actual outcomes on its training rows."""
-    from workforce.models import classifiers
     scored = classifiers.score(_hiring_model(spark, folder), _src(spark, folder, "candidates"),
                                classifiers.HIRING)
     return (scored.groupBy(expressions.hired_label().alias("label"), "Prediction")
@@ -346,7 +337,6 @@ def hiring_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The latest message of every candidate on the topic, scored by the hiring model."""
-    from workforce.models import classifiers
     model = _hiring_model(spark, folder)
     scored = classifiers.score(model, _stream_candidates(spark, folder), classifiers.HIRING)
     return scored.select("CandidateID", "Probability", "Prediction")
@@ -354,7 +344,6 @@ def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_demographics_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate mart counting the hiring model's 'Hired' predictions."""
-    from workforce.models import classifiers
     model = _hiring_model(spark, folder)
     scored = classifiers.score(model, _stream_candidates(spark, folder), classifiers.HIRING)
     return marts.candidate_demographics(scored, predicted_label=expressions.HIRING_CLASSES[0])
@@ -362,7 +351,6 @@ def candidate_demographics_predicted(spark: SparkSession, folder: str) -> DataFr
 
 def score_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every review scored by the performance model trained on the reviews."""
-    from workforce.models import classifiers
     reviews = _src(spark, folder, "reviews")
     model = _performance_model(spark, folder)
     return classifiers.score(model, reviews, classifiers.PERFORMANCE).select(
@@ -379,15 +367,11 @@ def review_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- warehouse loads ----------------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, label: str):
-    from workforce.plans.warehouse import Warehouse
-    from workforce.session import work_folder
-    return Warehouse(work_folder(spark, label))
+    return warehouse.Warehouse(work_folder(spark, label))
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Payment ids after a first load from payroll and a second, repeated, from the later batch."""
-    from workforce.operators import snapshots
-    from workforce.schemas import DIM_PAYROLL
     wh = _warehouse(spark, "surrogate-keys")
     table = wh.table_path("dim_payroll")
     pair_key = ["EmployeeID", "PaymentDate"]
@@ -413,7 +397,6 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def hr_costs_after_delta(spark: SparkSession, folder: str) -> DataFrame:
     """The staff cost mart after loading payroll and then the later payroll batch."""
-    from workforce.plans import warehouse
     wh = _warehouse(spark, "hr-costs-after-delta")
     for source in ("payroll", "payroll_delta"):
         raw = _src(spark, folder, source).filter(F.col("EmployeeID").isNotNull())
@@ -425,14 +408,12 @@ def hr_costs_after_delta(spark: SparkSession, folder: str) -> DataFrame:
                                           "PayrollID")
         wh.write(current_pairs.unionByName(fresh.select(*current_pairs.columns)), "dim_payroll")
     mart = marts.hr_costs(wh.read(spark, "fact_employee"), wh.read(spark, "dim_payroll"))
-    from workforce.sources import files
     files.overwrite_parquet(mart, wh.mart_path("dash_hr_costs"))
     return warehouse.read_mart(spark, wh, "dash_hr_costs")
 
 
 def load_employees(spark: SparkSession, folder: str) -> DataFrame:
     """The employee table after loading staged payroll twice (the rerun changes nothing)."""
-    from workforce.plans import warehouse
     wh = _warehouse(spark, "load-employees")
     payroll = _src(spark, folder, "payroll")
     warehouse.load_employees(payroll, wh)
@@ -441,7 +422,6 @@ def load_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The training table after loading conformed trainings twice, with stable TrainingIDs."""
-    from workforce.plans import warehouse
     wh = _warehouse(spark, "load-trainings")
     trainings = _src(spark, folder, "trainings")
     employee_ids = _src(spark, folder, "payroll").select("EmployeeID")
@@ -453,7 +433,6 @@ def load_training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def checked_load(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of an all-or-nothing review load; the review table is written only if none."""
-    from workforce.plans import warehouse
     wh = _warehouse(spark, "checked-load")
     return warehouse.checked_review_load(_src(spark, folder, "reviews"),
                                          _src(spark, folder, "payroll").select("EmployeeID"),
@@ -462,7 +441,6 @@ def checked_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of each removal request; reviews and trainings of removed employees go too."""
-    from workforce.operators import snapshots
     wh = _warehouse(spark, "cascade-delete")
     payroll = _src(spark, folder, "payroll")
     report, tables = keys.cascade_delete(
@@ -477,7 +455,6 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_relational(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the payroll, review and training staging tables after a full copy."""
-    from workforce.plans import warehouse
     wh = _warehouse(spark, "stage-relational")
     sources = {"raw_payroll": _src(spark, folder, "payroll"),
                "raw_performance": _src(spark, folder, "reviews"),
@@ -488,14 +465,11 @@ def stage_relational(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The empty staging and warehouse tables with their declared columns."""
-    from workforce.plans import warehouse
     return warehouse.create_tables(spark, _warehouse(spark, "create-tables"))
 
 
 def mart_history_append(spark: SparkSession, folder: str) -> DataFrame:
     """The staff cost mart's history after runs on two dates, the first one rerun."""
-    from workforce.schemas import HR_COSTS
-    from workforce.sources import files
     wh = _warehouse(spark, "mart-history")
     mart = hr_costs(spark, folder)
     path = wh.history_path("dash_hr_costs")
@@ -506,8 +480,6 @@ def mart_history_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
     """The review mart's history table after appending the mart twice."""
-    from workforce.schemas import EMPLOYEE_PERFORMANCE
-    from workforce.sources import files
     wh = _warehouse(spark, "table-append")
     mart = employee_performance(spark, folder)
     path = wh.history_path("dash_employee_performance")
@@ -518,7 +490,6 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """The staff cost mart exported twice as a text report, read back as text."""
-    from workforce.sources import files
     wh = _warehouse(spark, "report-export")
     mart = hr_costs(spark, folder)
     path = wh.report_path("dash_hr_costs")
@@ -530,14 +501,11 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    from workforce.streaming import candidates as stream
     return stream.read_topic_files(spark, folder, "candidate_stream.parquet")
 
 
 def _drained_store(spark: SparkSession, folder: str, label: str):
     """Drain the topic into a document store, stop, and restart from the checkpoint."""
-    from workforce.streaming import candidates as stream
-    from workforce.session import work_folder
     root = work_folder(spark, label)
     paths = (f"{root}/store", f"{root}/rejects", f"{root}/checkpoint")
     for _ in range(2):
@@ -547,28 +515,24 @@ def _drained_store(spark: SparkSession, folder: str, label: str):
 
 def stream_subscribe(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable candidate message consumed from the topic, once each."""
-    from workforce.streaming import candidates as stream
     store, _, _ = _drained_store(spark, folder, "stream-subscribe")
     return stream.read_store(spark, store)
 
 
 def stream_append(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only document store after the topic is drained."""
-    from workforce.streaming import candidates as stream
     store, _, _ = _drained_store(spark, folder, "stream-append")
     return stream.read_store(spark, store)
 
 
 def stream_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate messages set aside because they cannot be decoded."""
-    from workforce.streaming import candidates as stream
     _, rejects, _ = _drained_store(spark, folder, "stream-rejects")
     return stream.read_rejects(spark, rejects)
 
 
 def stream_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The document store collapsed to the latest message per candidate."""
-    from workforce.streaming import candidates as stream
     store, _, _ = _drained_store(spark, folder, "stream-dedup")
     latest = keys.latest_per_key(stream.read_store(spark, store), ["CandidateID"], "msg_offset")
     return latest.select("CandidateID", "msg_offset", "Name", "Gender", "Age", "Position",
@@ -577,8 +541,6 @@ def stream_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate row published once as a keyed JSON message, read back from the topic."""
-    from workforce.streaming import candidates as stream
-    from workforce.session import work_folder
     topic = f"{work_folder(spark, 'stream-publish')}/topic"
     stream.publish(_src(spark, folder, "candidates"), topic)
     return spark.read.schema("msg_key string, value string").parquet(topic)
@@ -586,17 +548,12 @@ def stream_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_recruitment(spark: SparkSession, folder: str) -> DataFrame:
     """Stored candidate documents cleaned, scored and staged as raw recruitment."""
-    from workforce.models import classifiers
-    from workforce.plans import warehouse
-    from workforce.schemas import STAGING
-    from workforce.sources import files
-    from workforce.streaming import candidates as stream
     store, _, _ = _drained_store(spark, folder, "stage-recruitment")
     documents = cleaning.nonfinite_to_null(stream.read_store(spark, store))
     scored = classifiers.score(_hiring_model(spark, folder), documents, classifiers.HIRING)
     wh = _warehouse(spark, "stage-recruitment")
     files.replace_table(scored.drop("Probability"), wh.staging_path("raw_recruitment"))
-    return warehouse.Warehouse.staged(wh, spark, "raw_recruitment").select(
+    return wh.staged(spark, "raw_recruitment").select(
         *STAGING["raw_recruitment"].fieldNames())
 
 
@@ -604,10 +561,6 @@ def stage_recruitment(spark: SparkSession, folder: str) -> DataFrame:
 
 def _full_load(spark: SparkSession, folder: str, label: str):
     """Create, stage and load a whole warehouse; returns it with its load summary."""
-    from workforce.models import classifiers
-    from workforce.plans import warehouse
-    from workforce.sources import files
-    from workforce.streaming import candidates as stream
     wh = _warehouse(spark, label)
     warehouse.create_tables(spark, wh)
     warehouse.stage_sources({"raw_payroll": _src(spark, folder, "payroll"),
@@ -626,7 +579,6 @@ def _full_load(spark: SparkSession, folder: str, label: str):
 
 
 def _load_all(spark: SparkSession, wh) -> None:
-    from workforce.plans import warehouse
     raw_payroll = wh.staged(spark, "raw_payroll")
     warehouse.load_employees(raw_payroll, wh)
     warehouse.load_payments(raw_payroll, wh)
@@ -638,13 +590,11 @@ def _load_all(spark: SparkSession, wh) -> None:
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the five warehouse tables after a full load from the sources."""
-    from workforce.plans import warehouse
     return warehouse.table_sizes(spark, _full_load(spark, folder, "full-load"))
 
 
 def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the warehouse tables after loading every table, then loading again."""
-    from workforce.plans import warehouse
     wh = _full_load(spark, folder, "load-dimensions")
     _load_all(spark, wh)
     return warehouse.table_sizes(spark, wh)
@@ -652,13 +602,11 @@ def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the four marts built from a freshly loaded warehouse."""
-    from workforce.plans import warehouse
     return warehouse.build_marts(spark, _full_load(spark, folder, "build-marts"))
 
 
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows appended to each mart's history table; each mart is also exported as a report."""
-    from workforce.plans import warehouse
     wh = _full_load(spark, folder, "publish-marts")
     warehouse.build_marts(spark, wh)
     return warehouse.publish_marts(spark, wh)
@@ -666,7 +614,6 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly run over a loaded warehouse: upsert from staging, rebuild and publish the marts."""
-    from workforce.plans import warehouse
     wh = _full_load(spark, folder, "daily-refresh")
     _load_all(spark, wh)
     warehouse.build_marts(spark, wh)

@@ -19,10 +19,10 @@ _COMMITS = T.StructType([T.StructField("version", T.LongType(), False)])
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers of a snapshot table, ascending (empty when none)."""
     try:
-        rows = spark.read.schema(_COMMITS).json(f"{root}/_commits").distinct().collect()
+        rows = spark.read.schema(_COMMITS).json(f"{root}/_commits").collect()
     except AnalysisException:
         return []
-    return sorted(r.version for r in rows)
+    return sorted({r.version for r in rows})
 
 
 def current_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
