@@ -96,3 +96,10 @@ def test_bulk_load_refuses_unequal_lists(spark):
     except ValueError:
         return
     raise AssertionError("unequal lists accepted")
+
+
+def test_training_table_content_matches_sql(spark, odd, medium):
+    from tests.oracle import assert_same_rows
+    for folder in (odd, medium):
+        table = catalog.load_training_table(spark, folder).drop("TrainingID")
+        assert_same_rows(table, folder, warehouse.TRAINING_TABLE_CONTENT_SQL)

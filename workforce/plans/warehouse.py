@@ -27,8 +27,31 @@ from workforce.plans import extracts, marts
 from workforce.sources import files
 
 
-class LoadRefused(RuntimeError):
-    """A checked load found violations and wrote nothing."""
+# The training table's content (without its ids) as DuckDB SQL over the raw tables: conformed
+# rows of known or unnamed employees, the latest arrival per (EmployeeID, StartDate).
+TRAINING_TABLE_CONTENT_SQL = r"""
+WITH t AS (
+    SELECT seq, EmployeeID AS e, TrainingProgram, StartDate AS s, EndDate AS d, Status,
+           CASE WHEN regexp_full_match(regexp_replace(EmployeeID, '^\s+|\s+$', '', 'g'),
+                                       '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                THEN TRY_CAST(round(TRY_CAST(regexp_replace(EmployeeID, '^\s+|\s+$', '', 'g')
+                                             AS DECIMAL(38,6)), 0) AS BIGINT) END AS emp,
+           CASE WHEN regexp_full_match(StartDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(StartDate, '%Y-%m-%d') AS DATE) END AS sd,
+           CASE WHEN regexp_full_match(EndDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(EndDate, '%Y-%m-%d') AS DATE) END AS ed
+    FROM trainings
+), ok AS (
+    SELECT * FROM t
+    WHERE NOT (e IS NOT NULL AND emp IS NULL) AND coalesce(length(TrainingProgram), 0) <= 255
+      AND NOT (s IS NOT NULL AND sd IS NULL) AND NOT (d IS NOT NULL AND ed IS NULL)
+      AND coalesce(length(Status), 0) <= 50
+      AND (emp IS NULL OR emp IN (SELECT EmployeeID FROM payroll WHERE EmployeeID IS NOT NULL))
+)
+SELECT emp AS EmployeeID, sd AS StartDate, TrainingProgram, ed AS EndDate, Status
+FROM (SELECT *, row_number() OVER (PARTITION BY emp, sd ORDER BY seq DESC) AS rn FROM ok)
+WHERE rn = 1
+"""
 
 
 @dataclass(frozen=True)
