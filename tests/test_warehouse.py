@@ -103,3 +103,21 @@ def test_training_table_content_matches_sql(spark, odd, medium):
     for folder in (odd, medium):
         table = catalog.load_training_table(spark, folder).drop("TrainingID")
         assert_same_rows(table, folder, warehouse.TRAINING_TABLE_CONTENT_SQL)
+
+
+def test_review_table_content_and_ids(spark, odd, medium):
+    from tests.oracle import assert_same_rows
+    for folder in (odd, medium):
+        table = catalog.review_table(spark, folder)
+        ids = [r.PerformanceID for r in table.collect()]
+        assert len(set(ids)) == len(ids) and min(ids) > 0
+        assert_same_rows(table.drop("PerformanceID"), folder, warehouse.REVIEW_TABLE_CONTENT_SQL)
+
+
+def test_payment_and_candidate_tables_have_one_row_per_key(spark, odd):
+    payments = catalog.payment_table(spark, odd)
+    assert payments.count() == payments.select("EmployeeID", "PaymentDate").distinct().count()
+    assert payments.select("PayrollID").distinct().count() == payments.count()
+    candidates = catalog.candidate_table(spark, odd)
+    assert candidates.count() == candidates.select("CandidateID").distinct().count()
+    assert candidates.count() == catalog.stream_replay_dedup(spark, odd).count()

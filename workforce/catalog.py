@@ -498,6 +498,33 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_report(spark, path)
 
 
+def payment_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment table after loading payroll and then the later batch, with PayrollIDs."""
+    wh = _warehouse(spark, "payment-table")
+    for source in ("payroll", "payroll_delta"):
+        raw = _src(spark, folder, source)
+        warehouse.load_employees(raw, wh)
+        warehouse.load_payments(raw, wh)
+    return wh.read(spark, "dim_payroll")
+
+
+def review_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The review table after loading employees and then the staged reviews."""
+    wh = _warehouse(spark, "review-table")
+    warehouse.load_employees(_src(spark, folder, "payroll"), wh)
+    return warehouse.load_reviews(_src(spark, folder, "reviews"), wh)
+
+
+def candidate_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate table loaded from the scored documents of the candidate topic."""
+    wh = _warehouse(spark, "candidate-table")
+    store, _, _ = _drained_store(spark, folder, "candidate-table")
+    scored = classifiers.score(_hiring_model(spark, folder), stream.read_store(spark, store),
+                               classifiers.HIRING)
+    files.replace_table(scored.drop("Probability"), wh.staging_path("raw_recruitment"))
+    return warehouse.load_candidates(wh.staged(spark, "raw_recruitment"), wh)
+
+
 # --- streams ------------------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,31 @@ WHERE rn = 1
 """
 
 
+# The review table's content (without its ids) as DuckDB SQL over the raw tables: reviews whose
+# rating fits DECIMAL(3,2), of employees present in the employee table (or of no employee), the
+# latest arrival per (EmployeeID, ReviewPeriod), with the placeholder prediction.
+REVIEW_TABLE_CONTENT_SQL = r"""
+WITH employees AS (
+    SELECT DISTINCT EmployeeID FROM payroll
+    WHERE EmployeeID IS NOT NULL AND coalesce(length(Name), 0) <= 255
+      AND coalesce(length(Gender), 0) <= 10 AND coalesce(length(Department), 0) <= 255
+      AND coalesce(length(Position), 0) <= 255
+), ok AS (
+    SELECT seq, EmployeeID, ReviewPeriod,
+           CASE WHEN isnan(Rating) OR isinf(Rating) THEN NULL
+                ELSE CAST(round(Rating, 2) AS DECIMAL(3,2)) END AS Rating, Comments
+    FROM reviews
+    WHERE (Rating IS NULL OR isnan(Rating) OR isinf(Rating) OR abs(Rating) < 10)
+      AND coalesce(length(ReviewPeriod), 0) <= 255
+      AND (EmployeeID IS NULL OR EmployeeID IN (SELECT EmployeeID FROM employees))
+)
+SELECT EmployeeID, ReviewPeriod, Rating, Comments, 'SAMPLE' AS Prediction
+FROM (SELECT *, row_number() OVER (PARTITION BY EmployeeID, ReviewPeriod ORDER BY seq DESC) AS rn
+      FROM ok)
+WHERE rn = 1
+"""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Paths of one warehouse."""
