@@ -214,3 +214,9 @@ def test_select_features_requires_all_columns(spark):
     else:
         raise AssertionError("missing column accepted")
     assert cleaning.drop_columns(df, ["Nope"]).columns == ["Gender", "Age"]
+
+
+def test_age_range_optional_bands(spark):
+    df = spark.createDataFrame([(19,), (None,), (25,), (60,)], "Age int")
+    got = [r[0] for r in df.select(expressions.age_range("Age", "under 20", "unknown")).collect()]
+    assert got == ["under 20", "unknown", "20-29", "50+"]

@@ -14,12 +14,22 @@ AGE_BANDS = ((20, 29, "20-29"), (30, 39, "30-39"), (40, 49, "40-49"))
 AGE_BAND_OTHER = "50+"
 
 
-def age_range(age: Column | str) -> Column:
-    """Dashboard age band of an age."""
+def age_range(age: Column | str, under_label: str | None = None,
+              unknown_label: str | None = None) -> Column:
+    """Dashboard age band of an age.
+
+    By default ages under 20 and unknown ages fall into the last band, as the dashboards count
+    them; ``under_label`` and ``unknown_label`` give them bands of their own instead.
+    """
     age = F.col(age) if isinstance(age, str) else age
+    branches = []
+    if unknown_label is not None:
+        branches.append((age.isNull(), unknown_label))
+    if under_label is not None:
+        branches.append((age < AGE_BANDS[0][0], under_label))
+    branches += [(age.between(low, high), label) for low, high, label in AGE_BANDS]
     expr = None
-    for low, high, label in AGE_BANDS:
-        cond = age.between(low, high)
+    for cond, label in branches:
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.otherwise(AGE_BAND_OTHER)
 

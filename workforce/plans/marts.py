@@ -118,8 +118,8 @@ def mart_reviews(reviews: DataFrame, employee_ids: DataFrame) -> DataFrame:
     return latest_per_key(known.unionByName(unowned), ["EmployeeID", "ReviewPeriod"], "seq")
 
 
-def employee_performance(reviews: DataFrame) -> DataFrame:
+def employee_performance(reviews: DataFrame, low_rating: float = LOW_RATING) -> DataFrame:
     """Average rating (DECIMAL(7,6), NULL ratings skipped) and low-rating count per period."""
     return (reviews.groupBy("ReviewPeriod")
             .agg(F.avg("Rating").alias("AverageRating"),
-                 F.count_if(F.col("Rating") < LOW_RATING).alias("LowPerformingEmployees")))
+                 F.count_if(F.col("Rating") < low_rating).alias("LowPerformingEmployees")))
