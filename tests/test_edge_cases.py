@@ -165,13 +165,13 @@ def test_cascade_delete(spark):
     employees = spark.createDataFrame([(1,), (2,)], "EmployeeID bigint")
     payments = spark.createDataFrame([(2,)], "EmployeeID bigint")
     reviews = spark.createDataFrame([(10, 1), (11, 1), (12, 2)], "seq bigint, EmployeeID bigint")
-    trainings = spark.createDataFrame([(20, " 1 "), (21, "2")], "seq bigint, EmployeeID string")
+    trainings = spark.createDataFrame([(20, " 1 "), (21, "2"), (22, "1.0")], "seq bigint, EmployeeID string")
     requests = spark.createDataFrame([(1,), (1,), (2,), (3,)], "EmployeeID bigint")
     report, tables = keys.cascade_delete(requests, employees, payments, reviews, trainings)
     got = {tuple(r) for r in report.collect()}
     assert got == {(1, "deleted", 2, 1), (2, "refused", 0, 0), (3, "absent", 0, 0)}
     assert sorted(r.seq for r in tables["reviews"].collect()) == [12]
-    assert sorted(r.seq for r in tables["trainings"].collect()) == [21]
+    assert sorted(r.seq for r in tables["trainings"].collect()) == [21, 22]
 
 
 def test_latest_per_key_keeps_whole_row(spark):

@@ -160,27 +160,25 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, key: str) -> DataFram
 
 
 def cascade_delete(requests: DataFrame, employees: DataFrame, payments: DataFrame,
-                   reviews: DataFrame, trainings: DataFrame,
-                   training_key: Column | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+                   reviews: DataFrame, trainings: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply employee removal requests.
 
     A request for an unknown employee is 'absent'; one for an employee with payments is 'refused'
     (payments block the removal); otherwise it is 'deleted' and the employee's reviews and
-    trainings go with them. Repeated requests act once. ``training_key`` is the expression giving
-    a training row's employee id (trimmed text converted to a number by default).
+    trainings go with them. Repeated requests act once. Trainings hold the employee id as text;
+    a training belongs to an employee when its text, trimmed of white space, is the id in plain
+    decimal.
 
     Returns the per-request report (EmployeeID, outcome, reviews_removed, trainings_removed) and
     the tables after the removals: 'employees', 'reviews' and 'trainings'.
     """
-    from workforce.functions.cleaning import text_to_id
-
     ids = requests.select("EmployeeID").filter(F.col("EmployeeID").isNotNull()).distinct()
     known = employees.select(F.col("EmployeeID").alias("_known")).distinct()
     paid = payments.select(F.col("EmployeeID").alias("_paid")).distinct()
     review_counts = reviews.groupBy(F.col("EmployeeID").alias("_rid")).agg(
         F.count(F.lit(1)).alias("_reviews"))
-    tkey = training_key if training_key is not None else text_to_id(F.col("EmployeeID"))
-    training_counts = trainings.groupBy(tkey.alias("_tid")).agg(
+    training_text = F.regexp_replace(F.col("EmployeeID"), r"^\s+|\s+$", "")
+    training_counts = trainings.groupBy(training_text.alias("_tid")).agg(
         F.count(F.lit(1)).alias("_trainings"))
     outcome = (F.when(F.col("_known").isNull(), "absent")
                .when(F.col("_paid").isNotNull(), "refused").otherwise("deleted"))
@@ -189,7 +187,7 @@ def cascade_delete(requests: DataFrame, employees: DataFrame, payments: DataFram
               .join(paid, F.col("EmployeeID") == F.col("_paid"), "left")
               .withColumn("outcome", outcome)
               .join(review_counts, F.col("EmployeeID") == F.col("_rid"), "left")
-              .join(training_counts, F.col("EmployeeID") == F.col("_tid"), "left")
+              .join(training_counts, F.col("EmployeeID").cast("string") == F.col("_tid"), "left")
               .select("EmployeeID", "outcome",
                       F.when(deleted, F.coalesce("_reviews", F.lit(0))).otherwise(0)
                       .cast("bigint").alias("reviews_removed"),
@@ -199,6 +197,7 @@ def cascade_delete(requests: DataFrame, employees: DataFrame, payments: DataFram
     tables = {
         "employees": employees.join(gone, F.col("EmployeeID") == F.col("_gone"), "left_anti"),
         "reviews": reviews.join(gone, F.col("EmployeeID") == F.col("_gone"), "left_anti"),
-        "trainings": trainings.join(gone, tkey == F.col("_gone"), "left_anti"),
+        "trainings": trainings.join(gone, training_text == F.col("_gone").cast("string"),
+                                    "left_anti"),
     }
     return report, tables
