@@ -92,9 +92,13 @@ def scaler_stage(spec: ModelSpec, mean: float, scale: float) -> SQLTransformer:
     return SQLTransformer(statement=statement)
 
 
-def fit_feature_stages(df: DataFrame, spec: ModelSpec) -> list:
-    """Fitted scaler, indexer, encoder and assembler over the rows of ``df``."""
-    _, mean, scale = fit_scaler(df, spec)
+def fit_feature_stages(df: DataFrame, spec: ModelSpec,
+                       stats: tuple[int, float | None, float | None] | None = None) -> list:
+    """Fitted scaler, indexer, encoder and assembler over the rows of ``df``.
+
+    ``stats`` are the scaler's (rows, mean, scale) when the caller has them already.
+    """
+    _, mean, scale = stats if stats is not None else fit_scaler(df, spec)
     if mean is None:
         raise ValueError(f"no usable {spec.numeric} values to fit on")
     scaler = scaler_stage(spec, mean, scale)
@@ -126,8 +130,9 @@ def training_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
 def train(df: DataFrame, spec: ModelSpec) -> PipelineModel:
     """Fit the classifier on the usable rows of ``df``; returns scaler, encoders and classifier."""
     rows = training_rows(df, spec)
-    stages = fit_feature_stages(rows, spec)
-    n = rows.count()
+    stats = fit_scaler(rows, spec)
+    n = stats[0]
+    stages = fit_feature_stages(rows, spec, stats)
     prepared = PipelineModel(stages).transform(rows).select(_FEATURES, "label")
     lr = LogisticRegression(featuresCol=_FEATURES, labelCol="label", regParam=1.0 / n,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
