@@ -71,20 +71,35 @@ def feature_select(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.select_features(_src(spark, folder, "candidates"), classifiers.HIRING.inputs)
 
 
+def _quarantined(spark: SparkSession, conformed: DataFrame, label: str) -> DataFrame:
+    """Write the valid rows and the rejects of a conformed table to separate folders of a new
+    work folder, and return the conformed rows read back from them."""
+    root = work_folder(spark, label)
+    valid, rejects = cleaning.split_rejects(conformed)
+    files.replace_table(valid.withColumn("failed", F.lit(None).cast("string")), f"{root}/valid")
+    files.replace_table(rejects, f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/valid").unionByName(spark.read.parquet(f"{root}/quarantine"))
+
+
 def conform_payroll(spark: SparkSession, folder: str) -> DataFrame:
-    """Each payroll row marked valid or with the first column breaking a warehouse limit."""
-    return cleaning.conform_payroll(_src(spark, folder, "payroll")).select("seq", "failed")
+    """Each payroll row marked valid or with the first column breaking a warehouse limit.
+
+    Rejected rows are kept apart from valid ones in a quarantine folder.
+    """
+    conformed = cleaning.conform_payroll(_src(spark, folder, "payroll"))
+    return _quarantined(spark, conformed, "conform-payroll").select("seq", "failed")
 
 
 def conform_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Review ratings coerced to DECIMAL(3,2), with rejects marked."""
-    return cleaning.conform_reviews(_src(spark, folder, "reviews")).select(
-        "seq", "Rating", "failed")
+    """Review ratings coerced to DECIMAL(3,2), with rejects kept apart in a quarantine folder."""
+    conformed = cleaning.conform_reviews(_src(spark, folder, "reviews"))
+    return _quarantined(spark, conformed, "conform-reviews").select("seq", "Rating", "failed")
 
 
 def conform_trainings(spark: SparkSession, folder: str) -> DataFrame:
-    """Text-staged training rows converted to warehouse types, with rejects marked."""
-    return cleaning.conform_trainings(_src(spark, folder, "trainings")).select(
+    """Text-staged training rows converted to warehouse types, rejects kept in a quarantine."""
+    conformed = cleaning.conform_trainings(_src(spark, folder, "trainings"))
+    return _quarantined(spark, conformed, "conform-trainings").select(
         "seq", "EmployeeID", "StartDate", "EndDate", "Status", "failed")
 
 
@@ -137,8 +152,15 @@ def json_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate messages decoded into typed rows, undecodable ones flagged."""
-    return json_codec.decode_candidates(_src(spark, folder, "candidate_stream"))
+    """Candidate messages decoded into typed rows, undecodable ones flagged.
+
+    The undecodable messages are also written, unchanged, to a reject folder.
+    """
+    messages = _src(spark, folder, "candidate_stream")
+    decoded = json_codec.decode_candidates(messages, keep=("msg_offset", "value"))
+    files.replace_table(decoded.filter(F.col("rejected")).select("msg_offset", "value"),
+                        f"{work_folder(spark, 'json-decode')}/rejects")
+    return decoded.drop("value")
 
 
 # --- profiling ----------------------------------------------------------------------------------
