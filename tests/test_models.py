@@ -67,7 +67,7 @@ def test_reloaded_model_scores_identically(spark, small, tmp_path):
     a = classifiers.score(model, candidates, classifiers.HIRING).select(cols).collect()
     b = classifiers.score(again, candidates, classifiers.HIRING).select(cols).collect()
     assert a == b
-    assert classifiers.input_columns(again) == ["Age", "Gender", "Position", "Status"]
+    assert classifiers.input_columns(again) == ["Gender", "Age", "Position", "Status"]
 
 
 def test_feature_arrays(spark, small):

@@ -23,7 +23,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,7 @@ PERFORMANCE = ModelSpec("Rating", ("ReviewPeriod", "Comments"),
 
 _SCALED = "_scaled"
 _FEATURES = "features"
+_INPUTS = "_inputs"
 
 
 def _number(spec: ModelSpec) -> Column:
@@ -92,6 +94,13 @@ def scaler_stage(spec: ModelSpec, mean: float, scale: float) -> SQLTransformer:
     return SQLTransformer(statement=statement)
 
 
+def inputs_stage(spec: ModelSpec) -> SQLTransformer:
+    """First stage of every model: records the saved input column list, in order, and fails on
+    input that lacks one of them. Nothing reads its column, so Spark prunes it from plans."""
+    cols = ", ".join(f"`{c}`" for c in spec.inputs)
+    return SQLTransformer(statement=f"SELECT *, struct({cols}) AS {_INPUTS} FROM __THIS__")
+
+
 def fit_feature_stages(df: DataFrame, spec: ModelSpec,
                        stats: tuple[int, float | None, float | None] | None = None) -> list:
     """Fitted scaler, indexer, encoder and assembler over the rows of ``df``.
@@ -110,12 +119,16 @@ def fit_feature_stages(df: DataFrame, spec: ModelSpec,
                             handleInvalid="error").fit(indexer.transform(df))
     assembler = VectorAssembler(inputCols=[_SCALED, *onehot_cols], outputCol=_FEATURES,
                                 handleInvalid="keep")
-    return [scaler, indexer, encoder, assembler]
+    return [inputs_stage(spec), scaler, indexer, encoder, assembler]
+
+
+def _indexer(stages: list) -> StringIndexerModel:
+    return next(s for s in stages if isinstance(s, StringIndexerModel))
 
 
 def feature_names(stages: list, spec: ModelSpec) -> list[str]:
     """Names of the feature vector's slots: the numeric input, then column=value indicators."""
-    indexer = stages[1]
+    indexer = _indexer(stages)
     names = [spec.numeric]
     for col, labels in zip(spec.categoricals, indexer.labelsArray):
         names += [f"{col}={v}" for v in labels]
@@ -153,10 +166,10 @@ def coefficients(spark: SparkSession, model: PipelineModel, spec: ModelSpec) ->
 
 
 def input_columns(model: PipelineModel) -> list[str]:
-    """The model's input columns, read back from its stages."""
+    """The model's saved input column list, in order."""
     statement = model.stages[0].getStatement()
-    numeric = statement.split("CAST(`", 1)[1].split("`", 1)[0]
-    return [numeric, *model.stages[1].getInputCols()]
+    inside = statement.split("struct(", 1)[1].split(f") AS {_INPUTS}", 1)[0]
+    return [c.strip().strip("`") for c in inside.split(",")]
 
 
 def score(model: PipelineModel, df: DataFrame, spec: ModelSpec) -> DataFrame:

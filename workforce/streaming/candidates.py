@@ -30,6 +30,8 @@ STORE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *CANDIDA
 REJECT_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()),
                               T.StructField("value", T.StringType())])
 TABLE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *DIM_CANDIDATE.fields])
+# Column holding a stored document's id.
+STORE_ID = "_id"
 
 
 def read_topic_files(spark: SparkSession, folder: str, file_pattern: str | None = None,
@@ -79,8 +81,14 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df.select(*schema.fieldNames())
 
 
+def _document_id():
+    """The store's id of a document: its topic partition and offset."""
+    return F.format_string("%d-%d", F.col("topic_partition"), F.col("msg_offset"))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The document store: one row per accepted message, replays included."""
+    """The document store: one row per accepted message, replays included, without the store's
+    document id."""
     return _read_batches(spark, store, STORE_SCHEMA)
 
 
@@ -98,9 +106,10 @@ def store_messages(messages: DataFrame, store: str, rejects: str, checkpoint: st
     ``available_now`` the query drains what is available and stops; otherwise it keeps running.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_candidates(batch, keep=("msg_offset", "value")).persist()
-        (accepted(decoded).select(*STORE_SCHEMA.fieldNames()).write.mode("overwrite")
-         .parquet(f"{store}/batch_id={batch_id}"))
+        decoded = decode_candidates(batch, keep=("topic_partition", "msg_offset", "value"))
+        decoded = decoded.persist()
+        (accepted(decoded).select(_document_id().alias(STORE_ID), *STORE_SCHEMA.fieldNames())
+         .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}"))
         (decoded.filter(F.col("rejected")).select("msg_offset", "value").write.mode("overwrite")
          .parquet(f"{rejects}/batch_id={batch_id}"))
         decoded.unpersist()
