@@ -13,8 +13,8 @@ from workforce.schemas import PAYROLL, REVIEWS, TRAININGS
 D = dt.date
 M = Decimal
 
-# Payroll rows with repeated employees, a NULL age, a NULL overtime, a repeated payment and a NULL
-# payment date.
+# Payroll rows made up for the test: repeated employees, a NULL age, a NULL overtime, a repeated
+# payment and a NULL payment date.
 PAYROLL_ROWS = [
     (1, 1, "A", "Female", 29, "Ops", "Clerk", M("1000.00"), M("100.00"), D(2023, 1, 31)),
     (2, 1, "A", "Female", 30, "Ops", "Clerk", M("1200.00"), M("50.00"), D(2023, 2, 28)),

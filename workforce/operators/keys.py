@@ -159,6 +159,21 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, key: str) -> DataFram
             .join(parent_keys, F.col(key) == F.col("_pk"), "left_anti"))
 
 
+def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, flag: str = "failed",
+                 label: str = "orphan") -> DataFrame:
+    """``rows`` with ``flag`` set to ``label`` where a non-NULL ``key`` is absent from the parent.
+
+    An existing flag is kept. Rows with a NULL key bypass the join, so they never gather in the
+    one shuffle partition that NULL keys hash to.
+    """
+    parent_keys = parent.select(F.col(key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    keyed = (rows.filter(F.col(key).isNotNull())
+             .join(parent_keys, F.col(key) == F.col("_pk"), "left")
+             .withColumn(flag, F.coalesce(F.col(flag), F.when(F.col("_pk").isNull(), F.lit(label))))
+             .drop("_pk"))
+    return keyed.unionByName(rows.filter(F.col(key).isNull()))
+
+
 def cascade_delete(requests: DataFrame, employees: DataFrame, payments: DataFrame,
                    reviews: DataFrame, trainings: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply employee removal requests.

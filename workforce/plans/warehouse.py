@@ -146,27 +146,34 @@ def load_employees(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
 
     Rows with a NULL EmployeeID or text over the column limits go to the quarantine; among the
     rest, each employee's latest row (greatest seq) replaces all of its columns, NULLs included.
+    The checked rows are persisted while the table and the quarantine are written, so the staged
+    payroll is read once.
     """
     spark = raw_payroll.sparkSession
-    valid, rejects = cleaning.split_rejects(cleaning.conform_payroll(raw_payroll))
-    batch = extracts.employees(valid)
+    checked = cleaning.conform_payroll(raw_payroll).persist()
+    valid, rejects = cleaning.split_rejects(checked)
     current = wh.read(spark, "fact_employee")
-    version = wh.write(keys.upsert(current, batch, ["EmployeeID"]), "fact_employee")
+    version = wh.write(keys.upsert(current, extracts.employees(valid), ["EmployeeID"]),
+                       "fact_employee")
     wh.quarantine(rejects, "fact_employee", version)
+    checked.unpersist()
     return wh.read(spark, "fact_employee")
 
 
 def load_payments(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
-    """Add unseen (EmployeeID, PaymentDate) payments of known employees, with new PayrollIDs."""
+    """Add unseen (EmployeeID, PaymentDate) payments of known employees, with new PayrollIDs.
+
+    Payments of employees missing from the employee table go to the quarantine.
+    """
     spark = raw_payroll.sparkSession
-    employees = wh.read(spark, "fact_employee")
-    pairs = extracts.payments(raw_payroll)
-    orphans = keys.foreign_key_check(pairs, employees, "EmployeeID")
-    pairs = keys.anti_join(pairs, orphans, ["EmployeeID"])
+    pairs = extracts.payments(raw_payroll).withColumn("failed", F.lit(None).cast("string"))
+    checked = keys.flag_orphans(pairs, wh.read(spark, "fact_employee"), "EmployeeID").persist()
+    valid, orphans = cleaning.split_rejects(checked)
     current = wh.read(spark, "dim_payroll")
-    fresh = keys.assign_surrogate_ids(current, pairs, ["EmployeeID", "PaymentDate"], "PayrollID")
+    fresh = keys.assign_surrogate_ids(current, valid, ["EmployeeID", "PaymentDate"], "PayrollID")
     version = wh.write(current.unionByName(fresh.select(*current.columns)), "dim_payroll")
     wh.quarantine(orphans, "dim_payroll", version)
+    checked.unpersist()
     return wh.read(spark, "dim_payroll")
 
 
@@ -180,13 +187,14 @@ def load_reviews(raw_performance: DataFrame, wh: Warehouse,
                  model: PipelineModel | None = None) -> DataFrame:
     """Upsert the review table: conformed ratings, known employees, latest review per key.
 
-    Without a model the Prediction is the placeholder; with one, each review is scored.
+    Rows that fail conformance or belong to an employee missing from the employee table go to the
+    quarantine with the reason in ``failed``. Without a model the Prediction is the placeholder;
+    with one, each review is scored.
     """
     spark = raw_performance.sparkSession
-    valid, rejects = cleaning.split_rejects(cleaning.conform_reviews(raw_performance))
-    employees = wh.read(spark, "fact_employee")
-    orphans = keys.foreign_key_check(valid, employees, "EmployeeID")
-    valid = valid.join(orphans.select("seq"), "seq", "left_anti")
+    checked = keys.flag_orphans(cleaning.conform_reviews(raw_performance),
+                                wh.read(spark, "fact_employee"), "EmployeeID").persist()
+    valid, rejects = cleaning.split_rejects(checked)
     latest = keys.latest_per_key(valid.drop("Name"), ["EmployeeID", "ReviewPeriod"], "seq")
     if model is None:
         latest = latest.withColumn("Prediction", F.lit(extracts.PLACEHOLDER_PREDICTION))
@@ -197,8 +205,8 @@ def load_reviews(raw_performance: DataFrame, wh: Warehouse,
     key = list(schemas.KEYS["dim_performance"])
     version = wh.write(_upsert_with_ids(current, latest.drop("seq"), key, "PerformanceID"),
                        "dim_performance")
-    wh.quarantine(rejects.drop("failed").unionByName(orphans.drop("failed")), "dim_performance",
-                  version)
+    wh.quarantine(rejects, "dim_performance", version)
+    checked.unpersist()
     return wh.read(spark, "dim_performance")
 
 
@@ -206,18 +214,19 @@ def load_trainings(raw_training: DataFrame, employee_ids: DataFrame, wh: Warehou
     """Load conformed training records, one per (EmployeeID, StartDate), with stable TrainingIDs.
 
     Rows that fail conformance, and rows whose non-NULL EmployeeID is not among ``employee_ids``,
-    go to the quarantine. Two courses starting on one day collapse to the later arrival.
+    go to the quarantine with the reason in ``failed``. Two courses starting on one day collapse
+    to the later arrival.
     """
     spark = raw_training.sparkSession
-    valid, rejects = cleaning.split_rejects(cleaning.conform_trainings(raw_training))
-    orphans = keys.foreign_key_check(valid, employee_ids, "EmployeeID")
-    valid = valid.join(orphans.select("seq"), "seq", "left_anti")
+    checked = keys.flag_orphans(cleaning.conform_trainings(raw_training), employee_ids,
+                                "EmployeeID").persist()
+    valid, rejects = cleaning.split_rejects(checked)
     key = list(schemas.KEYS["dim_training"])
     latest = keys.latest_per_key(valid.drop("Name"), key, "seq").drop("seq")
     current = wh.read(spark, "dim_training")
     version = wh.write(_upsert_with_ids(current, latest, key, "TrainingID"), "dim_training")
-    quarantined = rejects.drop("failed").unionByName(orphans.drop("failed"))
-    wh.quarantine(quarantined, "dim_training", version)
+    wh.quarantine(rejects, "dim_training", version)
+    checked.unpersist()
     return wh.read(spark, "dim_training")
 
 
