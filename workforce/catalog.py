@@ -540,11 +540,9 @@ def review_table(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_table(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate table loaded from the scored documents of the candidate topic."""
     wh = _warehouse(spark, "candidate-table")
-    store, _, _ = _drained_store(spark, folder, "candidate-table")
-    scored = classifiers.score(_hiring_model(spark, folder), stream.read_store(spark, store),
-                               classifiers.HIRING)
-    files.replace_table(scored.drop("Probability"), wh.staging_path("raw_recruitment"))
-    return warehouse.load_candidates(wh.staged(spark, "raw_recruitment"), wh)
+    staged = warehouse.stage_recruitment(spark, wh, _topic(spark, folder),
+                                         _hiring_model(spark, folder))
+    return warehouse.load_candidates(staged, wh)
 
 
 # --- streams ------------------------------------------------------------------------------------
@@ -597,46 +595,25 @@ def stream_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_recruitment(spark: SparkSession, folder: str) -> DataFrame:
     """Stored candidate documents cleaned, scored and staged as raw recruitment."""
-    store, _, _ = _drained_store(spark, folder, "stage-recruitment")
-    documents = cleaning.nonfinite_to_null(stream.read_store(spark, store))
-    scored = classifiers.score(_hiring_model(spark, folder), documents, classifiers.HIRING)
     wh = _warehouse(spark, "stage-recruitment")
-    files.replace_table(scored.drop("Probability"), wh.staging_path("raw_recruitment"))
-    return wh.staged(spark, "raw_recruitment").select(
-        *STAGING["raw_recruitment"].fieldNames())
+    staged = warehouse.stage_recruitment(spark, wh, _topic(spark, folder),
+                                         _hiring_model(spark, folder))
+    return staged.select(*STAGING["raw_recruitment"].fieldNames())
 
 
 # --- composite jobs -----------------------------------------------------------------------------
 
-def _full_load(spark: SparkSession, folder: str, label: str):
-    """Create, stage and load a whole warehouse; returns it with its load summary."""
+def _full_load(spark: SparkSession, folder: str, label: str) -> warehouse.Warehouse:
+    """A warehouse in a new work folder, created, staged and loaded from the sources."""
     wh = _warehouse(spark, label)
-    warehouse.create_tables(spark, wh)
-    warehouse.stage_sources({"raw_payroll": _src(spark, folder, "payroll"),
-                             "raw_performance": _src(spark, folder, "reviews"),
-                             "raw_training": _src(spark, folder, "trainings")}, wh)
-    root = wh.root
-    stream.store_messages(_topic(spark, folder), f"{root}/documents", f"{root}/rejects",
-                          f"{root}/checkpoints/documents").awaitTermination()
-    documents = stream.read_store(spark, f"{root}/documents")
-    model = classifiers.train_and_save(_src(spark, folder, "candidates"), classifiers.HIRING,
-                                       f"{root}/models/hiring")
-    scored = classifiers.score(model, documents, classifiers.HIRING).drop("Probability")
-    files.replace_table(scored, wh.staging_path("raw_recruitment"))
-    _load_all(spark, wh)
+    warehouse.full_load(spark, wh,
+                        {"raw_payroll": _src(spark, folder, "payroll"),
+                         "raw_performance": _src(spark, folder, "reviews"),
+                         "raw_training": _src(spark, folder, "trainings")},
+                        _topic(spark, folder), _src(spark, folder, "candidates"))
     return wh
 
 
-def _load_all(spark: SparkSession, wh) -> None:
-    raw_payroll = wh.staged(spark, "raw_payroll")
-    warehouse.load_employees(raw_payroll, wh)
-    warehouse.load_payments(raw_payroll, wh)
-    warehouse.load_reviews(wh.staged(spark, "raw_performance"), wh)
-    warehouse.load_trainings(wh.staged(spark, "raw_training"),
-                             wh.read(spark, "fact_employee").select("EmployeeID"), wh)
-    warehouse.load_candidates(wh.staged(spark, "raw_recruitment"), wh)
-
-
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the five warehouse tables after a full load from the sources."""
     return warehouse.table_sizes(spark, _full_load(spark, folder, "full-load"))
@@ -645,7 +622,7 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the warehouse tables after loading every table, then loading again."""
     wh = _full_load(spark, folder, "load-dimensions")
-    _load_all(spark, wh)
+    warehouse.load_dimensions(spark, wh)
     return warehouse.table_sizes(spark, wh)
 
 
@@ -663,7 +640,4 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly run over a loaded warehouse: upsert from staging, rebuild and publish the marts."""
-    wh = _full_load(spark, folder, "daily-refresh")
-    _load_all(spark, wh)
-    warehouse.build_marts(spark, wh)
-    return warehouse.publish_marts(spark, wh)
+    return warehouse.daily_refresh(spark, _full_load(spark, folder, "daily-refresh"))

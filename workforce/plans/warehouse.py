@@ -239,6 +239,58 @@ def load_candidates(raw_recruitment: DataFrame, wh: Warehouse) -> DataFrame:
     return wh.read(spark, "dim_candidate")
 
 
+def load_dimensions(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Upsert every warehouse table from the staging tables; returns the tables' sizes.
+
+    Employees load first, so payments, reviews and trainings are checked against them.
+    """
+    raw_payroll = wh.staged(spark, "raw_payroll")
+    load_employees(raw_payroll, wh)
+    load_payments(raw_payroll, wh)
+    load_reviews(wh.staged(spark, "raw_performance"), wh)
+    load_trainings(wh.staged(spark, "raw_training"),
+                   wh.read(spark, "fact_employee").select("EmployeeID"), wh)
+    load_candidates(wh.staged(spark, "raw_recruitment"), wh)
+    return table_sizes(spark, wh)
+
+
+def stage_recruitment(spark: SparkSession, wh: Warehouse, messages: DataFrame,
+                      model: PipelineModel) -> DataFrame:
+    """Drain the candidate topic into the document store, score every stored document and
+    replace the raw recruitment staging table with the scored documents."""
+    from workforce.models.classifiers import HIRING, score
+    from workforce.streaming import candidates as stream
+    documents, rejects = f"{wh.root}/documents", f"{wh.root}/rejects"
+    stream.store_messages(messages, documents, rejects,
+                          f"{wh.root}/checkpoints/documents").awaitTermination()
+    stored = cleaning.nonfinite_to_null(stream.read_store(spark, documents))
+    scored = score(model, stored, HIRING).drop("Probability")
+    files.replace_table(scored, wh.staging_path("raw_recruitment"))
+    return wh.staged(spark, "raw_recruitment")
+
+
+def full_load(spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame],
+              messages: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Create the warehouse, stage the relational sources, stage the scored candidate documents
+    of the topic ``messages`` with a hiring model trained on ``candidates`` (stored under
+    ``<root>/models/hiring``), then load every table. Returns the tables' sizes."""
+    from workforce.models.classifiers import HIRING, train_and_save
+    create_tables(spark, wh)
+    stage_sources(sources, wh)
+    model = train_and_save(candidates, HIRING, f"{wh.root}/models/hiring")
+    stage_recruitment(spark, wh, messages, model)
+    return load_dimensions(spark, wh)
+
+
+def daily_refresh(spark: SparkSession, wh: Warehouse, run_date: str | None = None) -> DataFrame:
+    """The nightly run: upsert the warehouse from staging, rebuild the marts and publish them.
+
+    Returns the rows appended to each mart's history."""
+    load_dimensions(spark, wh)
+    build_marts(spark, wh)
+    return publish_marts(spark, wh, run_date)
+
+
 def review_violations(reviews: DataFrame, employee_ids: DataFrame) -> DataFrame:
     """Every (seq, rule) a review batch breaks: 'orphan', 'bad_rating' and 'too_long'."""
     orphans = keys.foreign_key_check(reviews, employee_ids, "EmployeeID").select(
