@@ -424,11 +424,9 @@ def hr_costs_after_delta(spark: SparkSession, folder: str) -> DataFrame:
         raw = _src(spark, folder, source).filter(F.col("EmployeeID").isNotNull())
         current = wh.read(spark, "fact_employee")
         wh.write(keys.upsert(current, extracts.employees(raw), ["EmployeeID"]), "fact_employee")
-        pairs = extracts.payments(raw)
-        current_pairs = wh.read(spark, "dim_payroll")
-        fresh = keys.assign_surrogate_ids(current_pairs, pairs, ["EmployeeID", "PaymentDate"],
-                                          "PayrollID")
-        wh.write(current_pairs.unionByName(fresh.select(*current_pairs.columns)), "dim_payroll")
+        fresh = keys.assign_surrogate_ids(wh.read(spark, "dim_payroll"), extracts.payments(raw),
+                                          ["EmployeeID", "PaymentDate"], "PayrollID")
+        wh.append(fresh, "dim_payroll")
     mart = marts.hr_costs(wh.read(spark, "fact_employee"), wh.read(spark, "dim_payroll"))
     files.overwrite_parquet(mart, wh.mart_path("dash_hr_costs"))
     return warehouse.read_mart(spark, wh, "dash_hr_costs")

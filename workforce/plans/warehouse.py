@@ -3,22 +3,27 @@
 A warehouse lives under one root folder:
 
 * ``<root>/staging/<raw_table>``: the sources as received, replaced on each staging run;
-* ``<root>/tables/<table>``: the five warehouse tables as snapshot tables;
+* ``<root>/tables/<table>``: the five warehouse tables: the insert-only payment table as a plain
+  folder that loads append to, the others as snapshot tables;
 * ``<root>/quarantine/<table>``: rows a load rejected, one folder per load (``load=<version>``);
 * ``<root>/marts/<mart>``, ``<root>/history/<mart>``, ``<root>/reports/<mart>``: the marts, their
   append-only history and their text reports.
 
-Every load reads the current snapshot, computes the table's next content and commits it as a new
-snapshot, so a load is all-or-nothing and a rerun with the same input leaves the same rows.
+Every load of a snapshot table reads the current snapshot, computes the table's next content and
+commits it as a new snapshot, so a load is all-or-nothing and a rerun with the same input leaves
+the same rows. Payments are only ever inserted, so their load appends just the unseen payments
+(one job commit) and costs what the batch costs, not what the table costs.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from workforce import schemas
 from workforce.functions import cleaning
@@ -104,16 +109,31 @@ class Warehouse:
         return f"{self.root}/reports/{name}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return snapshots.read_snapshot(spark, self.table_path(name), schemas.WAREHOUSE[name])
+        """The table's current content (empty with its schema before the first load)."""
+        schema = schemas.WAREHOUSE[name]
+        if name in schemas.INSERT_ONLY:
+            try:
+                return spark.read.schema(schema).parquet(self.table_path(name))
+            except AnalysisException:
+                return spark.createDataFrame([], schema)
+        return snapshots.read_snapshot(spark, self.table_path(name), schema)
 
     def write(self, df: DataFrame, name: str) -> int:
+        """Commit ``df`` as the table's next snapshot; returns the snapshot's version."""
+        if name in schemas.INSERT_ONLY:
+            raise ValueError(f"{name} only takes appended rows")
         cols = schemas.WAREHOUSE[name].fieldNames()
         return snapshots.write_snapshot(df.select(*cols), self.table_path(name))
 
+    def append(self, df: DataFrame, name: str) -> None:
+        """Append rows to an insert-only table; the rows become visible when the job commits."""
+        cols = schemas.WAREHOUSE[name].fieldNames()
+        df.select(*cols).write.mode("append").parquet(self.table_path(name))
+
     def staged(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(schemas.STAGING[name]).parquet(self.staging_path(name))
 
-    def quarantine(self, rejects: DataFrame, name: str, load: int) -> None:
+    def quarantine(self, rejects: DataFrame, name: str, load: int | str) -> None:
         rejects.write.mode("overwrite").parquet(f"{self.quarantine_path(name)}/load={load}")
 
 
@@ -127,7 +147,9 @@ def create_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(wh.staging_path(name))
         made.append((name, "staging", ", ".join(schema.fieldNames())))
     for name, schema in schemas.WAREHOUSE.items():
-        if snapshots.current_version(spark, wh.table_path(name)) is None:
+        if name in schemas.INSERT_ONLY:
+            wh.append(spark.createDataFrame([], schema), name)
+        elif snapshots.current_version(spark, wh.table_path(name)) is None:
             wh.write(spark.createDataFrame([], schema), name)
         made.append((name, "warehouse", ", ".join(schema.fieldNames())))
     return spark.createDataFrame(made, "table string, kind string, columns string")
@@ -163,16 +185,18 @@ def load_employees(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
 def load_payments(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
     """Add unseen (EmployeeID, PaymentDate) payments of known employees, with new PayrollIDs.
 
-    Payments of employees missing from the employee table go to the quarantine.
+    The payment table is insert-only, so a load appends just the new payments; its cost follows
+    the batch, not the table. Payments of employees missing from the employee table go to the
+    quarantine.
     """
     spark = raw_payroll.sparkSession
     pairs = extracts.payments(raw_payroll).withColumn("failed", F.lit(None).cast("string"))
     checked = keys.flag_orphans(pairs, wh.read(spark, "fact_employee"), "EmployeeID").persist()
     valid, orphans = cleaning.split_rejects(checked)
     current = wh.read(spark, "dim_payroll")
-    fresh = keys.assign_surrogate_ids(current, valid, ["EmployeeID", "PaymentDate"], "PayrollID")
-    version = wh.write(current.unionByName(fresh.select(*current.columns)), "dim_payroll")
-    wh.quarantine(orphans, "dim_payroll", version)
+    wh.append(keys.assign_surrogate_ids(current, valid, ["EmployeeID", "PaymentDate"],
+                                        "PayrollID"), "dim_payroll")
+    wh.quarantine(orphans, "dim_payroll", f"append-{uuid.uuid4().hex[:12]}")
     checked.unpersist()
     return wh.read(spark, "dim_payroll")
 

@@ -77,6 +77,9 @@ KEYS = {
 }
 SURROGATE_IDS = {"dim_payroll": "PayrollID", "dim_performance": "PerformanceID",
                  "dim_training": "TrainingID"}
+# Tables whose rows are only ever inserted (payment events): loads append the new rows instead of
+# rewriting the table.
+INSERT_ONLY = frozenset({"dim_payroll"})
 
 # Text length limits of the warehouse columns (VARCHAR sizes), in characters.
 TEXT_LIMITS = {
