@@ -168,17 +168,15 @@ def load_employees(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
 
     Rows with a NULL EmployeeID or text over the column limits go to the quarantine; among the
     rest, each employee's latest row (greatest seq) replaces all of its columns, NULLs included.
-    The checked rows are persisted while the table and the quarantine are written, so the staged
-    payroll is read once.
+    Payroll is the largest source, so it is scanned twice (the quarantine scan keeps only failing
+    rows) rather than cached whole.
     """
     spark = raw_payroll.sparkSession
-    checked = cleaning.conform_payroll(raw_payroll).persist()
-    valid, rejects = cleaning.split_rejects(checked)
+    valid, rejects = cleaning.split_rejects(cleaning.conform_payroll(raw_payroll))
     current = wh.read(spark, "fact_employee")
     version = wh.write(keys.upsert(current, extracts.employees(valid), ["EmployeeID"]),
                        "fact_employee")
     wh.quarantine(rejects, "fact_employee", version)
-    checked.unpersist()
     return wh.read(spark, "fact_employee")
 
 
