@@ -65,9 +65,9 @@ def candidate_demographics(candidates: DataFrame,
 def monthly_payment_counts(payment_events: DataFrame) -> DataFrame:
     """Distinct payments per employee and month (MonthYear NULL for a NULL date).
 
-    Repeated events count once and a NULL PaymentDate counts as one payment. Counting distinct
-    dates per (employee, month) needs one shuffle on that pair, which also spreads a hot
-    employee over the months it was paid in.
+    Repeated events count once and a NULL PaymentDate counts as one payment. Spark removes
+    repeated (employee, month, date) triples inside each task before shuffling them, then moves
+    only per-task counts for the final sum, so a hot employee is spread over its dates and months.
     """
     events = payment_events.filter(F.col("EmployeeID").isNotNull())
     return (events.groupBy("EmployeeID", month_key("PaymentDate").alias("MonthYear"))
