@@ -106,3 +106,18 @@ def test_scaler(spark):
     assert s == 1.0
     assert [r._scaled for r in classifiers.scaler_stage(classifiers.HIRING, m, s)
             .transform(constant).collect()] == [0.0, 0.0]
+
+
+def test_review_scores_skip_missing_ratings(spark, odd):
+    scored = catalog.score_reviews(spark, odd).collect()
+    reviews = pd.read_parquet(f"{odd}/reviews.parquet")
+    finite = set(reviews[np.isfinite(reviews.Rating)].seq)
+    assert len(scored) == len(reviews)
+    for r in scored:
+        if r.seq in finite:
+            assert 0.0 < r.Probability < 1.0
+            assert r.Prediction == ("Good Performance" if r.Probability > 0.5 else "Low Performance")
+        else:
+            assert r.Probability is None and r.Prediction is None
+    counts = {r.Prediction: r["count"] for r in catalog.review_prediction_counts(spark, odd).collect()}
+    assert sum(counts.values()) == len(finite)
