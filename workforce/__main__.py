@@ -1,9 +1,9 @@
 """Run one job of the catalog from the command line.
 
-    spark-submit --py-files workforce.zip -m workforce hr_costs /data/hr --output /data/marts/hr_costs
+    spark-submit --py-files workforce.zip workforce/__main__.py hr_costs /data/hr --output /data/marts/hr_costs
 
-Without ``--output`` the first rows are printed. The session comes from ``spark-submit`` (or a
-local session when run with plain ``python -m workforce``).
+Without ``--output`` the first rows are printed. Locally, ``python -m workforce <job> <folder>``
+does the same with PySpark's default session.
 """
 
 from __future__ import annotations
