@@ -102,6 +102,10 @@ def assign_surrogate_ids(existing: DataFrame, incoming: DataFrame, keys: Sequenc
     keys = list(keys)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fresh = anti_join(incoming.dropDuplicates(keys), existing, keys)
+    if spark.sparkContext.getCheckpointDir() is not None:
+        # The new keys feed both the numbering and the bucket counts; writing them once to the
+        # checkpoint folder spares computing the anti-join twice.
+        fresh = fresh.checkpoint(eager=True)
     base = existing.agg(F.max(id_col)).first()[0] or 0
     fresh = fresh.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     numbered = fresh.withColumn(
