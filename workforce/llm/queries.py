@@ -3,10 +3,12 @@ operator's full result as columns that identify rows and decisions without repea
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.llm import decontamination, mixing, sharding
+from workforce.llm import decontamination, language, main_text, mixing, quality, sharding, surrogates
 from workforce.llm.near_duplicates import near_duplicates
 from workforce.llm.nearest_vectors import nearest_vectors
 from workforce.llm.storage import Scratch
@@ -50,6 +52,37 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.contaminated().alias("contaminated"), "spans")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is never learned from."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read_source(spark, folder, "documents").select("doc_id", "text", "lang", (part == 2).alias("held_out"))
+    found = language.identify(docs.drop("lang"), docs.where("not held_out"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = main_text.extract(read_source(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document."""
+    docs = read_source(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    return quality.score_quality(docs, read_source(spark, folder, "labels")).select("doc_id", "quality_score", "good")
+
+
+def private_documents(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    The key comes from the setting ``spark.workforce.surrogateKey`` unless given; without either, a new random
+    key is used, and surrogates can't be matched with those of other runs.
+    """
+    setting = spark.conf.get("spark.workforce.surrogateKey", "")
+    key = key or setting.encode() or secrets.token_bytes(32)
+    return surrogates.pseudonymise(read_source(spark, folder, "documents"), key)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in 16 shards of equal row counts that share the corpus's mixture."""
     text = F.coalesce("text", F.lit(""))
