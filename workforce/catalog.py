@@ -18,7 +18,7 @@ from workforce.plans import extracts, marts, warehouse
 from workforce.schemas import DIM_PAYROLL, EMPLOYEE_PERFORMANCE, HR_COSTS, STAGING
 from workforce.session import work_folder
 from workforce.sources import files
-from workforce.sources.tables import read_source
+from workforce.sources.tables import read_source, source_path
 from workforce.streaming import candidates as stream
 
 # Columns removed from candidate rows before training: identifiers and dates.
@@ -215,6 +215,22 @@ def hr_costs(spark: SparkSession, folder: str) -> DataFrame:
     return marts.hr_costs(extracts.employees(payroll), payroll)
 
 
+def department_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly staff cost by the employees' departments."""
+    payroll = _src(spark, folder, "payroll")
+    return marts.department_costs(extracts.employees(payroll), payroll)
+
+
+def payroll_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Reversed salary payments per employee and month."""
+    return marts.payroll_reversals(_src(spark, folder, "payroll"))
+
+
+def training_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of the courses in the training table per program and start month."""
+    return marts.training_completion(load_training_table(spark, folder))
+
+
 def payroll_employee_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct payment with its employee's current attributes."""
     payroll = _src(spark, folder, "payroll")
@@ -546,7 +562,7 @@ def candidate_table(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return stream.read_topic_files(spark, folder, "candidate_stream.parquet")
+    return stream.read_topic_files(spark, source_path(folder, "candidate_stream"))
 
 
 def _drained_store(spark: SparkSession, folder: str, label: str):

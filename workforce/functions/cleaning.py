@@ -94,7 +94,8 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 def text_to_id(text: Column) -> Column:
     """Trimmed decimal text rounded half away from zero to BIGINT; NULL when not a number."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    number = trimmed.try_cast(T.DecimalType(38, 6))
+    # The first decimal digit decides the rounding; more digits would round twice.
+    number = F.regexp_replace(trimmed, r"(\.[0-9])[0-9]+$", "$1").try_cast(T.DecimalType(38, 1))
     return F.when(trimmed.rlike(_DECIMAL_TEXT), F.round(number, 0).try_cast("bigint"))
 
 

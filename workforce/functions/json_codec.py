@@ -49,9 +49,13 @@ def _is_object(parsed: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def _parse(value: Column) -> Column:
+    return F.from_json(_wrap(value), _WRAPPED_SCHEMA, {"allowSingleQuotes": "false"})
+
+
 def message_is_object(value: Column) -> Column:
     """True when the text is exactly one JSON object, followed by nothing but white space."""
-    return _is_object(F.from_json(_wrap(value), _WRAPPED_SCHEMA))
+    return _is_object(_parse(value))
 
 
 def decode_candidates(messages: DataFrame, value_col: str = "value",
@@ -64,12 +68,12 @@ def decode_candidates(messages: DataFrame, value_col: str = "value",
     become DATE when written exactly yyyy-MM-dd. Unknown keys are ignored. Rejected rows carry NULL
     in every decoded column. Columns in ``keep`` are carried through.
 
-    Parsing and typing are separate projections, so the parse runs once per message: conditional
-    expressions are not shared between branches, and one projection would repeat it per field.
+    The parse is exploded from an array of one, which keeps it a step of its own: the optimizer would
+    otherwise copy it into every field and filter that uses it.
     """
     value = F.col(value_col)
     carried = [c for c in keep if c in messages.columns]
-    parsed = messages.select(*carried, F.from_json(_wrap(value), _WRAPPED_SCHEMA).alias("_parsed"))
+    parsed = messages.select(*carried, F.explode(F.array(_parse(value))).alias("_parsed"))
     parsed = parsed.select(*carried, F.col("_parsed").getItem(0).alias("_fields"),
                            _is_object(F.col("_parsed")).alias("_object"))
     raw = {f: _missing_to_null(F.col("_fields").getField(f)) for f in CANDIDATE_FIELDS}

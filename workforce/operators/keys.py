@@ -12,6 +12,7 @@ reducer. Surrogate ids are numbered in hash buckets of the key rather than over
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,8 +77,11 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     """
     if order is not None:
         batch = latest_per_key(batch, keys, order)
-    kept = anti_join(target, batch, keys)
-    return kept.unionByName(batch.select(*target.columns))
+    # One outer join reads each side once; a row takes all its columns from the batch if the batch has it.
+    new = batch.select(*(F.col(c).alias(f"_new_{c}") for c in target.columns), F.lit(True).alias("_given"))
+    cond = functools.reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
+    return target.join(new, cond, "full").select(
+        *(F.when(F.col("_given"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in target.columns))
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -193,11 +197,14 @@ def cascade_delete(requests: DataFrame, employees: DataFrame, payments: DataFram
     """
     ids = requests.select("EmployeeID").filter(F.col("EmployeeID").isNotNull()).distinct()
     known = employees.select(F.col("EmployeeID").alias("_known")).distinct()
-    paid = payments.select(F.col("EmployeeID").alias("_paid")).distinct()
-    review_counts = reviews.groupBy(F.col("EmployeeID").alias("_rid")).agg(
+    # Only the requested employees' rows are counted, a short list next to the tables.
+    paid = payments.join(ids, "EmployeeID", "left_semi").select(F.col("EmployeeID").alias("_paid")).distinct()
+    review_counts = reviews.join(ids, "EmployeeID", "left_semi").groupBy(F.col("EmployeeID").alias("_rid")).agg(
         F.count(F.lit(1)).alias("_reviews"))
     training_text = F.regexp_replace(F.col("EmployeeID"), r"^\s+|\s+$", "")
-    training_counts = trainings.groupBy(training_text.alias("_tid")).agg(
+    id_texts = ids.select(F.col("EmployeeID").cast("string").alias("_text"))
+    training_counts = trainings.select(training_text.alias("_tid")).join(
+        id_texts, F.col("_tid") == F.col("_text"), "left_semi").groupBy("_tid").agg(
         F.count(F.lit(1)).alias("_trainings"))
     outcome = (F.when(F.col("_known").isNull(), "absent")
                .when(F.col("_paid").isNotNull(), "refused").otherwise("deleted"))

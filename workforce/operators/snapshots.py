@@ -20,7 +20,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers of a snapshot table, ascending (empty when none)."""
     try:
         rows = spark.read.schema(_COMMITS).json(f"{root}/_commits").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted({r.version for r in rows})
 

@@ -82,17 +82,49 @@ def hr_costs(employees: DataFrame, payment_events: DataFrame) -> DataFrame:
     Payments are first counted per employee and month, so the join with the employee table
     carries one row per employee-month rather than one per payment.
     """
+    return _monthly_costs(employees, payment_events, ["MonthYear"])
+
+
+def department_costs(employees: DataFrame, payment_events: DataFrame) -> DataFrame:
+    """The monthly staff cost split by department, in lower case and without white space around it.
+
+    A payment counts for the employee's current department, so a move rewrites past months.
+    """
+    department = F.lower(F.regexp_replace("Department", r"^\s+|\s+$", ""))
+    return _monthly_costs(employees.withColumn("Department", department), payment_events, ["MonthYear", "Department"])
+
+
+def _monthly_costs(employees: DataFrame, payment_events: DataFrame, groups: list[str]) -> DataFrame:
     counts = monthly_payment_counts(payment_events)
-    amounts = employees.select("EmployeeID", "Salary", "OvertimePay")
+    amounts = employees.select("EmployeeID", "Salary", "OvertimePay", *groups[1:])
     n = F.col("payments").cast("decimal(20,0)")
     salary, overtime = F.col("Salary"), F.col("OvertimePay")
     return (counts.join(amounts, "EmployeeID")
-            .groupBy("MonthYear")
+            .groupBy(*groups)
             .agg(F.sum(salary * n).cast("decimal(25,2)").alias("TotalSalary"),
                  F.sum(overtime * n).cast("decimal(25,2)").alias("TotalOvertimePay"),
                  F.sum((salary + overtime) * n).cast("decimal(26,2)").alias("TotalCost")))
 
 
+def payroll_reversals(payroll: DataFrame) -> DataFrame:
+    """Payments with a negative salary per employee and month, and the sum they take back.
+
+    Rows that repeat a payment in every column but their arrival number count once.
+    """
+    reversals = payroll.filter(F.col("Salary") < 0).drop("seq").distinct()
+    return (reversals.groupBy("EmployeeID", month_key("PaymentDate").alias("MonthYear"))
+            .agg(F.count("*").alias("Reversals"), F.sum(-F.col("Salary")).cast("decimal(25,2)").alias("ReversedSalary")))
+
+
+def training_completion(trainings: DataFrame) -> DataFrame:
+    """Courses started, completed, cancelled and still open per program and start month."""
+    status = F.coalesce(F.lower(F.regexp_replace("Status", r"^\s+|\s+$", "")), F.lit(""))
+    return (trainings.groupBy("TrainingProgram", month_key("StartDate").alias("StartMonth"))
+            .agg(F.count("*").alias("Started"), F.count_if(status == "completed").alias("Completed"),
+                 F.count_if(status == "cancelled").alias("Cancelled"),
+                 F.count_if(~status.isin("completed", "cancelled")).alias("StillOpen")))
+
+
 def payroll_employee_join(employees: DataFrame, payments: DataFrame) -> DataFrame:
     """Each distinct payment with its employee's current attributes."""
     return (payments.select("EmployeeID", "PaymentDate")

@@ -114,7 +114,9 @@ class Warehouse:
         if name in schemas.INSERT_ONLY:
             try:
                 return spark.read.schema(schema).parquet(self.table_path(name))
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 return spark.createDataFrame([], schema)
         return snapshots.read_snapshot(spark, self.table_path(name), schema)
 

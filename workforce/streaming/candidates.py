@@ -34,15 +34,15 @@ TABLE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *DIM_CAN
 STORE_ID = "_id"
 
 
-def read_topic_files(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over Parquet message files landing in ``folder`` (optionally a name pattern)."""
-    reader = spark.readStream.schema(CANDIDATE_STREAM)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int = 200) -> DataFrame:
+    """A stream over the Parquet message files at ``path``: a folder, a single file or a pattern.
+
+    A backlog is taken in batches of ``max_files_per_trigger`` files.
+    """
+    # The file source takes a plain path for a folder only; as a pattern the path matches either.
+    pattern = path if path.endswith("*") else f"{path[:-1]}[{path[-1]}]"
+    return (spark.readStream.schema(CANDIDATE_STREAM).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(pattern))
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -76,7 +76,9 @@ def publish(candidates: DataFrame, target: str, kafka_servers: str | None = None
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 
