@@ -69,14 +69,15 @@ def fit(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4) -
     x = x - center
     share = y.mean()
     weight = np.where(y > 0, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9)) / len(y)
-    w = ahead = np.zeros(x.shape[1])
+    # One precision throughout, so that no product converts the whole matrix.
+    w = ahead = np.zeros(x.shape[1], x.dtype)
     b = 0.0
     rate = 1 / (0.25 * (weight[:, None] * x ** 2).sum() + penalty)
     for step in range(steps):
-        slope = weight * (1 / (1 + np.exp(-np.clip(x @ ahead + b, -30, 30))) - y)
-        last, w = w, ahead - rate * (x.T @ slope + penalty * ahead)
+        slope = (weight * (1 / (1 + np.exp(-np.clip(x @ ahead + b, -30, 30))) - y)).astype(x.dtype)
+        last, w = w, (ahead - rate * (x.T @ slope + penalty * ahead)).astype(x.dtype)
         b -= slope.sum()
-        ahead = w + step / (step + 3) * (w - last)
+        ahead = (w + step / (step + 3) * (w - last)).astype(x.dtype)
     return Logistic(w, b - center @ w)
 
 
