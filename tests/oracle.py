@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("payroll", "payroll_delta", "reviews", "trainings", "candidates", "candidate_stream",
-          "departures")
+          "candidate_delta", "departures", "payment_archive")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -163,15 +163,19 @@ def test_key_and_foreign_key_checks(spark):
 
 def test_cascade_delete(spark):
     employees = spark.createDataFrame([(1,), (2,)], "EmployeeID bigint")
-    payments = spark.createDataFrame([(2,)], "EmployeeID bigint")
+    day = dt.date(2024, 1, 31)
+    pair = "EmployeeID bigint, PaymentDate date"
+    payments = spark.createDataFrame([(1, day), (1, None), (2, day), (2, None)], pair)
+    archived = spark.createDataFrame([(1, None), (1, day), (1, day), (2, day)], pair)
     reviews = spark.createDataFrame([(10, 1), (11, 1), (12, 2)], "seq bigint, EmployeeID bigint")
-    trainings = spark.createDataFrame([(20, " 1 "), (21, "2"), (22, "1.0")], "seq bigint, EmployeeID string")
+    trainings = spark.createDataFrame([(20, " 1 "), (21, "2"), (22, "1.0"), (23, "1.2"), (24, None)],
+                                      "seq bigint, EmployeeID string")
     requests = spark.createDataFrame([(1,), (1,), (2,), (3,)], "EmployeeID bigint")
-    report, tables = keys.cascade_delete(requests, employees, payments, reviews, trainings)
+    report = keys.removal_outcomes(requests, employees, payments, archived, reviews, trainings)
     got = {tuple(r) for r in report.collect()}
-    assert got == {(1, "deleted", 2, 1), (2, "refused", 0, 0), (3, "absent", 0, 0)}
-    assert sorted(r.seq for r in tables["reviews"].collect()) == [12]
-    assert sorted(r.seq for r in tables["trainings"].collect()) == [21, 22]
+    assert got == {(1, "deleted", 2, 2), (2, "refused", 0, 0), (3, "absent", 0, 0)}
+    assert sorted(r.seq for r in keys.without_removed(reviews, report).collect()) == [12]
+    assert sorted(r.seq for r in keys.without_removed(trainings, report).collect()) == [21, 23, 24]
 
 
 def test_latest_per_key_keeps_whole_row(spark):

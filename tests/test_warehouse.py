@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests import warehouse_sql
 from workforce import catalog
 from workforce.operators import snapshots
 from workforce.plans import warehouse
@@ -102,7 +103,7 @@ def test_training_table_content_matches_sql(spark, odd, medium):
     from tests.oracle import assert_same_rows
     for folder in (odd, medium):
         table = catalog.load_training_table(spark, folder).drop("TrainingID")
-        assert_same_rows(table, folder, warehouse.TRAINING_TABLE_CONTENT_SQL)
+        assert_same_rows(table, folder, warehouse_sql.TRAINING_TABLE_CONTENT_SQL)
 
 
 def test_review_table_content_and_ids(spark, odd, medium):
@@ -111,7 +112,7 @@ def test_review_table_content_and_ids(spark, odd, medium):
         table = catalog.review_table(spark, folder)
         ids = [r.PerformanceID for r in table.collect()]
         assert len(set(ids)) == len(ids) and min(ids) > 0
-        assert_same_rows(table.drop("PerformanceID"), folder, warehouse.REVIEW_TABLE_CONTENT_SQL)
+        assert_same_rows(table.drop("PerformanceID"), folder, warehouse_sql.REVIEW_TABLE_CONTENT_SQL)
 
 
 def test_payment_and_candidate_tables_have_one_row_per_key(spark, odd):

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions import cleaning, expressions, json_codec
-from workforce.models import classifiers
+from workforce.models import churn, classifiers
 from workforce.operators import keys, profiling, snapshots
-from workforce.plans import extracts, marts, warehouse
-from workforce.schemas import DIM_PAYROLL, EMPLOYEE_PERFORMANCE, HR_COSTS, STAGING
+from workforce.plans import extracts, marts, people, warehouse
+from workforce.schemas import EMPLOYEE_PERFORMANCE, HR_COSTS, STAGING
 from workforce.session import work_folder
 from workforce.sources import files
 from workforce.sources.tables import read_source, source_path
@@ -74,11 +74,8 @@ def feature_select(spark: SparkSession, folder: str) -> DataFrame:
 def _quarantined(spark: SparkSession, conformed: DataFrame, label: str) -> DataFrame:
     """Write the valid rows and the rejects of a conformed table to separate folders of a new
     work folder, and return the conformed rows read back from them."""
-    root = work_folder(spark, label)
-    valid, rejects = cleaning.split_rejects(conformed)
-    files.replace_table(valid.withColumn("failed", F.lit(None).cast("string")), f"{root}/valid")
-    files.replace_table(rejects, f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/valid").unionByName(spark.read.parquet(f"{root}/quarantine"))
+    valid, rejects = files.store_checked(conformed, work_folder(spark, label))
+    return valid.unionByName(rejects)
 
 
 def conform_payroll(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +225,36 @@ def payroll_reversals(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of the courses in the training table per program and start month."""
-    return marts.training_completion(load_training_table(spark, folder))
+    return marts.training_completion(_trainings(spark, folder))
+
+
+def _trainings(spark: SparkSession, folder: str) -> DataFrame:
+    """The content of the training table, computed without loading it."""
+    checked = warehouse.check_trainings(_src(spark, folder, "trainings"), _src(spark, folder, "payroll"))
+    return warehouse.latest_trainings(cleaning.split_rejects(checked)[0])
+
+
+def _counted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews that the performance mart counts, one per employee and period."""
+    return marts.mart_reviews(_src(spark, folder, "reviews"), _src(spark, folder, "payroll"))
+
+
+def employee_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per employee from payroll, reviews and trainings."""
+    return people.employee_profile(_src(spark, folder, "payroll"), _counted_reviews(spark, folder),
+                                   _trainings(spark, folder))
+
+
+def training_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees' mean ratings before and after each training program."""
+    return people.training_effect(_trainings(spark, folder), _counted_reviews(spark, folder))
+
+
+def employee_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees' past departments, positions and salaries after payroll and its later batch."""
+    wh = _warehouse(spark, "employee-history")
+    warehouse.load_history(_src(spark, folder, "payroll"), wh)
+    return warehouse.load_history(_src(spark, folder, "payroll_delta"), wh)
 
 
 def payroll_employee_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,9 +265,7 @@ def payroll_employee_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Average rating and count of low ratings per review period."""
-    reviews = marts.mart_reviews(_src(spark, folder, "reviews"),
-                                 _src(spark, folder, "payroll").select("EmployeeID"))
-    return marts.employee_performance(reviews)
+    return marts.employee_performance(_counted_reviews(spark, folder))
 
 
 def _stream_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +426,18 @@ def review_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every employee's probability of leaving, learned from past removal requests."""
+    root = work_folder(spark, "churn")
+    inputs = churn.leaving_inputs(extracts.employees(_src(spark, folder, "payroll")), _counted_reviews(spark, folder),
+                                  _src(spark, folder, "departures"))
+    files.replace_table(inputs, f"{root}/inputs")
+    rows = spark.read.schema(inputs.schema).parquet(f"{root}/inputs")
+    if rows.isEmpty():
+        return rows.select("EmployeeID", F.lit(None).cast("double").alias("Probability"))
+    return churn.score(classifiers.save(churn.train(rows), f"{root}/model"), rows)
+
+
 # --- warehouse loads ----------------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, label: str):
@@ -411,26 +447,21 @@ def _warehouse(spark: SparkSession, label: str):
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Payment ids after a first load from payroll and a second, repeated, from the later batch."""
     wh = _warehouse(spark, "surrogate-keys")
-    table = wh.table_path("dim_payroll")
-    pair_key = ["EmployeeID", "PaymentDate"]
 
-    def load(source: str) -> None:
-        current = snapshots.read_snapshot(spark, table, DIM_PAYROLL)
-        pairs = extracts.payments(_src(spark, folder, source))
-        fresh = keys.assign_surrogate_ids(current, pairs, pair_key, "PayrollID")
-        snapshots.write_snapshot(current.unionByName(fresh.select(*current.columns)), table)
+    def load(source: str) -> int:
+        """Append the unseen payments; returns the greatest id."""
+        fresh = keys.assign_surrogate_ids(wh.read(spark, "dim_payroll"), extracts.payments(_src(spark, folder, source)),
+                                          ["EmployeeID", "PaymentDate"], "PayrollID")
+        wh.append(fresh, "dim_payroll")
+        return wh.read(spark, "dim_payroll").agg(F.max("PayrollID")).first()[0] or 0
 
-    load("payroll")
-    first = snapshots.read_snapshot(spark, table, DIM_PAYROLL)
+    # Rows are only appended, so the ids up to this one are those of the first load.
+    last = load("payroll")
     load("payroll_delta")
     load("payroll_delta")
-    final = snapshots.read_snapshot(spark, table, DIM_PAYROLL)
-    firsts = first.select(*[F.col(k).alias(f"_f{i}") for i, k in enumerate(pair_key)],
-                          F.col("PayrollID").alias("FirstLoadID"))
-    cond = (F.col("EmployeeID").eqNullSafe(F.col("_f0"))
-            & F.col("PaymentDate").eqNullSafe(F.col("_f1")))
-    return final.join(firsts, cond, "left").select("EmployeeID", "PaymentDate", "FirstLoadID",
-                                                   "PayrollID")
+    return wh.read(spark, "dim_payroll").select(
+        "EmployeeID", "PaymentDate", F.when(F.col("PayrollID") <= last, F.col("PayrollID")).alias("FirstLoadID"),
+        "PayrollID")
 
 
 def hr_costs_after_delta(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,14 +510,16 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of each removal request; reviews and trainings of removed employees go too."""
     wh = _warehouse(spark, "cascade-delete")
     payroll = _src(spark, folder, "payroll")
-    report, tables = keys.cascade_delete(
-        _src(spark, folder, "departures"), extracts.employees(payroll), extracts.payments(payroll),
-        _src(spark, folder, "reviews"), _src(spark, folder, "trainings"))
-    report = report.persist()
-    if not report.filter(F.col("outcome") == "deleted").isEmpty():
-        for name in ("employees", "reviews", "trainings"):
-            snapshots.write_snapshot(tables[name], wh.table_path(name))
-    return report
+    tables = {"employees": extracts.employees(payroll), "reviews": _src(spark, folder, "reviews"),
+              "trainings": _src(spark, folder, "trainings")}
+    outcomes = keys.removal_outcomes(_src(spark, folder, "departures"), payroll, payroll,
+                                     _src(spark, folder, "payment_archive"), tables["reviews"], tables["trainings"])
+    files.replace_table(outcomes, f"{wh.root}/outcomes")
+    outcomes = spark.read.schema(outcomes.schema).parquet(f"{wh.root}/outcomes")
+    if not outcomes.filter(F.col("outcome") == "deleted").isEmpty():
+        for name, rows in tables.items():
+            snapshots.write_snapshot(keys.without_removed(rows, outcomes), wh.table_path(name))
+    return outcomes
 
 
 def stage_relational(spark: SparkSession, folder: str) -> DataFrame:
@@ -547,8 +580,16 @@ def payment_table(spark: SparkSession, folder: str) -> DataFrame:
 def review_table(spark: SparkSession, folder: str) -> DataFrame:
     """The review table after loading employees and then the staged reviews."""
     wh = _warehouse(spark, "review-table")
-    warehouse.load_employees(_src(spark, folder, "payroll"), wh)
-    return warehouse.load_reviews(_src(spark, folder, "reviews"), wh)
+    employees = warehouse.load_employees(_src(spark, folder, "payroll"), wh)
+    return warehouse.load_reviews(_src(spark, folder, "reviews"), employees, wh)
+
+
+def load_scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The review table with the performance model's prediction for every stored review."""
+    wh = _warehouse(spark, "scored-reviews")
+    table = warehouse.load_reviews(_src(spark, folder, "reviews"), _src(spark, folder, "payroll"), wh,
+                                   _performance_model(spark, folder))
+    return table.select("EmployeeID", "ReviewPeriod", "Rating", "Comments", "Prediction", "PerformanceID")
 
 
 def candidate_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,6 +600,14 @@ def candidate_table(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.load_candidates(staged, wh)
 
 
+def load_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate table after the topic's messages and a later batch of them."""
+    wh = _warehouse(spark, "load-candidates")
+    for source in ("candidate_stream", "candidate_delta"):
+        table = warehouse.load_candidate_messages(_src(spark, folder, source), wh)
+    return table.drop("Prediction")
+
+
 # --- streams ------------------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -600,6 +649,13 @@ def stream_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
                          "ApplicationDate", "Status", "InterviewDate", "OfferStatus")
 
 
+def live_recruitment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates per position and application month, kept current from the topic."""
+    root = work_folder(spark, "recruitment-funnel")
+    stream.keep_funnel(_topic(spark, folder), f"{root}/funnel", f"{root}/checkpoint").awaitTermination()
+    return stream.read_funnel(spark, f"{root}/funnel")
+
+
 def stream_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate row published once as a keyed JSON message, read back from the topic."""
     topic = f"{work_folder(spark, 'stream-publish')}/topic"

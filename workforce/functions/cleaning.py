@@ -132,6 +132,18 @@ def conform_trainings(trainings: DataFrame) -> DataFrame:
     )
 
 
+def conform_candidates(candidates: DataFrame) -> DataFrame:
+    """Check candidates against the candidate table's text limits, white space included.
+
+    ``failed`` names the first column that is too long; a reason given before is kept.
+    """
+    limits = TEXT_LIMITS["dim_candidate"]
+    failed = _first_failure([(c, _too_long(c, limits[c])) for c in limits])
+    if "failed" in candidates.columns:
+        failed = F.coalesce("failed", failed)
+    return candidates.withColumn("failed", failed)
+
+
 def split_rejects(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows without ``failed``, rejected rows with ``failed``)."""
     return (conformed.filter(F.col("failed").isNull()).drop("failed"),

@@ -182,48 +182,53 @@ def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, flag: str = "fail
     return keyed.unionByName(rows.filter(F.col(key).isNull()))
 
 
-def cascade_delete(requests: DataFrame, employees: DataFrame, payments: DataFrame,
-                   reviews: DataFrame, trainings: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Apply employee removal requests.
-
-    A request for an unknown employee is 'absent'; one for an employee with payments is 'refused'
-    (payments block the removal); otherwise it is 'deleted' and the employee's reviews and
-    trainings go with them. Repeated requests act once. Trainings hold the employee id as text;
-    a training belongs to an employee when its text, trimmed of white space, is the id in plain
-    decimal.
-
-    Returns the per-request report (EmployeeID, outcome, reviews_removed, trainings_removed) and
-    the tables after the removals: 'employees', 'reviews' and 'trainings'.
+def removal_outcomes(requests: DataFrame, employees: DataFrame, payments: DataFrame,
+                     archived: DataFrame, reviews: DataFrame, trainings: DataFrame) -> DataFrame:
+    """What becomes of each employee removal request.
+
+    A request for an unknown employee is 'absent'. One for an employee with a payment that is not
+    among the ``archived`` ones is 'refused'; otherwise it is 'deleted', and the employee's reviews
+    and trainings go too. Payments are (EmployeeID, PaymentDate) pairs, a NULL date being a date of
+    its own. Repeated requests act once. Trainings hold the id as text (see ``whole_id``).
+
+    One row per requested employee: EmployeeID, outcome, reviews_removed, trainings_removed.
     """
     ids = requests.select("EmployeeID").filter(F.col("EmployeeID").isNotNull()).distinct()
-    known = employees.select(F.col("EmployeeID").alias("_known")).distinct()
-    # Only the requested employees' rows are counted, a short list next to the tables.
-    paid = payments.join(ids, "EmployeeID", "left_semi").select(F.col("EmployeeID").alias("_paid")).distinct()
-    review_counts = reviews.join(ids, "EmployeeID", "left_semi").groupBy(F.col("EmployeeID").alias("_rid")).agg(
-        F.count(F.lit(1)).alias("_reviews"))
-    training_text = F.regexp_replace(F.col("EmployeeID"), r"^\s+|\s+$", "")
-    id_texts = ids.select(F.col("EmployeeID").cast("string").alias("_text"))
-    training_counts = trainings.select(training_text.alias("_tid")).join(
-        id_texts, F.col("_tid") == F.col("_text"), "left_semi").groupBy("_tid").agg(
-        F.count(F.lit(1)).alias("_trainings"))
-    outcome = (F.when(F.col("_known").isNull(), "absent")
-               .when(F.col("_paid").isNotNull(), "refused").otherwise("deleted"))
-    deleted = F.col("outcome") == "deleted"
-    report = (ids.join(known, F.col("EmployeeID") == F.col("_known"), "left")
-              .join(paid, F.col("EmployeeID") == F.col("_paid"), "left")
-              .withColumn("outcome", outcome)
-              .join(review_counts, F.col("EmployeeID") == F.col("_rid"), "left")
-              .join(training_counts, F.col("EmployeeID").cast("string") == F.col("_tid"), "left")
-              .select("EmployeeID", "outcome",
-                      F.when(deleted, F.coalesce("_reviews", F.lit(0))).otherwise(0)
-                      .cast("bigint").alias("reviews_removed"),
-                      F.when(deleted, F.coalesce("_trainings", F.lit(0))).otherwise(0)
-                      .cast("bigint").alias("trainings_removed")))
-    gone = report.filter(deleted).select(F.col("EmployeeID").alias("_gone"))
-    tables = {
-        "employees": employees.join(gone, F.col("EmployeeID") == F.col("_gone"), "left_anti"),
-        "reviews": reviews.join(gone, F.col("EmployeeID") == F.col("_gone"), "left_anti"),
-        "trainings": trainings.join(gone, training_text == F.col("_gone").cast("string"),
-                                    "left_anti"),
-    }
-    return report, tables
+
+    def requested(df: DataFrame) -> DataFrame:
+        """Only the requested employees' rows, a short list next to the tables."""
+        return df.join(ids, "EmployeeID", "left_semi")
+
+    pair = ["EmployeeID", "PaymentDate"]
+    left = anti_join(requested(payments.select(pair)), requested(archived.select(pair)), pair)
+    known = requested(employees.select("EmployeeID")).distinct().withColumn("known", F.lit(True))
+    paid = left.select("EmployeeID").distinct().withColumn("paid", F.lit(True))
+    n_reviews = requested(reviews.select("EmployeeID")).groupBy("EmployeeID").agg(F.count("*").alias("n_reviews"))
+    n_trainings = (requested(trainings.select(whole_id("EmployeeID").alias("EmployeeID")))
+                   .groupBy("EmployeeID").agg(F.count("*").alias("n_trainings")))
+    outcome = F.when(F.col("known").isNull(), "absent").when(F.col("paid"), "refused").otherwise("deleted")
+    joined = ids
+    for part in (known, paid, n_reviews, n_trainings):
+        joined = joined.join(part, "EmployeeID", "left")
+
+    def removed(count: str) -> Column:
+        return F.when(F.col("outcome") == "deleted", F.coalesce(count, F.lit(0))).otherwise(0).cast("bigint")
+
+    return joined.withColumn("outcome", outcome).select(
+        "EmployeeID", "outcome", removed("n_reviews").alias("reviews_removed"),
+        removed("n_trainings").alias("trainings_removed"))
+
+
+def without_removed(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``rows`` without those of the employees whose removal request was granted."""
+    gone = outcomes.filter(F.col("outcome") == "deleted").select(F.col("EmployeeID").alias("_gone"))
+    owner = F.col("EmployeeID")
+    if rows.schema["EmployeeID"].dataType.typeName() == "string":
+        owner = whole_id(owner)
+    return rows.join(gone, owner == F.col("_gone"), "left_anti")
+
+
+def whole_id(text: Column | str) -> Column:
+    """The id written in a text: ' 1234 ' and '1234.0' are 1234; NULL unless it is a whole number."""
+    digits = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(\.0*)?\s*\z", 1)
+    return digits.try_cast("bigint")

@@ -5,6 +5,7 @@ A warehouse lives under one root folder:
 * ``<root>/staging/<raw_table>``: the sources as received, replaced on each staging run;
 * ``<root>/tables/<table>``: the five warehouse tables: the insert-only payment table as a plain
   folder that loads append to, the others as snapshot tables;
+* ``<root>/checked/<table>``: each load's rows after their checks, valid and rejected ones apart;
 * ``<root>/quarantine/<table>``: rows a load rejected, one folder per load (``load=<version>``);
 * ``<root>/marts/<mart>``, ``<root>/history/<mart>``, ``<root>/reports/<mart>``: the marts, their
   append-only history and their text reports.
@@ -27,63 +28,12 @@ from pyspark.sql.utils import AnalysisException
 
 from workforce import schemas
 from workforce.functions import cleaning
+from workforce.functions.json_codec import decode_candidates
 from workforce.operators import keys, snapshots
-from workforce.plans import extracts, marts
+from workforce.plans import extracts, marts, people
 from workforce.sources import files
 
 
-# The training table's content (without its ids) as DuckDB SQL over the raw tables: conformed
-# rows of known or unnamed employees, the latest arrival per (EmployeeID, StartDate).
-TRAINING_TABLE_CONTENT_SQL = r"""
-WITH t AS (
-    SELECT seq, EmployeeID AS e, TrainingProgram, StartDate AS s, EndDate AS d, Status,
-           CASE WHEN regexp_full_match(regexp_replace(EmployeeID, '^\s+|\s+$', '', 'g'),
-                                       '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-                THEN TRY_CAST(round(TRY_CAST(regexp_replace(EmployeeID, '^\s+|\s+$', '', 'g')
-                                             AS DECIMAL(38,6)), 0) AS BIGINT) END AS emp,
-           CASE WHEN regexp_full_match(StartDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                THEN CAST(try_strptime(StartDate, '%Y-%m-%d') AS DATE) END AS sd,
-           CASE WHEN regexp_full_match(EndDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                THEN CAST(try_strptime(EndDate, '%Y-%m-%d') AS DATE) END AS ed
-    FROM trainings
-), ok AS (
-    SELECT * FROM t
-    WHERE NOT (e IS NOT NULL AND emp IS NULL) AND coalesce(length(TrainingProgram), 0) <= 255
-      AND NOT (s IS NOT NULL AND sd IS NULL) AND NOT (d IS NOT NULL AND ed IS NULL)
-      AND coalesce(length(Status), 0) <= 50
-      AND (emp IS NULL OR emp IN (SELECT EmployeeID FROM payroll WHERE EmployeeID IS NOT NULL))
-)
-SELECT emp AS EmployeeID, sd AS StartDate, TrainingProgram, ed AS EndDate, Status
-FROM (SELECT *, row_number() OVER (PARTITION BY emp, sd ORDER BY seq DESC) AS rn FROM ok)
-WHERE rn = 1
-"""
-
-
-# The review table's content (without its ids) as DuckDB SQL over the raw tables: reviews whose
-# rating fits DECIMAL(3,2), of employees present in the employee table (or of no employee), the
-# latest arrival per (EmployeeID, ReviewPeriod), with the placeholder prediction.
-REVIEW_TABLE_CONTENT_SQL = r"""
-WITH employees AS (
-    SELECT DISTINCT EmployeeID FROM payroll
-    WHERE EmployeeID IS NOT NULL AND coalesce(length(Name), 0) <= 255
-      AND coalesce(length(Gender), 0) <= 10 AND coalesce(length(Department), 0) <= 255
-      AND coalesce(length(Position), 0) <= 255
-), ok AS (
-    SELECT seq, EmployeeID, ReviewPeriod,
-           CASE WHEN isnan(Rating) OR isinf(Rating) THEN NULL
-                ELSE CAST(round(Rating, 2) AS DECIMAL(3,2)) END AS Rating, Comments
-    FROM reviews
-    WHERE (Rating IS NULL OR isnan(Rating) OR isinf(Rating) OR abs(Rating) < 10)
-      AND coalesce(length(ReviewPeriod), 0) <= 255
-      AND (EmployeeID IS NULL OR EmployeeID IN (SELECT EmployeeID FROM employees))
-)
-SELECT EmployeeID, ReviewPeriod, Rating, Comments, 'SAMPLE' AS Prediction
-FROM (SELECT *, row_number() OVER (PARTITION BY EmployeeID, ReviewPeriod ORDER BY seq DESC) AS rn
-      FROM ok)
-WHERE rn = 1
-"""
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Paths of one warehouse."""
@@ -135,6 +85,11 @@ class Warehouse:
     def staged(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(schemas.STAGING[name]).parquet(self.staging_path(name))
 
+    def checked(self, conformed: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """A load's valid rows and its rejects (with ``failed``), computed once and stored."""
+        valid, rejects = files.store_checked(conformed, f"{self.root}/checked/{name}/{uuid.uuid4().hex[:12]}")
+        return valid.drop("failed"), rejects
+
     def quarantine(self, rejects: DataFrame, name: str, load: int | str) -> None:
         rejects.write.mode("overwrite").parquet(f"{self.quarantine_path(name)}/load={load}")
 
@@ -191,13 +146,12 @@ def load_payments(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
     """
     spark = raw_payroll.sparkSession
     pairs = extracts.payments(raw_payroll).withColumn("failed", F.lit(None).cast("string"))
-    checked = keys.flag_orphans(pairs, wh.read(spark, "fact_employee"), "EmployeeID").persist()
-    valid, orphans = cleaning.split_rejects(checked)
+    valid, orphans = wh.checked(keys.flag_orphans(pairs, wh.read(spark, "fact_employee"), "EmployeeID"),
+                                "dim_payroll")
     current = wh.read(spark, "dim_payroll")
     wh.append(keys.assign_surrogate_ids(current, valid, ["EmployeeID", "PaymentDate"],
                                         "PayrollID"), "dim_payroll")
     wh.quarantine(orphans, "dim_payroll", f"append-{uuid.uuid4().hex[:12]}")
-    checked.unpersist()
     return wh.read(spark, "dim_payroll")
 
 
@@ -207,33 +161,41 @@ def _upsert_with_ids(current: DataFrame, rows: DataFrame, key: list[str], id_col
     return keys.upsert(current, with_ids.select(*current.columns), key)
 
 
-def load_reviews(raw_performance: DataFrame, wh: Warehouse,
+def load_reviews(raw_performance: DataFrame, employee_ids: DataFrame, wh: Warehouse,
                  model: PipelineModel | None = None) -> DataFrame:
     """Upsert the review table: conformed ratings, known employees, latest review per key.
 
-    Rows that fail conformance or belong to an employee missing from the employee table go to the
-    quarantine with the reason in ``failed``. Without a model the Prediction is the placeholder;
-    with one, each review is scored.
+    Rows that fail conformance, and rows whose non-NULL EmployeeID is not among ``employee_ids``,
+    go to the quarantine with the reason in ``failed``. Without a model the Prediction is the
+    placeholder; with one, each review is scored as it was staged.
     """
     spark = raw_performance.sparkSession
-    checked = keys.flag_orphans(cleaning.conform_reviews(raw_performance),
-                                wh.read(spark, "fact_employee"), "EmployeeID").persist()
-    valid, rejects = cleaning.split_rejects(checked)
-    latest = keys.latest_per_key(valid.drop("Name"), ["EmployeeID", "ReviewPeriod"], "seq")
     if model is None:
-        latest = latest.withColumn("Prediction", F.lit(extracts.PLACEHOLDER_PREDICTION))
+        scored = raw_performance.withColumn("Prediction", F.lit(extracts.PLACEHOLDER_PREDICTION))
     else:
         from workforce.models.classifiers import PERFORMANCE, score
-        latest = score(model, latest, PERFORMANCE).drop("Probability")
+        scored = score(model, raw_performance, PERFORMANCE).drop("Probability")
+    valid, rejects = wh.checked(keys.flag_orphans(cleaning.conform_reviews(scored), employee_ids, "EmployeeID"),
+                                "dim_performance")
+    latest = keys.latest_per_key(valid.drop("Name"), ["EmployeeID", "ReviewPeriod"], "seq")
     current = wh.read(spark, "dim_performance")
     key = list(schemas.KEYS["dim_performance"])
     version = wh.write(_upsert_with_ids(current, latest.drop("seq"), key, "PerformanceID"),
                        "dim_performance")
     wh.quarantine(rejects, "dim_performance", version)
-    checked.unpersist()
     return wh.read(spark, "dim_performance")
 
 
+def check_trainings(raw_training: DataFrame, employee_ids: DataFrame) -> DataFrame:
+    """Training records with warehouse types; ``failed`` says why a record can't be loaded."""
+    return keys.flag_orphans(cleaning.conform_trainings(raw_training), employee_ids, "EmployeeID")
+
+
+def latest_trainings(valid: DataFrame) -> DataFrame:
+    """The content of the training table: of courses with one employee and start date, the last to arrive."""
+    return keys.latest_per_key(valid.drop("Name"), list(schemas.KEYS["dim_training"]), "seq").drop("seq")
+
+
 def load_trainings(raw_training: DataFrame, employee_ids: DataFrame, wh: Warehouse) -> DataFrame:
     """Load conformed training records, one per (EmployeeID, StartDate), with stable TrainingIDs.
 
@@ -242,27 +204,54 @@ def load_trainings(raw_training: DataFrame, employee_ids: DataFrame, wh: Warehou
     to the later arrival.
     """
     spark = raw_training.sparkSession
-    checked = keys.flag_orphans(cleaning.conform_trainings(raw_training), employee_ids,
-                                "EmployeeID").persist()
-    valid, rejects = cleaning.split_rejects(checked)
-    key = list(schemas.KEYS["dim_training"])
-    latest = keys.latest_per_key(valid.drop("Name"), key, "seq").drop("seq")
+    valid, rejects = wh.checked(check_trainings(raw_training, employee_ids), "dim_training")
     current = wh.read(spark, "dim_training")
-    version = wh.write(_upsert_with_ids(current, latest, key, "TrainingID"), "dim_training")
+    version = wh.write(_upsert_with_ids(current, latest_trainings(valid), list(schemas.KEYS["dim_training"]),
+                                        "TrainingID"), "dim_training")
     wh.quarantine(rejects, "dim_training", version)
-    checked.unpersist()
     return wh.read(spark, "dim_training")
 
 
 def load_candidates(raw_recruitment: DataFrame, wh: Warehouse) -> DataFrame:
-    """Upsert the candidate table with the latest staged record (by msg_offset) per candidate."""
+    """Upsert the candidate table with the latest fitting record (by msg_offset) per candidate.
+
+    Records over the column limits, and those that already have a reason in ``failed``, go to the
+    quarantine, so a candidate keeps its last fitting record. The table remembers the offsets, so
+    loading a batch again, or an older one late, changes nothing.
+    """
     spark = raw_recruitment.sparkSession
-    current = wh.read(spark, "dim_candidate")
-    batch = keys.latest_per_key(raw_recruitment, ["CandidateID"], "msg_offset").drop("msg_offset")
-    wh.write(keys.upsert(current, batch, ["CandidateID"]), "dim_candidate")
+    path = wh.table_path("dim_candidate")
+    valid, rejects = wh.checked(cleaning.conform_candidates(raw_recruitment), "dim_candidate")
+    current = snapshots.read_snapshot(spark, path, schemas.CANDIDATE_TABLE)
+    both = current.unionByName(valid.select(*current.columns))
+    version = snapshots.write_snapshot(keys.latest_per_key(both, ["CandidateID"], "msg_offset"), path)
+    wh.quarantine(rejects, "dim_candidate", version)
     return wh.read(spark, "dim_candidate")
 
 
+def load_candidate_messages(messages: DataFrame, wh: Warehouse) -> DataFrame:
+    """Upsert the candidate table from a batch of topic messages, without predictions.
+
+    Messages that can't be decoded go to the quarantine with their text and the reason 'value'.
+    """
+    decoded = decode_candidates(messages, keep=("msg_offset", "value"))
+    return load_candidates(decoded.select(
+        "*", F.when(F.col("rejected"), "value").alias("failed"), F.lit(None).cast("string").alias("Prediction"))
+        .drop("rejected"), wh)
+
+
+def load_history(payroll: DataFrame, wh: Warehouse) -> DataFrame:
+    """Add a payroll batch to the employees' stored history; returns the history.
+
+    A load appends one row per employee and payment date of its batch. Reading takes the latest row of
+    each date, so late rows fall into place and a repeated batch changes nothing.
+    """
+    spark, path = payroll.sparkSession, f"{wh.root}/positions"
+    people.dated_positions(payroll).write.mode("append").parquet(path)
+    stored = spark.read.schema(schemas.PAYROLL).parquet(path)
+    return people.employee_history(people.dated_positions(stored))
+
+
 def load_dimensions(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Upsert every warehouse table from the staging tables; returns the tables' sizes.
 
@@ -271,9 +260,9 @@ def load_dimensions(spark: SparkSession, wh: Warehouse) -> DataFrame:
     raw_payroll = wh.staged(spark, "raw_payroll")
     load_employees(raw_payroll, wh)
     load_payments(raw_payroll, wh)
-    load_reviews(wh.staged(spark, "raw_performance"), wh)
-    load_trainings(wh.staged(spark, "raw_training"),
-                   wh.read(spark, "fact_employee").select("EmployeeID"), wh)
+    employee_ids = wh.read(spark, "fact_employee").select("EmployeeID")
+    load_reviews(wh.staged(spark, "raw_performance"), employee_ids, wh)
+    load_trainings(wh.staged(spark, "raw_training"), employee_ids, wh)
     load_candidates(wh.staged(spark, "raw_recruitment"), wh)
     return table_sizes(spark, wh)
 

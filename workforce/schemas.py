@@ -36,6 +36,7 @@ CANDIDATES = _schema(("CandidateID", _L), ("Name", _S), ("Gender", _S), ("Age",
 CANDIDATE_STREAM = _schema(("msg_offset", _L), ("topic_partition", _I),
                            ("arrived_at", T.TimestampType()), ("msg_key", _S), ("value", _S))
 DEPARTURES = _schema(("EmployeeID", _L), ("requested_at", T.TimestampType()), ("reason", _S))
+PAYMENT_ARCHIVE = _schema(("EmployeeID", _L), ("PaymentDate", _D))
 
 # The nine fields of a candidate record, in message order.
 CANDIDATE_FIELDS = ("CandidateID", "Name", "Gender", "Age", "Position", "ApplicationDate",
@@ -67,6 +68,10 @@ WAREHOUSE = {
     "dim_candidate": DIM_CANDIDATE,
 }
 
+# The candidate table as stored: with the offset of the message that each row comes from, so that an
+# older message never replaces a newer one.
+CANDIDATE_TABLE = _schema(("msg_offset", _L), *[(f.name, f.dataType) for f in DIM_CANDIDATE])
+
 # Unique keys each warehouse table is upserted on, and the surrogate id column where it has one.
 KEYS = {
     "fact_employee": ("EmployeeID",),
@@ -95,7 +100,7 @@ STAGING = {
     "raw_payroll": PAYROLL,
     "raw_performance": REVIEWS,
     "raw_training": TRAININGS,
-    "raw_recruitment": _schema(("msg_offset", _L), *[(f.name, f.dataType) for f in DIM_CANDIDATE]),
+    "raw_recruitment": CANDIDATE_TABLE,
 }
 
 # Marts.

@@ -100,6 +100,19 @@ def replace_table(df: DataFrame, path: str) -> int:
     return _write_observed(df, path, "overwrite")
 
 
+def store_checked(conformed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write checked rows in one pass, those with a reason in ``failed`` apart, to a new folder.
+
+    Returns the valid and the rejected rows as stored, both with the column ``failed``.
+    """
+    side = F.when(F.col("failed").isNull(), "valid").otherwise("rejected")
+    conformed.withColumn("side", side).write.partitionBy("side").parquet(path)
+    schema = T.StructType([*conformed.schema.fields, T.StructField("side", T.StringType())])
+    stored = conformed.sparkSession.read.schema(schema).parquet(path)
+    valid, rejected = (stored.filter(F.col("side") == s).drop("side") for s in ("valid", "rejected"))
+    return valid, rejected
+
+
 def append_table(df: DataFrame, path: str) -> int:
     """Append rows to a table without removing duplicates; returns the rows appended."""
     return _write_observed(df, path, "append")

@@ -18,7 +18,9 @@ SOURCES: dict[str, T.StructType] = {
     "trainings": schemas.TRAININGS,
     "candidates": schemas.CANDIDATES,
     "candidate_stream": schemas.CANDIDATE_STREAM,
+    "candidate_delta": schemas.CANDIDATE_STREAM,
     "departures": schemas.DEPARTURES,
+    "payment_archive": schemas.PAYMENT_ARCHIVE,
 }
 
 

@@ -6,14 +6,15 @@ written with ``foreachBatch`` to folders named by the batch id, in overwrite mod
 retried after a failure, Spark replays the same offsets into the same folder, so every message is
 stored exactly once, and a restart resumes from the checkpoint.
 
-The candidate table is a snapshot table (see ``workforce.operators.snapshots``). Batch ``n`` reads
-the last snapshot committed before ``n``, merges its latest message per candidate and writes
-version ``n``; a retried batch therefore produces the same table. Merging keeps, per candidate,
-the row with the greatest msg_offset, so replayed messages change nothing.
+The candidate table and the recruitment funnel are kept in the same way: a batch writes only its own
+rows, or its own changes of the counts, and reading puts the batches together. Per candidate the row
+with the greatest msg_offset counts, so replayed messages change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from workforce.functions.expressions import month_key
 from workforce.functions.json_codec import accepted, decode_candidates, encode_candidates
 from workforce.operators.keys import latest_per_key
-from workforce.operators.snapshots import read_snapshot, write_snapshot
-from workforce.schemas import CANDIDATE_STREAM, CANDIDATE_TYPED, DIM_CANDIDATE
+from workforce.schemas import CANDIDATE_STREAM, CANDIDATE_TABLE, CANDIDATE_TYPED
 
 STORE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *CANDIDATE_TYPED.fields])
 REJECT_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()),
                               T.StructField("value", T.StringType())])
-TABLE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *DIM_CANDIDATE.fields])
+# What the recruitment funnel needs to know of a candidate, and its counts.
+FUNNEL_COUNTS = ("Candidates", "Interviewed", "Rejected", "Hired")
+FUNNEL_SCHEMA = T.StructType([T.StructField("Position", T.StringType()),
+                              T.StructField("ApplicationMonth", T.StringType()),
+                              *[T.StructField(c, T.LongType()) for c in FUNNEL_COUNTS]])
+ENTRY_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("CandidateID", T.LongType()),
+                             *FUNNEL_SCHEMA.fields])
 # Column holding a stored document's id.
 STORE_ID = "_id"
 
@@ -48,7 +55,8 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """A stream over a Kafka topic with the same columns as the file source.
 
-    Needs the Kafka connector on the classpath. Offsets are per partition in Kafka.
+    Needs the Kafka connector on the classpath. Kafka counts offsets per partition, so the latest
+    message of a candidate is known only if the topic is keyed by candidate, as ``publish`` does.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).options(**options).load())
@@ -73,13 +81,17 @@ def publish(candidates: DataFrame, target: str, kafka_servers: str | None = None
         messages.write.mode("overwrite").parquet(target)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of all batches, or of those before a batch id."""
+    dated = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(dated if before is not None else schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+    if before is not None:
+        df = df.filter(F.col("batch_id") < before)
     return df.select(*schema.fieldNames())
 
 
@@ -99,6 +111,12 @@ def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
     return _read_batches(spark, rejects, REJECT_SCHEMA)
 
 
+def _start(messages: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def store_messages(messages: DataFrame, store: str, rejects: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Decode the topic into the append-only document store, setting rejects aside.
@@ -116,43 +134,64 @@ def store_messages(messages: DataFrame, store: str, rejects: str, checkpoint: st
          .parquet(f"{rejects}/batch_id={batch_id}"))
         decoded.unpersist()
 
-    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation",
-                                                                   checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(messages, write_batch, checkpoint, available_now)
 
 
-def merge_candidates(current: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """The candidate table after a batch: per CandidateID the row with the greatest msg_offset."""
-    return latest_per_key(current.unionByName(batch_rows.select(*current.columns)),
-                          ["CandidateID"], "msg_offset")
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["CandidateID"], "msg_offset")
 
 
 def upsert_candidates(messages: DataFrame, model: PipelineModel, table: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep the scored candidate table current from the topic.
 
-    Each batch decodes its messages, keeps the latest accepted message per candidate, scores those
-    with the hiring model and merges them into the table. Empty batches write nothing.
+    Each batch scores its latest accepted message per candidate and adds those rows to the table.
     """
     from workforce.models.classifiers import HIRING, score
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        latest = latest_per_key(accepted(decode_candidates(batch)), ["CandidateID"],
-                                "msg_offset")
-        scored = score(model, latest, HIRING).drop("Probability")
-        current = read_snapshot(spark, table, TABLE_SCHEMA, before=batch_id)
-        write_snapshot(merge_candidates(current, scored), table, version=batch_id)
+        scored = score(model, _newest(accepted(decode_candidates(batch))), HIRING)
+        scored.select(*CANDIDATE_TABLE.fieldNames()).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation",
-                                                                   checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(messages, write_batch, checkpoint, available_now)
 
 
 def read_candidate_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current candidate table."""
-    return read_snapshot(spark, table, TABLE_SCHEMA)
+    """The current candidate table: the latest row of every candidate."""
+    return _newest(_read_batches(spark, table, CANDIDATE_TABLE))
+
+
+def keep_funnel(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the recruitment funnel in ``folder`` current from the topic.
+
+    A batch stores what its candidates now count as, and by how much that changes each group's counts
+    compared with the batches before it; a dashboard only sums those changes.
+    """
+    entries, changes = f"{folder}/entries", f"{folder}/changes"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"{entries}/batch_id={batch_id}"
+        flags = {"Candidates": F.lit(True), "Interviewed": F.col("InterviewDate").isNotNull(),
+                 "Rejected": F.col("Status") == "Rejected", "Hired": F.col("OfferStatus") == "Hired"}
+        _newest(accepted(decode_candidates(batch))).select(
+            "msg_offset", "CandidateID", "Position", month_key("ApplicationDate").alias("ApplicationMonth"),
+            *(F.when(flag, 1).otherwise(0).cast("bigint").alias(c) for c, flag in flags.items())
+        ).write.mode("overwrite").parquet(own)
+        new = spark.read.schema(ENTRY_SCHEMA).parquet(own)
+        stored = _read_batches(spark, entries, ENTRY_SCHEMA, before=batch_id)
+        old = _newest(stored.join(new.select("CandidateID"), "CandidateID", "left_semi").select(*new.columns))
+        gone = old.select("Position", "ApplicationMonth", *((-F.col(c)).alias(c) for c in FUNNEL_COUNTS))
+        change = _sum_funnel(_newest(old.unionByName(new)).select(*gone.columns).unionByName(gone))
+        (change.filter(" or ".join(f"{c} != 0" for c in FUNNEL_COUNTS)).write.mode("overwrite")
+         .parquet(f"{changes}/batch_id={batch_id}"))
+
+    return _start(messages, write_batch, checkpoint, available_now)
+
+
+def _sum_funnel(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("Position", "ApplicationMonth").agg(*(F.sum(c).alias(c) for c in FUNNEL_COUNTS))
+
+
+def read_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates, interviewed, rejected and hired ones per position and month of application."""
+    return _sum_funnel(_read_batches(spark, f"{folder}/changes", FUNNEL_SCHEMA)).filter("Candidates > 0")
