@@ -23,7 +23,10 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates.
+
+    Documents without words or without an id stay. Rows that repeat an id are one document: they stay or go together.
+    """
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
@@ -35,12 +38,17 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out or repeat documents so that sources supply their shares of all words."""
+    """Leave out or repeat documents so that sources supply their shares of all words.
+
+    Documents without words or without an id are left out. Rows that repeat an id all get the most copies that one
+    of them gets.
+    """
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     copies = mixing.mix(sized, mixing.repeating_weights(docs), Scratch(spark, "mixture"))
-    taken = copies.where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        docs.columns)
+    taken = copies.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # Documents travel as one column, so that none of their names can clash.
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(taken, "doc_id")
+    return whole.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
