@@ -20,16 +20,24 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split())
-# Elements that never belong to an article's text.
-FURNITURE = frozenset(
-    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template "
-    "textarea title".split())
-# Words in an element's class, id or role that mark it as furniture.
-FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|"
-    r"subscribe|paywall|sidebar|side-bar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|"
-    r"comments?|commentlist|replies|respond|discussion|disqus|share|sharing|social|related|recommended|popup|modal|"
-    r"login|search|contentinfo)(?=$|[\s_-])", re.IGNORECASE)
+# Elements whose text is never shown as part of a page.
+HIDDEN = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+# Elements, and whole words of a class, id or role, that mark furniture: what surrounds an article. Pages are
+# sometimes wrapped in one of them, so an element that holds more than half of the page's unlinked text isn't.
+FURNITURE = frozenset("form header menu nav".split())
+FURNITURE_NAMES = frozenset(
+    "alert banner breadcrumb breadcrumbs complementary header login main-menu main-nav masthead menu modal nav "
+    "nav-menu navbar navigation newsletter notice notices page-header paywall popup post-navigation promo promos "
+    "recommended related related-articles related-posts search search-form share share-buttons sharing side-bar "
+    "sidebar site-header site-nav site-navigation social social-links social-share subscribe top-nav widget-area".split())
+# These may be longer than the article, so they are furniture unless hardly any other text is on the page.
+EXTRAS = frozenset("aside dialog footer".split())
+EXTRA_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment-list comment-section commentlist comments comments-area "
+    "comments-section consent contentinfo cookie cookie-banner cookie-consent cookie-notice cookies discussion disqus "
+    "disqus_thread footer gdpr page-footer replies respond site-footer sponsor sponsored sponsors".split())
+FURNITURE_SHARE, EXTRA_SHARE = 0.5, 0.99
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag ends open elements of these names, up to the nearest of the second set.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}),
@@ -37,15 +45,29 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 
 
 class Element:
-    __slots__ = ("tag", "parent", "furniture", "chars", "link_chars", "tags", "links", "children", "main")
+    """``most`` is the share of the page's unlinked text up to which the element counts as furniture."""
 
-    def __init__(self, tag: str, parent: Element | None, furniture: bool):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
-        self.chars = self.link_chars = self.tags = self.links = 0
+    __slots__ = ("tag", "parent", "hidden", "most", "furniture", "own", "chars", "link_chars", "tags", "links",
+                 "children", "main")
+
+    def __init__(self, tag: str, parent: Element | None, hidden: bool = False, most: float = 0.0):
+        self.tag, self.parent, self.hidden, self.most = tag, parent, hidden, most
+        self.furniture = hidden
+        self.own = self.chars = self.link_chars = self.tags = self.links = 0
         self.children: list[Element] = []
         self.main = False
 
 
+def furniture_share(tag: str, attrs: list[tuple[str, str | None]]) -> float:
+    """The share of the page's unlinked text up to which an element is furniture; 0 if nothing marks it."""
+    if tag in ("html", "body", "article", "main") or tag in HEADINGS:
+        return 0.0
+    names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
+    if tag in EXTRAS or names & EXTRA_NAMES:
+        return EXTRA_SHARE
+    return FURNITURE_SHARE if tag in FURNITURE or names & FURNITURE_NAMES else 0.0
+
+
 class Page(HTMLParser):
     """Builds the element tree and the page's pieces of text with the element that holds each.
 
@@ -55,7 +77,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Element("html", None, False)
+        self.root = Element("html", None)
         self.elements, self.open = [self.root], [self.root]
         self.pieces: list[tuple[Element, str | None]] = []
         self.feed(html)
@@ -74,6 +96,7 @@ class Page(HTMLParser):
             self.shut(*ENDS[tag])
         elif tag in BLOCKS:
             self.shut({"p"}, {"td", "th", "button", "object"})
+            self.shut({"head"}, {"body", "noscript", "object", "svg", "template"})
         parent = self.open[-1]
         if tag in BLOCKS:
             self.pieces.append((parent, None))
@@ -81,9 +104,7 @@ class Page(HTMLParser):
             self.pieces.append((parent, " "))
         if tag in ("html", "body") and parent.tag == tag:
             return
-        named = tag not in ("html", "body", "article", "main") and any(
-            k in ("class", "id", "role") and v and FURNITURE_NAME.search(v) for k, v in attrs)
-        element = Element(tag, parent, parent.furniture or named or tag in FURNITURE)
+        element = Element(tag, parent, parent.hidden or tag in HIDDEN, furniture_share(tag, attrs))
         parent.children.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -99,13 +120,15 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
-        if not element.furniture:
+        if not element.hidden:
             self.pieces.append((element, data))
-            element.chars += len(data.strip())
+            element.own += len(data.strip())
 
 
 def measure(elements: list[Element]) -> None:
-    """Sum characters and tags over subtrees; elements stand behind their parents, so go backwards."""
+    """Sum characters and tags over subtrees without furniture; parents stand before their children."""
+    for e in elements:
+        e.chars, e.link_chars, e.tags, e.links = e.own, 0, 0, 0
     for e in reversed(elements):
         if e.tag == "a":
             e.link_chars, e.links = e.chars, e.links + 1
@@ -115,6 +138,30 @@ def measure(elements: list[Element]) -> None:
             up.tags, up.links = up.tags + e.tags + 1, up.links + e.links
 
 
+def mark_furniture(page: Page) -> None:
+    """Decide which elements are furniture, now that all text of the page is measured.
+
+    What lies in furniture is furniture too. Only an article or main element in a menu, form or the like stands
+    for itself if there is none elsewhere. If nothing would be left, all visible text counts.
+    """
+    measure(page.elements)
+    whole = page.root.chars - page.root.link_chars
+    inside: dict[int, float] = {}
+    for e in page.elements:
+        if e.chars - e.link_chars > e.most * whole:
+            e.most = 0.0
+        inside[id(e)] = max(e.most, inside.get(id(e.parent), 0.0))
+    named = [e for e in page.elements if e.tag in ("article", "main") and not e.hidden and e.chars]
+    free = any(not inside[id(e)] for e in named)
+    alone = set() if free else {id(e) for e in named if inside[id(e)] < EXTRA_SHARE}
+    for e in page.elements:
+        above = e.parent is not None and e.parent.furniture and id(e) not in alone
+        e.furniture = e.hidden or e.most > 0 or above
+    if not any(e.own and not e.furniture for e in page.elements):
+        for e in page.elements:
+            e.furniture = e.hidden
+
+
 def density(e: Element, page: Element) -> float:
     """Characters per tag, divided the more the larger the share of link characters and link tags."""
     if not e.chars:
@@ -131,6 +178,7 @@ def article(page: Page) -> Element:
     From the element with the highest sum of child densities, go up while the parent is no thinner than the
     page's body, so that an article in several sections stays whole; stop at an article or main element.
     """
+    mark_furniture(page)
     measure(page.elements)
     body = next((e for e in page.elements if e.tag == "body"), page.root)
     value = {id(e): density(e, body) for e in page.elements if not e.furniture}
