@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.components import connected_components
@@ -24,7 +24,9 @@ BANDS = 24
 ROWS = 5  # registers in a band; two sets of similarity 0.8 share no band once in 14,000 pairs
 BUCKETS = BANDS * ROWS
 MANTISSA = 10  # bits kept behind the leading one; 6 more bits count the leading zeros
-BLOCK = 4000  # members of a bucket that one task searches at once
+BLOCK = 4000  # asking, and stored, members of a bucket whose registers one task compares at once
+PART = 500  # asking, and stored, members whose texts one task compares at once
+CELL = ["key", "asked", "block"]
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -146,23 +148,68 @@ def confirm(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterat
         yield batch[np.array(keep, bool)][["a", "b"]]
 
 
-def search_block(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
-    """Links between a bucket's asking members and a block of its members in other components."""
-    asking, block = rows[rows["asks"]], rows[~rows["asks"]]
-    sets = {i: shingles(t, words) for i, t in zip(rows["id"], rows["text"], strict=True)}
-    links = []
+def possible(asking: pd.DataFrame, block: pd.DataFrame, percent: int) -> Iterator[np.ndarray]:
+    """For each asking member, the places in the block of other components' members that may be similar."""
     if len(asking) and len(block):
-        stored, n = unpacked(block["registers"]), block["n"].to_numpy()
-        ids, component = block["id"].to_numpy(), block["component"].to_numpy()
-        for i, c, size, own in zip(asking["id"], asking["component"], asking["n"], unpacked(asking["registers"]),
-                                   strict=True):
+        stored, n, component = unpacked(block["registers"]), block["n"].to_numpy(), block["component"].to_numpy()
+        for c, size, own in zip(asking["component"], asking["n"], unpacked(asking["registers"]), strict=True):
             other = np.flatnonzero((component != c) & (np.minimum(n, size) * 100 >= np.maximum(n, size) * percent))
             size = np.full(len(other), size)
-            near = agreement(own, stored[other], size, n[other]) >= least_estimate(size, n[other], percent)
-            links += [(i, j) for j in ids[other[near]] if reaches(sets[i], sets[j], percent)]
+            yield other[agreement(own, stored[other], size, n[other]) >= least_estimate(size, n[other], percent)]
+
+
+def screen_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The members that have a possible partner in their block, in parts small enough to compare texts.
+
+    Members are listed, not pairs: a group of texts that are all nearly similar has too many pairs.
+    """
+    asking, block = rows[rows["asks"]], rows[~rows["asks"]]
+    width = -(-len(block) // PART)
+    hits = [np.zeros((len(side), -(-len(other) // PART)), bool) for side, other in ((asking, block), (block, asking))]
+    for i, near in enumerate(possible(asking, block, percent)):
+        hits[0][i, near // PART] = True
+        hits[1][near, i // PART] = True
+    found = []
+    for side, hit in zip((asking, block), hits, strict=True):
+        place, other = np.nonzero(hit)
+        part = place // PART * width + other if side is asking else other * width + place // PART
+        found.append(side.iloc[place].assign(part=part))
+    return pd.concat(found)[[*CELL, "part", "id", "component", "asks", "n", "registers"]]
+
+
+def search_part(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """Links between asking members and stored members of other components."""
+    asking, block = rows[rows["asks"]], rows[~rows["asks"]]
+    sets = [shingles(t, words) for t in block["text"]]
+    ids, links = block["id"].to_numpy(), []
+    for i, text, near in zip(asking["id"], asking["text"], possible(asking, block, percent), strict=False):
+        own = shingles(text, words) if len(near) else None
+        links += [(i, ids[j]) for j in near if reaches(own, sets[j], percent)]
     return pd.DataFrame(links, columns=["a", "b"])
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members (key, id, component, asks) of each bucket to pairs of an asking and a stored block.
+
+    Every asking member meets every member of its bucket in one pair of blocks; no pair holds many more than
+    ``BLOCK`` of either. Buckets with a single component are left out.
+    """
+    counts = members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count_if("asks") / BLOCK).cast("int").alias("askers"), F.ceil(F.count("*") / BLOCK).cast("int").alias("all"))
+    members = members.join(counts.where("low != high and askers > 0").drop("low", "high"), "key")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    asking = members.where("asks").withColumn("asked", own("askers")).withColumn("block", every("all"))
+    stored = members.withColumn("asks", F.lit(False)).withColumn("asked", every("askers")).withColumn("block", own("all"))
+    return asking.unionByName(stored).drop("askers", "all")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -196,7 +243,8 @@ def near_links(classes: DataFrame, texts: DataFrame, words: int, percent: int, s
     Listing all pairs of a band bucket would cost the square of its size. So every member is first
     compared with its bucket's hub, the member that shares most buckets with others; that connects
     nearly all of a group of copies. Only members outside the hub's component then search the rest
-    of their bucket, block by block, and only links come out of that search.
+    of their bucket, block by block: first by registers, then by the texts of those with a possible
+    partner. Only links come out of that search.
     """
     # Different sets of similarity p % have n shingles with n / (n + 1) >= p / 100 at least.
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
@@ -220,20 +268,21 @@ def near_links(classes: DataFrame, texts: DataFrame, words: int, percent: int, s
         label = labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component"))
         members = members.join(label, end, "left").withColumn(f"{end}_component", F.coalesce(f"{end}_component", end))
     members = scratch.store(members.where("id != hub").select(
-        "key", "id", "size", F.col("id_component").alias("component"),
+        "key", "id", F.col("id_component").alias("component"),
         (F.col("id_component") != F.col("hub_component")).alias("asks")))
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(mixed.where("low != high").select("key"), "key")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    every = F.when(F.col("asks"), F.sequence(F.lit(0), blocks - 1))
-    asking = members.where("asks").withColumn("block", F.explode(every))
-    stored = members.withColumn("asks", F.lit(False)).withColumn("block", F.pmod(F.hash("id"), blocks))
-    kind = ", ".join(f"{c} {members.schema['id'].dataType.simpleString()}" for c in ("a", "b"))
+    kind = members.schema["id"].dataType.simpleString()
+
+    def screen(rows: pd.DataFrame) -> pd.DataFrame:
+        return screen_block(rows, percent)
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        return search_block(rows, words, percent)
+        return search_part(rows, words, percent)
 
-    more = asking.unionByName(stored).join(wanted, "id").groupBy("key", "block").applyInPandas(search, kind)
+    near = scratch.store(in_blocks(members).join(signatures, "id").groupBy(*CELL).applyInPandas(
+        screen, f"key bigint, asked int, block int, part int, id {kind}, component {kind}, asks boolean, n bigint, "
+                "registers binary"))
+    more = near.join(wanted.select("id", "text"), "id").groupBy(*CELL, "part").applyInPandas(
+        search, f"a {kind}, b {kind}")
     return connected_components(links.unionByName(more), scratch)
 
 
