@@ -2,7 +2,8 @@
 
 Fast pseudo-rotations (random signs and a Hadamard transform, three times) spread a unit vector over all
 axes; its bucket is the signed axis it points to most. Every table rotates differently. A query looks into
-the buckets of its best axes in each table and ranks all vectors there by their exact cosine.
+the buckets of its best axes in each table and ranks all vectors there by their exact cosine. Queries that find
+too few vectors there are compared with all of them.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.llm.storage import Scratch
+
 TABLES = 4
 PROBES = 0.25  # share of a table's buckets that a query looks into
+CELL = ["dims", "table", "bucket"]
 BLOCK = 20_000  # vectors, and queries, of a bucket that one task compares at once
 
 
@@ -72,12 +76,29 @@ def nearest_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
 
+def in_parts(asked: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split crowded buckets: each part of a bucket's vectors meets each part of its queries."""
+    counts = stored.groupBy(*CELL).count().withColumnRenamed("count", "n").unionByName(
+        asked.groupBy(*CELL).agg(F.lit(0).alias("n"), F.count("*").alias("m")), allowMissingColumns=True)
+    parts = counts.groupBy(*CELL).agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("rows"),
+                                      F.ceil(F.coalesce(F.sum("m"), F.lit(0)) / BLOCK).cast("int").alias("columns"))
+    parts = stored.sparkSession.createDataFrame(parts.where("rows > 0 and columns > 0").collect(), parts.schema)
+
+    def dealt(df: DataFrame, own: str, every: str) -> DataFrame:
+        """Put a row into one part of its own side and every part of the other side."""
+        return df.join(F.broadcast(parts), CELL).withColumn(own, F.pmod(F.hash("id"), own)).withColumn(
+            every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
+
+    return dealt(asked, "columns", "rows"), dealt(stored, "rows", "columns")
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors found nearest to each query, nearest first.
 
     Both tables hold (id, vector); a vector is never its own query's neighbour. Ties go to the smaller id.
     Vectors that are null, empty, all zero or hold a null or non-finite component take no part, and only
-    vectors of equal length are compared. Rows that repeat an id and vector count once.
+    vectors of equal length are compared. Rows that repeat an id and vector count once. A query gets fewer than
+    ``k`` rows only if there are fewer vectors to compare.
     """
     spark = vectors.sparkSession
     usable = (F.size("vector") > 0) & F.exists("vector", lambda v: v != 0) & F.forall(
@@ -89,29 +110,26 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         df = df.select("id", F.col("vector").cast("array<double>")).where(F.col("id").isNotNull() & usable)
         return df.mapInPandas(lambda batches: buckets(batches, probes), schema)
 
-    cell = ["dims", "table", "bucket"]
-    stored, asked = bucketed(vectors, None), bucketed(queries, PROBES)
-    # Crowded buckets are split: each part of its vectors meets each part of the queries.
-    counts = stored.groupBy(*cell).count().withColumnRenamed("count", "n").unionByName(
-        asked.groupBy(*cell).agg(F.lit(0).alias("n"), F.count("*").alias("m")), allowMissingColumns=True)
-    parts = counts.groupBy(*cell).agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("rows"),
-                                      F.ceil(F.coalesce(F.sum("m"), F.lit(0)) / BLOCK).cast("int").alias("columns"))
-    parts = spark.createDataFrame(parts.where("rows > 0 and columns > 0").collect(), parts.schema)
-
-    def dealt(df: DataFrame, own: str, every: str) -> DataFrame:
-        """Put a row into one part of its own side and every part of the other side."""
-        return df.join(F.broadcast(parts), cell).withColumn(own, F.pmod(F.hash("id"), own)).withColumn(
-            every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-
-    stored, asked = dealt(stored, "rows", "columns"), dealt(asked, "columns", "rows")
-    block = [*cell, "rows", "columns"]
-
     def search(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         return nearest_in_block(q, v, k)
 
-    found = asked.groupBy(*block).cogroup(stored.groupBy(*block)).applyInPandas(
-        search, f"query_id {kind}, vec_id {kind}, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    def compared(asked: DataFrame, stored: DataFrame) -> DataFrame:
+        """The best of each query's buckets, a pair of ids once."""
+        asked, stored = in_parts(asked, stored)
+        block = [*CELL, "rows", "columns"]
+        found = asked.groupBy(*block).cogroup(stored.groupBy(*block)).applyInPandas(
+            search, f"query_id {kind}, vec_id {kind}, score double")
+        return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+    scratch = Scratch(spark, "nearest-vectors")
+    stored, asked = bucketed(vectors, None), bucketed(queries, PROBES)
+    near = scratch.store(compared(asked, stored))
+    enough = near.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
+    # One table holds every vector once; a query that looks into all of its buckets misses none.
+    short = scratch.store(bucketed(queries.join(enough, "id", "left_anti"), 1.0).where("table = 0"))
+    if not short.isEmpty():
+        rest = compared(short, stored.where("table = 0"))
+        near = near.join(enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(rest)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
