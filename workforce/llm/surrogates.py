@@ -1,8 +1,9 @@
 """Replacing personal data by surrogates of the same kind and form.
 
 Every distinct entity of the corpus gets one surrogate, drawn from a keyed hash: the same person or number is
-replaced alike everywhere, and without the key nobody can tell what stood there. Surrogates are checked against
-each other and against all real values, and drawn again until none collide.
+replaced alike everywhere, and without the key nobody can tell what stood there. Numbers are permuted within
+their form, so that no two get the same surrogate however many there are. Other surrogates are checked against
+each other and against all real values, and drawn again, longer each time, until none collide.
 """
 
 from __future__ import annotations
@@ -19,10 +20,29 @@ from workforce.llm.storage import Scratch
 
 # Given names by script and gender; they find persons and replace each other.
 GIVEN = {
-    ("latin", "f"): "Alice Anna Carmen Charlotte Claire Elena Emma Julia Laura Lucia Maria Marie Sarah Sofia".split(),
-    ("latin", "m"): "Carlos David Felix Henri James Jean John Lucas Michael Paul Peter Pierre Robert Thomas".split(),
-    ("cyrillic", "f"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "m"): "Александр Алексей Андрей Дмитрий Иван Михаил Сергей Владимир".split(),
+    ("latin", "f"): (
+        "Agnes Aisha Alexandra Alice Amanda Amelia Amina Amy Ana Andrea Angela Anita Anna Anne Antonia Barbara Beatriz "
+        "Brigitte Camille Carla Carmen Carol Caroline Catherine Charlotte Chloe Christina Christine Claire Clara Claudia "
+        "Cristina Deborah Diana Elena Elisabeth Elizabeth Emily Emma Eva Fatima Fiona Franziska Hannah Heike Helen Helena "
+        "Ines Ingrid Isabel Isabella Jane Jennifer Jessica Joanna Julia Julie Karen Katharina Katherine Laura Lena Linda "
+        "Lisa Louise Lucia Lucy Manon Margaret Maria María Marie Marta Martina Mary Mia Michelle Monica Monika Nadia "
+        "Nancy Nicole Nina Olivia Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rosa Ruth Sabine Sandra Sara "
+        "Sarah Silvia Sofia Sophie Susan Susanne Teresa Ursula Valentina Victoria Yasmin Zoe").split(),
+    ("latin", "m"): (
+        "Adam Ahmed Alan Albert Alejandro Alexander Ali Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard "
+        "Brian Bruno Carlos Charles Christian Christopher Daniel David Diego Dieter Edward Eric Fabian Felix Fernando "
+        "Francisco Frank François George Gerhard Giovanni Hans Hassan Heinrich Henri Henry Hugo Ibrahim Jack Jacques "
+        "Jakob James Jan Javier Jean Jens Joe John Jonas Jorge Joseph José Juan Julien Jürgen Kevin Klaus Lars Leon Louis "
+        "Lucas Luis Lukas Manuel Marco Mario Mark Markus Martin Matthew Matthias Max Michael Michel Miguel Mohamed "
+        "Mohammed Nicolas Oliver Omar Oscar Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Raj Ralf Richard "
+        "Robert Samuel Sebastian Sergio Simon Stefan Stephen Steven Thomas Tim Tobias Victor Walter Werner William "
+        "Wolfgang").split(),
+    ("cyrillic", "f"): (
+        "Алина Анастасия Анна Валентина Вера Виктория Галина Дарья Екатерина Елена Ирина Ксения Людмила Марина Мария "
+        "Надежда Наталья Нина Оксана Ольга Полина Светлана София Тамара Татьяна Юлия").split(),
+    ("cyrillic", "m"): (
+        "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Виктор Владимир Георгий Григорий Денис Дмитрий "
+        "Евгений Иван Игорь Илья Кирилл Константин Максим Михаил Николай Олег Павел Пётр Роман Сергей Степан Юрий").split(),
 }
 # Syllables that surnames are made of.
 SYLLABLES = {"latin": "ba del fin gar hol ker lan mor nel per ros sten tor val win zan".split(),
@@ -30,32 +50,93 @@ SYLLABLES = {"latin": "ba del fin gar hol ker lan mor nel per ros sten tor val w
 KIND_OF = {name: key for key, names in GIVEN.items() for name in names}
 ENTITY = re.compile(r"""
     (?<![\w.+%-])(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?:password|passwd|pwd|secret|token|api[_-]?key)\s*[:=]\s*["']?(?P<secret>[^\s"']{8,})
+  | (?i:password|passwd|pwd|secret|token|api[_-]?key)[\w-]{0,20}["']?\s*[:=]\s*["']?(?P<secret>[^\s"']{8,})
   | \b(?P<key>AKIA[0-9A-Z]{16})\b
   | (?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)
   | (?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])
   | (?<![\w+])(?P<card>[3-6]\d{3}(?:[ -]?\d){9,15})(?!\w)
+  | (?<![\w+])(?P<date>(?:19|20)\d\d(?P<d>[./-])[01]?\d(?P=d)[0-3]?\d|[0-3]?\d(?P<e>[./-])[0-3]?\d(?P=e)(?:19|20)\d\d)
+      (?![./-]?\d)
   | (?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}|\+\d{8,15})(?!\w)
-  | \b(?P<person>(?:NAMES)[ ][^\W\d_a-zа-я][\w'-]+)
-""".replace("NAMES", "|".join(KIND_OF)), re.VERBOSE)
+""", re.VERBOSE)
+CAPITALISED = re.compile(r"(?<![\w'’-])[^\W\d_a-zß-öø-ÿа-яё](?:[\w'’-]*\w)?")
+# What stands before a name, whatever the name is.
+INTRODUCED = re.compile(
+    r"\b(?:(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)\b\.?|Miss|Professor|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|Госпожа|"
+    r"господин|госпожа|г-н|г-жа|Dear|[Nn]ame is|(?:[Ff]ull |[Ll]ast |[Ff]irst )?[Nn]ame:|[Ii]ch heiße|[Mm]e llamo|"
+    r"[Jj]e m'appelle|[Мм]еня зовут|[Ss]igned(?: by|:)|[Cc]ontact:)[ ]+(?=[^\W\d_a-z])")
+# What a person does right after two capitalised words.
+ACTS = tuple(f" {w} " for w in (
+    "said says told asked wrote writes replied lives works worked joined signed called sagte sagt schrieb wohnt arbeitet "
+    "dijo escribió vive trabaja dit écrit habite travaille сказал сказала написал написала живёт работает").split())
+BETWEEN = {" ", " van ", " von ", " de ", " der ", " di ", " da ", " del ", " van der ", " van den ", " de la "}
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NUMBERS = ("card", "phone", "ssn")
 
 
+def persons(text: str) -> list[tuple[str, int, int, str]]:
+    """Mentions of persons, found by a known given name, by initials, by what introduces them or by what they do.
+
+    Once a full name has been found, its surname alone is a mention of the same person: of the last one named
+    before it, or else the first one named after it.
+    """
+    words = [(*m.span(), m[0]) for m in CAPITALISED.finditer(text)]
+    introduced = {m.end() for m in INTRODUCED.finditer(text)}
+    names, single, i = [], [], 0
+    while i < len(words):
+        start, end, word = words[i]
+        last = i
+        while last + 1 < len(words) and (words[last][2] in KIND_OF or len(words[last][2]) == 1 or last == i):
+            gap = text[words[last][1]:words[last + 1][0]]
+            if gap not in BETWEEN and not (len(words[last][2]) == 1 and gap in (".", ". ")):
+                break
+            last += 1
+        stop, surname = words[last][1:]
+        initial = last > i + 1 and len(words[i + 1][2]) == 1 and text[words[i + 1][1]] == "."
+        known = word in KIND_OF or start in introduced or initial or text.startswith(ACTS, stop)
+        if last > i and len(surname) > 1 and len(word) + len(surname) > 3 and known:
+            names.append((start, stop, " ".join(text[start:stop].split()), surname))
+            i = last + 1
+        else:
+            single.append((start, end, word))
+            i += 1
+    by_surname: dict[str, list[tuple[int, str]]] = {}
+    for start, _, name, surname in names:
+        by_surname.setdefault(surname, []).append((start, name))
+    found = [("person", start, stop, name) for start, stop, name, _ in names]
+    for start, end, word in single:
+        of = word if word in by_surname else re.sub(r"['’]?s$", "", word)
+        if of in by_surname:
+            before = [name for at, name in by_surname[of] if at < start]
+            found.append(("person", start, start + len(of), before[-1] if before else by_surname[of][0][1]))
+        elif start in introduced and len(word) > 1:
+            found.append(("person", start, end, word))
+    return found
+
+
 def entities(text: str | None) -> list[tuple[str, int, int, str]]:
-    """(kind, start, end, value) of the personal data in a text.
+    """(kind, start, end, value) of the personal data in a text, in text order.
 
-    Numbers are the same entity however they are spaced, e-mail addresses whatever their case.
+    Numbers are the same entity however they are spaced, e-mail addresses whatever their case. Dates, and groups
+    of fewer than seven digits, are no phone numbers.
     """
     found = []
     for m in ENTITY.finditer(text or ""):
         kind, value = m.lastgroup, m[m.lastgroup]
-        if kind == "ip" and max(map(int, value.split("."))) > 255:
+        if kind == "date" or (kind == "ip" and max(map(int, value.split("."))) > 255):
             continue
         same = re.sub(r"\D", "", value) if kind in NUMBERS else value.lower() if kind == "email" else value
-        found.append((kind, *m.span(kind), same))
-    return found
+        if kind != "phone" or len(same) >= 7:
+            found.append((kind, *m.span(kind), same))
+    kept, at = [], 0
+    for e in sorted(found + persons(text or ""), key=lambda e: (e[1], e[0] == "person")):
+        if e[1] >= at:
+            kept.append(e)
+            at = e[2]
+        elif kept[-1][0] == "person" and e[0] != "person":
+            kept[-1], at = e, e[2]
+    return kept
 
 
 class Draw:
@@ -95,14 +176,18 @@ def surrogate(key: bytes, kind: str, value: str, turn: int) -> str:
     if kind == "key":
         return "AKIA" + "".join(draw.choose(UPPER + DIGITS[2:8]) for _ in value[4:])
     if kind == "person":
-        script, gender = KIND_OF[value.split(" ")[0]]
+        given = value.split(" ")[0]
+        script = "cyrillic" if "Ѐ" <= value[-1] <= "ӿ" else "latin"
+        script, gender = KIND_OF.get(given) or (script, draw.choose(["f", "m"]))
         surname = "".join(draw.choose(SYLLABLES[script]) for _ in range(3 + turn // 4)).capitalize()
-        return f"{draw.choose(GIVEN[script, gender])} {surname}"
+        return f"{draw.choose(GIVEN[script, gender])} {surname}" if " " in value else surname
     return draw.like(value) + (draw.choose(LOWER) * turn)
 
 
 def written_like(kind: str, mention: str, value: str) -> str:
-    """The surrogate of a number in the mention's punctuation."""
+    """The surrogate of a number in the mention's punctuation, or of a person by surname if the mention is one."""
+    if kind == "person" and not re.search(r"[\s.]", mention):
+        return value.split(" ")[-1]
     if kind not in NUMBERS:
         return value
     digits = iter(value)
