@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from ipaddress import IPv4Address
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -127,6 +128,8 @@ def entities(text: str | None) -> list[tuple[str, int, int, str]]:
         if kind == "date" or (kind == "ip" and max(map(int, value.split("."))) > 255):
             continue
         same = re.sub(r"\D", "", value) if kind in NUMBERS else value.lower() if kind == "email" else value
+        if kind == "ip":
+            same = ".".join(str(int(n)) for n in value.split("."))
         if kind != "phone" or len(same) >= 7:
             found.append((kind, *m.span(kind), same))
     kept, at = [], 0
@@ -158,21 +161,52 @@ class Draw:
                        self.choose(UPPER) if c.isupper() else self.choose(LOWER) if c.isalpha() else c for c in text)
 
 
+def permuted(key: bytes, kind: str, number: int, digits: int) -> int:
+    """Another number below 10 ** digits; different numbers get different ones, and none stays itself.
+
+    A keyed Feistel network shuffles all numbers of that length; each takes the place of the one shuffled next to it.
+    """
+    high, low = 10 ** (digits // 2), 10 ** (digits - digits // 2)
+    secret = blake2b(key).digest()
+
+    def noise(turn: int, half: int) -> int:
+        return int.from_bytes(blake2b(f"{kind} {digits} {turn} {half}".encode(), key=secret, digest_size=16).digest())
+
+    a, b = divmod(number, low)
+    for turn in range(0, 8, 2):
+        a = (a + noise(turn, b)) % high
+        b = (b + noise(turn + 1, a)) % low
+    a, b = divmod((a * low + b + 1) % (high * low), low)
+    for turn in range(6, -1, -2):
+        b = (b - noise(turn + 1, a)) % low
+        a = (a - noise(turn, b)) % high
+    return a * low + b
+
+
+def check_digit(body: str) -> int:
+    """The digit that makes a card number valid."""
+    odd = [int(c) for c in body[::-1]]
+    return -(sum(odd[1::2]) + sum(sum(divmod(2 * d, 10)) for d in odd[::2])) % 10
+
+
 def surrogate(key: bytes, kind: str, value: str, turn: int) -> str:
     """The ``turn``-th replacement of an entity."""
     draw = Draw(key, kind, value, turn)
     if kind == "email":
         name, _, host = value.partition("@")
-        return f"{draw.like(name)}@{draw.like(host.split('.')[0])}.example.{draw.choose(['com', 'net', 'org'])}"
+        longer = "".join(draw.choose(LOWER) for _ in range(turn))
+        return f"{draw.like(name)}{longer}@{draw.like(host.split('.')[0])}.example.{draw.choose(['com', 'net', 'org'])}"
     if kind == "ip":
-        return ".".join(draw.choose([str(n) for n in range(1, 255)]) for _ in range(4))
+        number = permuted(key, kind, int(IPv4Address(value)), 10)
+        while number >= 1 << 32:  # leads back into the addresses, to a different one for each
+            number = permuted(key, kind, number, 10)
+        return str(IPv4Address(number))
     if kind == "card":
-        body = value[0] + "".join(draw.choose(DIGITS) for _ in value[2:])
-        odd = [int(c) for c in body[::-1]]
-        total = sum(odd[1::2]) + sum(sum(divmod(2 * d, 10)) for d in odd[::2])
-        return body + str(-total % 10)
+        # A valid number stays valid, and an invalid one as far from it.
+        body = value[0] + f"{permuted(key, kind + value[0], int(value[1:-1]), len(value) - 2):0{len(value) - 2}}"
+        return body + str((check_digit(body) + int(value[-1]) - check_digit(value[:-1])) % 10)
     if kind in NUMBERS:
-        return value[0] + "".join(draw.choose(DIGITS) for _ in value[1:])
+        return value[0] + f"{permuted(key, kind + value[0], int(value[1:]), len(value) - 1):0{len(value) - 1}}"
     if kind == "key":
         return "AKIA" + "".join(draw.choose(UPPER + DIGITS[2:8]) for _ in value[4:])
     if kind == "person":
@@ -181,7 +215,7 @@ def surrogate(key: bytes, kind: str, value: str, turn: int) -> str:
         script, gender = KIND_OF.get(given) or (script, draw.choose(["f", "m"]))
         surname = "".join(draw.choose(SYLLABLES[script]) for _ in range(3 + turn // 4)).capitalize()
         return f"{draw.choose(GIVEN[script, gender])} {surname}" if " " in value else surname
-    return draw.like(value) + (draw.choose(LOWER) * turn)
+    return draw.like(value) + "".join(draw.choose(LOWER) for _ in range(turn))
 
 
 def written_like(kind: str, mention: str, value: str) -> str:
@@ -195,23 +229,27 @@ def written_like(kind: str, mention: str, value: str) -> str:
 
 
 def assign(values: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
-    """(kind, value, surrogate) with distinct surrogates, none of which is a real value."""
+    """(kind, value, surrogate) with distinct surrogates.
+
+    Permuted kinds are distinct as they are. The others are drawn until none is a real value or taken.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield b.assign(surrogate=[surrogate(key, *row) for row in zip(b["kind"], b["value"], b["turn"], strict=True)])
 
     schema = "kind string, value string, turn int, surrogate string"
-    values = scratch.store(values)
-    settled, pending, turn = None, values.withColumn("turn", F.lit(0)), 0
+    everything = scratch.store(values)
+    fixed = F.col("kind").isin(*NUMBERS, "ip")
+    settled = scratch.store(everything.where(fixed).withColumn("turn", F.lit(0)).mapInPandas(run, schema).drop("turn"))
+    values = everything.where(~fixed)
+    pending, turn = values.withColumn("turn", F.lit(0)), 0
     real = values.select("kind", F.col("value").alias("surrogate"))
     while True:
         drawn = scratch.store(pending.mapInPandas(run, schema))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
-        free = first.join(real, ["kind", "surrogate"], "left_anti")
-        if settled is not None:
-            free = free.join(settled, ["kind", "surrogate"], "left_anti")
+        free = first.join(real, ["kind", "surrogate"], "left_anti").join(settled, ["kind", "surrogate"], "left_anti")
         free = scratch.store(free.select("kind", "value", "surrogate"))
-        settled = free if settled is None else settled.unionByName(free)
+        settled = settled.unionByName(free)
         pending = drawn.join(free, ["kind", "value"], "left_anti")
         if pending.isEmpty():
             return settled
