@@ -2,7 +2,7 @@
 
 Every line and paragraph of a file is compared with the notices below by the cosine of sparse TF-IDF
 vectors. A licence file found this way covers its directory and everything under it, up to the next
-directory that has a licence file of its own.
+directory that has a licence file of its own. One that matches no notice covers it as an unknown licence.
 """
 
 from __future__ import annotations
@@ -18,24 +18,61 @@ from pyspark.sql import functions as F
 
 from workforce.llm.storage import Scratch
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met:")
+
+
+def gnu(name: str, version: str) -> list[str]:
+    """The notices of a GNU licence."""
+    return [f"This work is licensed under the GNU {name} Public License, version {version}",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{name} Public License as published by the Free Software Foundation, either version {version} of the "
+            "License, or (at your option) any later version."]
+
+
 # Notices that projects put into file headers, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "Apache License Version 2.0, January 2004"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "AGPL-3.0": [*gnu("Affero General", "3"), "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "BSD-2-Clause": [BSD, BSD.split(" provided")[0], "Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", BSD,
+                     BSD.split(" provided")[0], "Licensed under the BSD 3-Clause License"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003",
+                "Distributed under the Boost Software License, Version 1.0"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"],
+    "GPL-2.0": [*gnu("General", "2"), "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            "Licensed under the ISC License"],
+    "LGPL-2.1": [*gnu("Lesser General", "2.1"), "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-3.0": [*gnu("Lesser General", "3"), "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "GPL-3.0": [*gnu("General", "3"), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
+# The clause that BSD-3-Clause has and BSD-2-Clause, which opens alike, has not.
+ENDORSEMENT = re.compile(r"endorse\s+or\s+promote|neither\s+the\s+names?\s+of", re.IGNORECASE)
+UNKNOWN = "unknown"
 THRESHOLD = 0.7
 TERM = re.compile(r"\w+")
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
+# Names that belong to the licence of a directory whatever is in the file; program code is not among them.
+SURE_LICENSE_FILE = (r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-](?![^/]*\.?\b(py|pyi|js|jsx|ts|tsx|java|go|rs|c|h|cc|cpp|hpp|"
+                     r"cs|rb|php|sh|json|ya?ml|xml|css|swift|kt|scala|sql|toml|lua|pl|r|vue|svg|png)$)[^/]*)?$")
 
 
 def terms(text: str) -> list[str]:
@@ -74,7 +111,11 @@ class Matcher:
                         score = sum(w * notice.get(t, 0.0) for t, w in known.items()) / math.sqrt(own + strange)
                         if score > top + 1e-12:
                             found, top = name, score
-        return (found, min(top, 1.0)) if top >= THRESHOLD else (None, 0.0)
+        if top < THRESHOLD:
+            return None, 0.0
+        if found == "BSD-2-Clause" and ENDORSEMENT.search(text):
+            found = "BSD-3-Clause"
+        return found, min(top, 1.0)
 
 
 def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +133,8 @@ def license_scan(files: DataFrame) -> DataFrame:
     A file's own match counts first, and ``licensed_by`` is then its own path. Otherwise the file takes the
     licence of the nearest directory above it with a recognised licence file, and ``licensed_by`` is that
     directory ("" is the root). Files without either, and those with a null path and no match, get nulls.
-    A directory with several licence files takes the best match, ties by name. Null texts match nothing.
+    A directory with several licence files takes the best match, ties by name. Null texts match nothing. A licence
+    file that matches nothing has the licence ``unknown`` with score 0, and so has what it covers.
     """
     scratch = Scratch(files.sparkSession, "licenses")
     seen = dict(files.select("text").mapInPandas(count_terms, "term string, files bigint")
@@ -108,6 +150,7 @@ def license_scan(files: DataFrame) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema if f.name != "text")
     directory = F.regexp_replace(F.regexp_replace("path", "[^/]*$", ""), "/$", "")
     scanned = scratch.store(rest.mapInPandas(match, f"{schema}, own string, own_score double")
+                            .withColumn("own", F.coalesce("own", F.when(F.col("path").rlike(SURE_LICENSE_FILE), UNKNOWN)))
                             .withColumn("directory", directory))
     covering = scanned.where(F.col("path").rlike(LICENSE_FILE) & F.col("own").isNotNull()).groupBy("directory").agg(
         F.min(F.struct(-F.col("own_score"), "own")).alias("best"))
