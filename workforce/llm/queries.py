@@ -8,14 +8,17 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.llm import decontamination, language, main_text, mixing, quality, sharding, surrogates
+from workforce.llm import decontamination, language, main_text, mixing, quality, resampling, sharding, surrogates, warc
 from workforce.llm.near_duplicates import near_duplicates
 from workforce.llm.nearest_vectors import nearest_vectors
 from workforce.llm.storage import Scratch
+from workforce.session import work_folder
 from workforce.sources.tables import read_source
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHARDS = 16
+# Pages carry no time of their own; archives name this one.
+CRAWL_DATE = "2024-01-01T00:00:00Z"
 
 
 def word_count(text: str) -> F.Column:
@@ -92,3 +95,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.interleaved_shards(docs, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as a record of WARC archives, read back from them; equal pages are stored once."""
+    pages, archives = read_source(spark, folder, "pages"), work_folder(spark, "archives")
+    warc.write_archives(pages, archives, CRAWL_DATE)
+    stored = warc.read_archives(spark, archives, payloads=False)
+    id_type = pages.schema["page_id"].dataType
+    return stored.select(F.col("id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                         F.col("refers_to").cast(id_type).alias("refers_to"), "url")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    docs, benchmark = (read_source(spark, folder, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, benchmark, percent=10, min_words=20, longest=1, buckets=10_000, seed=2024)

@@ -1,0 +1,29 @@
+"""Numbering the rows of a table in a total order without sorting them in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from workforce.llm.storage import Scratch
+
+# monotonically_increasing_id() counts within a task below this bit; the number of the task is above it.
+TASK_BIT = 33
+
+
+def numbered(rows: DataFrame, order: list[Column], name: str, scratch: Scratch) -> DataFrame:
+    """Add ``name``: the place of each row in ``order``, counted from 1.
+
+    Rows are sorted in ranges, stored, and counted from the start of their range; only one count per range is
+    combined. Rows that are equal in ``order`` are numbered in any order, so it should end with a unique column.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = scratch.store(ranges.withColumn("place", F.monotonically_increasing_id()))
+    task = F.shiftright("place", TASK_BIT)
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = stored.groupBy(task.alias("task")).agg(F.count("*").alias("rows")).select(
+        "task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("shift"))
+    within = F.col("place").bitwiseAND(F.lit((1 << TASK_BIT) - 1))
+    # One row per range: there are at most spark.sql.shuffle.partitions of them.
+    return stored.join(F.broadcast(shifts), task == F.col("task")).withColumn(
+        name, F.col("shift") + within + 1).drop("place", "task", "shift")
