@@ -24,8 +24,10 @@ from workforce.llm.decontamination import joined, normal_words
 from workforce.llm.ranking import numbered
 from workforce.llm.storage import Scratch
 
-# A dictionary covers so many words of text at a time, and words up to this length, whatever a text holds.
-BLOCK_WORDS = 200_000
+# Texts are split into words for so many characters at a time. A dictionary covers so many words of text and words up
+# to this length, whatever a text holds.
+SLICE_CHARS = 2_000_000
+BLOCK_WORDS = 400_000
 LONGEST = 200
 
 
@@ -84,8 +86,12 @@ def run_crcs(crcs: np.ndarray, lengths: np.ndarray, owners: np.ndarray, longest:
 
 def with_features(docs: DataFrame, text_column: str, longest: int, buckets: int) -> DataFrame:
     """Replace the text by ``n_words`` and ``features``, the buckets of all its runs of words."""
+    def slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        sizes = np.cumsum([len(text or "") for text in batch[text_column]])
+        return (part for _, part in batch.groupby(sizes // SLICE_CHARS))
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts = [normal_words(text) for text in batch[text_column]]
             counts = np.array([len(t) for t in texts], np.int64)
             owners = np.repeat(np.arange(len(texts)), counts)
