@@ -8,7 +8,7 @@ import pytest
 
 from tests.solver import design, fit_logistic
 from workforce import catalog
-from workforce.models import classifiers
+from workforce.models import classifiers, dictionary
 
 
 def _reference(frame: pd.DataFrame, numeric: str, categoricals: list[str], label) -> dict:
@@ -70,6 +70,27 @@ def test_reloaded_model_scores_identically(spark, small, tmp_path):
     assert classifiers.input_columns(again) == ["Gender", "Age", "Position", "Status"]
 
 
+def test_free_comments_are_encoded_by_their_table(spark, tmp_path):
+    # Reviews made up for the test: most share a comment, the others have one of their own or none.
+    rows = [(i, "Q1 2023" if i % 4 else None, 1.0 + i % 9 / 2, "fine" if i % 3 else f"own {i % 40}, \u00fc" if i % 2 else None)
+            for i in range(600)]
+    reviews = spark.createDataFrame(rows + [(600, "Q1 2023", float("nan"), "no rating")],
+                                    "seq bigint, ReviewPeriod string, Rating double, Comments string")
+    dictionary.train_and_save(reviews, classifiers.PERFORMANCE, str(tmp_path))
+    model = dictionary.load(spark, classifiers.PERFORMANCE, str(tmp_path))
+    frame = pd.DataFrame(rows, columns=["seq", "ReviewPeriod", "Rating", "Comments"])
+    y = (frame.Rating >= 2).astype(float).to_numpy()
+    want = _reference(frame, "Rating", ["ReviewPeriod", "Comments"], y)
+    _close({r.feature: r.weight for r in model.coefficients().collect()}, want)
+
+    x, names = design(frame, "Rating", ["ReviewPeriod", "Comments"])
+    p = 1 / (1 + np.exp(-(want["intercept"] + x @ np.array([want[n] for n in names]))))
+    unseen = spark.createDataFrame([(601, "Q9", 1.0, "unseen")], reviews.schema)
+    scored = {r.seq: r.Probability for r in model.score(reviews.union(unseen)).collect()}
+    assert [scored[i] for i in range(600)] == pytest.approx(list(p), rel=1e-4)
+    assert scored[600] is None and 0 < scored[601] < 0.5
+
+
 def test_feature_arrays(spark, small):
     rows = {i: r for i, r in enumerate(catalog.assemble_features(spark, small).collect())}
     c = pd.read_parquet(f"{small}/candidates.parquet")

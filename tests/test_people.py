@@ -12,21 +12,21 @@ from tests.solver import fit_logistic
 from workforce import catalog
 from workforce.functions.expressions import month_key
 from workforce.functions.json_codec import accepted, decode_candidates
-from workforce.models import churn
+from workforce.models import churn, classifiers
 from workforce.operators.keys import latest_per_key
 from workforce.plans import warehouse
 from workforce.sources.tables import read_source
 from workforce.streaming import candidates as stream
 
 
-def test_leaving_model_reaches_the_optimum(spark):
+def test_leaving_model_reaches_the_optimum(spark, tmp_path):
     draw = np.random.default_rng(4)
     rows = [(i, None if i % 9 == 0 else float(20 + i % 40), None if i % 5 == 0 else 1 + i % 4 * 1.0,
              ["Male", "Female", None][i % 3], f"D{i % 2}", "P", float(draw.random() < 0.2 + 0.3 * (i % 2)))
             for i in range(200)]
     schema = "EmployeeID bigint, Age double, AverageRating double, Gender string, Department string, Position string, label double"
     df = spark.createDataFrame(rows, schema)
-    got = {r.EmployeeID: r.Probability for r in churn.score(churn.train(df), df).collect()}
+    got = {r.EmployeeID: r.Probability for r in churn.score(classifiers.save(churn.train(df), str(tmp_path / "model")), df).collect()}
 
     def scaled(column):
         x = np.array([np.nan if r[column] is None else r[column] for r in rows])
@@ -36,7 +36,7 @@ def test_leaving_model_reaches_the_optimum(spark):
     x = np.column_stack([scaled(1), scaled(2), *np.array(flags, float)])
     intercept, weights = fit_logistic(x, np.array([r[6] for r in rows]))
     assert [got[i] for i in range(200)] == pytest.approx(list(1 / (1 + np.exp(-x @ weights - intercept))), rel=1e-4)
-    alike = churn.score(churn.train(df.withColumn("label", F.lit(0.0))), df)
+    alike = churn.score(classifiers.save(churn.train(df.withColumn("label", F.lit(0.0))), str(tmp_path / "alike")), df)
     assert alike.agg(F.max("Probability")).first()[0] == 0
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions import cleaning, expressions, json_codec
-from workforce.models import churn, classifiers
+from workforce.models import churn, classifiers, dictionary
 from workforce.operators import keys, profiling, snapshots
 from workforce.plans import extracts, marts, people, warehouse
 from workforce.schemas import EMPLOYEE_PERFORMANCE, HR_COSTS, STAGING
@@ -357,18 +357,14 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
         "CandidateID", "label", "features")
 
 
-def _model(spark: SparkSession, folder: str, source: str, spec):
-    """Fit a classifier on a source table, store it in a new work folder and load it back."""
-    path = f"{work_folder(spark, 'model')}/model"
-    return classifiers.train_and_save(_src(spark, folder, source), spec, path)
-
-
 def _hiring_model(spark: SparkSession, folder: str):
-    return _model(spark, folder, "candidates", classifiers.HIRING)
+    """Fit the hiring model, store it in a new work folder and load it back."""
+    return classifiers.train_and_save(_src(spark, folder, "candidates"), classifiers.HIRING, f"{work_folder(spark, 'model')}/model")
 
 
-def _performance_model(spark: SparkSession, folder: str):
-    return _model(spark, folder, "reviews", classifiers.PERFORMANCE)
+def _performance_model(spark: SparkSession, folder: str) -> dictionary.DictionaryModel:
+    """Fit the performance model, whose comments are free texts, and store it in a new work folder."""
+    return dictionary.train_and_save(_src(spark, folder, "reviews"), classifiers.PERFORMANCE, f"{work_folder(spark, 'model')}/model")
 
 
 def train_hiring_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,8 +374,7 @@ def train_hiring_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_performance_model(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the performance classifier fitted on reviews, saved as one model."""
-    return classifiers.coefficients(spark, _performance_model(spark, folder),
-                                    classifiers.PERFORMANCE)
+    return _performance_model(spark, folder).coefficients()
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,10 +408,7 @@ def candidate_demographics_predicted(spark: SparkSession, folder: str) -> DataFr
 
 def score_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every review scored by the performance model trained on the reviews."""
-    reviews = _src(spark, folder, "reviews")
-    model = _performance_model(spark, folder)
-    return classifiers.score(model, reviews, classifiers.PERFORMANCE).select(
-        "seq", "Probability", "Prediction")
+    return _performance_model(spark, folder).score(_src(spark, folder, "reviews")).select("seq", "Probability", "Prediction")
 
 
 def review_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,8 +461,7 @@ def hr_costs_after_delta(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "hr-costs-after-delta")
     for source in ("payroll", "payroll_delta"):
         raw = _src(spark, folder, source).filter(F.col("EmployeeID").isNotNull())
-        current = wh.read(spark, "fact_employee")
-        wh.write(keys.upsert(current, extracts.employees(raw), ["EmployeeID"]), "fact_employee")
+        warehouse.upsert_employees(extracts.employees(raw), wh)
         fresh = keys.assign_surrogate_ids(wh.read(spark, "dim_payroll"), extracts.payments(raw),
                                           ["EmployeeID", "PaymentDate"], "PayrollID")
         wh.append(fresh, "dim_payroll")

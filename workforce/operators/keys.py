@@ -73,15 +73,14 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
     Keys only in the target keep their row unchanged. When the batch repeats a key, the row with
     the greatest ``order`` wins (``order`` is required then); the order column is not written
-    unless the target has it.
+    unless the target has it. The batch is read twice, so store it first if it is costly to compute.
     """
     if order is not None:
         batch = latest_per_key(batch, keys, order)
-    # One outer join reads each side once; a row takes all its columns from the batch if the batch has it.
-    new = batch.select(*(F.col(c).alias(f"_new_{c}") for c in target.columns), F.lit(True).alias("_given"))
-    cond = functools.reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
-    return target.join(new, cond, "full").select(
-        *(F.when(F.col("_given"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in target.columns))
+    # Only keys meet in the join, so a small batch is broadcast and the table is neither shuffled nor sorted.
+    given = _key_frame(batch, keys, "_k")
+    match = functools.reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)))
+    return target.join(given, match, "left_anti").unionByName(batch.select(*target.columns))
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

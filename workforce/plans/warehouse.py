@@ -5,8 +5,8 @@ A warehouse lives under one root folder:
 * ``<root>/staging/<raw_table>``: the sources as received, replaced on each staging run;
 * ``<root>/tables/<table>``: the five warehouse tables: the insert-only payment table as a plain
   folder that loads append to, the others as snapshot tables;
-* ``<root>/checked/<table>``: each load's rows after their checks, valid and rejected ones apart;
-* ``<root>/quarantine/<table>``: rows a load rejected, one folder per load (``load=<version>``);
+* ``<root>/checked/<table>``: the last load's rows after their checks, valid and rejected ones apart;
+* ``<root>/quarantine/<table>``: rejected rows, each in the folder of the load that met it first;
 * ``<root>/marts/<mart>``, ``<root>/history/<mart>``, ``<root>/reports/<mart>``: the marts, their
   append-only history and their text reports.
 
@@ -14,6 +14,10 @@ Every load of a snapshot table reads the current snapshot, computes the table's
 commits it as a new snapshot, so a load is all-or-nothing and a rerun with the same input leaves
 the same rows. Payments are only ever inserted, so their load appends just the unseen payments
 (one job commit) and costs what the batch costs, not what the table costs.
+
+Loading the same sources night after night takes no more space: snapshot tables keep a few versions
+(see ``operators.snapshots``), checked rows give way to those of the next load, and a row that is
+rejected again is not stored again.
 """
 
 from __future__ import annotations
@@ -22,13 +26,14 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from workforce import schemas
 from workforce.functions import cleaning
 from workforce.functions.json_codec import decode_candidates
+from workforce.models.dictionary import DictionaryModel
 from workforce.operators import keys, snapshots
 from workforce.plans import extracts, marts, people
 from workforce.sources import files
@@ -86,12 +91,20 @@ class Warehouse:
         return spark.read.schema(schemas.STAGING[name]).parquet(self.staging_path(name))
 
     def checked(self, conformed: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """A load's valid rows and its rejects (with ``failed``), computed once and stored."""
-        valid, rejects = files.store_checked(conformed, f"{self.root}/checked/{name}/{uuid.uuid4().hex[:12]}")
+        """A load's valid rows and its rejects (with ``failed``), computed once and stored until the next load."""
+        valid, rejects = files.store_checked(conformed, f"{self.root}/checked/{name}")
         return valid.drop("failed"), rejects
 
-    def quarantine(self, rejects: DataFrame, name: str, load: int | str) -> None:
-        rejects.write.mode("overwrite").parquet(f"{self.quarantine_path(name)}/load={load}")
+    def quarantine(self, rejects: DataFrame, name: str) -> None:
+        """Add the rejects that are not in the quarantine yet."""
+        path = self.quarantine_path(name)
+        try:
+            known = rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+            rejects = rejects.subtract(known.select(*rejects.columns))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        rejects.write.parquet(f"{path}/load={uuid.uuid4().hex[:12]}")
 
 
 def create_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -128,13 +141,18 @@ def load_employees(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
     Payroll is the largest source, so it is scanned twice (the quarantine scan keeps only failing
     rows) rather than cached whole.
     """
-    spark = raw_payroll.sparkSession
     valid, rejects = cleaning.split_rejects(cleaning.conform_payroll(raw_payroll))
-    current = wh.read(spark, "fact_employee")
-    version = wh.write(keys.upsert(current, extracts.employees(valid), ["EmployeeID"]),
-                       "fact_employee")
-    wh.quarantine(rejects, "fact_employee", version)
-    return wh.read(spark, "fact_employee")
+    upsert_employees(extracts.employees(valid), wh)
+    wh.quarantine(rejects, "fact_employee")
+    return wh.read(raw_payroll.sparkSession, "fact_employee")
+
+
+def upsert_employees(batch: DataFrame, wh: Warehouse) -> None:
+    """Upsert one row per employee, stored first so that payroll is reduced only once."""
+    spark, path = batch.sparkSession, f"{wh.root}/checked/fact_employee"
+    files.replace_table(batch, path)
+    batch = spark.read.schema(batch.schema).parquet(path)
+    wh.write(keys.upsert(wh.read(spark, "fact_employee"), batch, ["EmployeeID"]), "fact_employee")
 
 
 def load_payments(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
@@ -151,18 +169,18 @@ def load_payments(raw_payroll: DataFrame, wh: Warehouse) -> DataFrame:
     current = wh.read(spark, "dim_payroll")
     wh.append(keys.assign_surrogate_ids(current, valid, ["EmployeeID", "PaymentDate"],
                                         "PayrollID"), "dim_payroll")
-    wh.quarantine(orphans, "dim_payroll", f"append-{uuid.uuid4().hex[:12]}")
+    wh.quarantine(orphans, "dim_payroll")
     return wh.read(spark, "dim_payroll")
 
 
 def _upsert_with_ids(current: DataFrame, rows: DataFrame, key: list[str], id_col: str) -> DataFrame:
     """Rows keep the id of their key when known, else get a new one; other keys stay."""
     with_ids = keys.keep_or_assign_ids(current, rows, key, id_col)
-    return keys.upsert(current, with_ids.select(*current.columns), key)
+    return keys.anti_join(current, rows, key).unionByName(with_ids.select(*current.columns))
 
 
 def load_reviews(raw_performance: DataFrame, employee_ids: DataFrame, wh: Warehouse,
-                 model: PipelineModel | None = None) -> DataFrame:
+                 model: DictionaryModel | None = None) -> DataFrame:
     """Upsert the review table: conformed ratings, known employees, latest review per key.
 
     Rows that fail conformance, and rows whose non-NULL EmployeeID is not among ``employee_ids``,
@@ -173,16 +191,14 @@ def load_reviews(raw_performance: DataFrame, employee_ids: DataFrame, wh: Wareho
     if model is None:
         scored = raw_performance.withColumn("Prediction", F.lit(extracts.PLACEHOLDER_PREDICTION))
     else:
-        from workforce.models.classifiers import PERFORMANCE, score
-        scored = score(model, raw_performance, PERFORMANCE).drop("Probability")
+        scored = model.score(raw_performance).drop("Probability")
     valid, rejects = wh.checked(keys.flag_orphans(cleaning.conform_reviews(scored), employee_ids, "EmployeeID"),
                                 "dim_performance")
     latest = keys.latest_per_key(valid.drop("Name"), ["EmployeeID", "ReviewPeriod"], "seq")
     current = wh.read(spark, "dim_performance")
     key = list(schemas.KEYS["dim_performance"])
-    version = wh.write(_upsert_with_ids(current, latest.drop("seq"), key, "PerformanceID"),
-                       "dim_performance")
-    wh.quarantine(rejects, "dim_performance", version)
+    wh.write(_upsert_with_ids(current, latest.drop("seq"), key, "PerformanceID"), "dim_performance")
+    wh.quarantine(rejects, "dim_performance")
     return wh.read(spark, "dim_performance")
 
 
@@ -206,9 +222,9 @@ def load_trainings(raw_training: DataFrame, employee_ids: DataFrame, wh: Warehou
     spark = raw_training.sparkSession
     valid, rejects = wh.checked(check_trainings(raw_training, employee_ids), "dim_training")
     current = wh.read(spark, "dim_training")
-    version = wh.write(_upsert_with_ids(current, latest_trainings(valid), list(schemas.KEYS["dim_training"]),
-                                        "TrainingID"), "dim_training")
-    wh.quarantine(rejects, "dim_training", version)
+    wh.write(_upsert_with_ids(current, latest_trainings(valid), list(schemas.KEYS["dim_training"]), "TrainingID"),
+             "dim_training")
+    wh.quarantine(rejects, "dim_training")
     return wh.read(spark, "dim_training")
 
 
@@ -224,8 +240,8 @@ def load_candidates(raw_recruitment: DataFrame, wh: Warehouse) -> DataFrame:
     valid, rejects = wh.checked(cleaning.conform_candidates(raw_recruitment), "dim_candidate")
     current = snapshots.read_snapshot(spark, path, schemas.CANDIDATE_TABLE)
     both = current.unionByName(valid.select(*current.columns))
-    version = snapshots.write_snapshot(keys.latest_per_key(both, ["CandidateID"], "msg_offset"), path)
-    wh.quarantine(rejects, "dim_candidate", version)
+    snapshots.write_snapshot(keys.latest_per_key(both, ["CandidateID"], "msg_offset"), path)
+    wh.quarantine(rejects, "dim_candidate")
     return wh.read(spark, "dim_candidate")
 
 
@@ -305,33 +321,29 @@ def daily_refresh(spark: SparkSession, wh: Warehouse, run_date: str | None = Non
 
 
 def review_violations(reviews: DataFrame, employee_ids: DataFrame) -> DataFrame:
-    """Every (seq, rule) a review batch breaks: 'orphan', 'bad_rating' and 'too_long'."""
-    orphans = keys.foreign_key_check(reviews, employee_ids, "EmployeeID").select(
-        "seq", F.lit("orphan").alias("rule"))
-    rating = F.col("Rating")
-    bad = reviews.filter(rating.isNotNull() & ~F.isnan(rating) & (F.abs(rating) >= 10)).select(
-        "seq", F.lit("bad_rating").alias("rule"))
-    limit = schemas.TEXT_LIMITS["dim_performance"]["ReviewPeriod"]
-    long = reviews.filter(F.length("ReviewPeriod") > limit).select(
-        "seq", F.lit("too_long").alias("rule"))
-    return orphans.unionByName(bad).unionByName(long)
+    """``reviews`` with ``rules``, the rules that a row breaks: 'orphan', 'bad_rating' and 'too_long'."""
+    rating, limit = F.col("Rating"), schemas.TEXT_LIMITS["dim_performance"]["ReviewPeriod"]
+    flagged = keys.flag_orphans(reviews.withColumn("rules", F.lit(None).cast("string")), employee_ids, "EmployeeID", "rules")
+    return flagged.withColumn("rules", F.array_compact(F.array(
+        "rules", F.when(~F.isnan(rating) & (F.abs(rating) >= 10), "bad_rating"),
+        F.when(F.length("ReviewPeriod") > limit, "too_long"))))
 
 
 def checked_review_load(reviews: DataFrame, employee_ids: DataFrame, target: str) -> DataFrame:
     """Load reviews into ``target`` all or nothing.
 
-    Returns the violations. When there are any, nothing is written and the target keeps its
-    content; when there are none, the target gets the latest review per (EmployeeID,
-    ReviewPeriod), NaN ratings stored as NULL.
+    Returns every (seq, rule) that the batch breaks. The batch is stored beside the table, its violations
+    being counted on the way. When there are any, the target keeps its content; when there are none, it gets
+    the latest review per (EmployeeID, ReviewPeriod) of the stored batch, NaN ratings as NULL.
     """
-    violations = review_violations(reviews, employee_ids).persist()
-    if violations.isEmpty():
-        spark = reviews.sparkSession
-        rows = keys.latest_per_key(cleaning.nonfinite_to_null(reviews, ["Rating"]),
-                                   ["EmployeeID", "ReviewPeriod"], "seq")
-        snapshots.write_snapshot(rows, target)
-        return spark.createDataFrame([], "seq bigint, rule string")
-    return violations
+    spark, path, audit = reviews.sparkSession, f"{target}/_batch", Observation()
+    flagged = review_violations(reviews, employee_ids)
+    flagged.observe(audit, F.sum(F.size("rules")).alias("violations")).write.mode("overwrite").parquet(path)
+    batch = spark.read.schema(flagged.schema).parquet(path)
+    if not audit.get["violations"]:
+        rows = cleaning.nonfinite_to_null(batch.drop("rules"), ["Rating"])
+        snapshots.write_snapshot(keys.latest_per_key(rows, ["EmployeeID", "ReviewPeriod"], "seq"), target)
+    return batch.select("seq", F.explode("rules").alias("rule"))
 
 
 def build_marts(spark: SparkSession, wh: Warehouse, candidate_label: str = marts.DEFAULT_PREDICTED_LABEL

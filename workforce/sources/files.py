@@ -53,7 +53,9 @@ def load_csv_as_text(spark: SparkSession, csv_path: str, table_path: str,
     rows = read_csv(spark, csv_path, None, multiline)
     try:
         existing = spark.read.parquet(table_path).columns
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None and existing != rows.columns:
         raise ValueError(f"file header {rows.columns} does not match table columns {existing}")
@@ -101,12 +103,13 @@ def replace_table(df: DataFrame, path: str) -> int:
 
 
 def store_checked(conformed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write checked rows in one pass, those with a reason in ``failed`` apart, to a new folder.
+    """Write checked rows in one pass, those with a reason in ``failed`` apart, in place of earlier ones.
 
     Returns the valid and the rejected rows as stored, both with the column ``failed``.
     """
     side = F.when(F.col("failed").isNull(), "valid").otherwise("rejected")
-    conformed.withColumn("side", side).write.partitionBy("side").parquet(path)
+    (conformed.withColumn("side", side).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("side").parquet(path))
     schema = T.StructType([*conformed.schema.fields, T.StructField("side", T.StringType())])
     stored = conformed.sparkSession.read.schema(schema).parquet(path)
     valid, rejected = (stored.filter(F.col("side") == s).drop("side") for s in ("valid", "rejected"))

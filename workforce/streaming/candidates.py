@@ -6,26 +6,29 @@ written with ``foreachBatch`` to folders named by the batch id, in overwrite mod
 retried after a failure, Spark replays the same offsets into the same folder, so every message is
 stored exactly once, and a restart resumes from the checkpoint.
 
-The candidate table and the recruitment funnel are kept in the same way: a batch writes only its own
-rows, or its own changes of the counts, and reading puts the batches together. Per candidate the row
-with the greatest msg_offset counts, so replayed messages change nothing.
+The candidate table and the recruitment funnel are tables of batches (see ``streaming.batches``): a batch
+writes only its own rows, or its own changes of the counts. Per candidate the row with the greatest
+msg_offset counts, so replayed messages change nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from workforce.functions.expressions import month_key
 from workforce.functions.json_codec import accepted, decode_candidates, encode_candidates
 from workforce.operators.keys import latest_per_key
 from workforce.schemas import CANDIDATE_STREAM, CANDIDATE_TABLE, CANDIDATE_TYPED
+from workforce.streaming.batches import MERGE_EVERY, BatchTable
 
 STORE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *CANDIDATE_TYPED.fields])
 REJECT_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()),
@@ -35,8 +38,8 @@ FUNNEL_COUNTS = ("Candidates", "Interviewed", "Rejected", "Hired")
 FUNNEL_SCHEMA = T.StructType([T.StructField("Position", T.StringType()),
                               T.StructField("ApplicationMonth", T.StringType()),
                               *[T.StructField(c, T.LongType()) for c in FUNNEL_COUNTS]])
-ENTRY_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("CandidateID", T.LongType()),
-                             *FUNNEL_SCHEMA.fields])
+# What the stream remembers of every candidate.
+ENTRY_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *FUNNEL_SCHEMA.fields])
 # Column holding a stored document's id.
 STORE_ID = "_id"
 
@@ -81,18 +84,14 @@ def publish(candidates: DataFrame, target: str, kafka_servers: str | None = None
         messages.write.mode("overwrite").parquet(target)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The rows of all batches, or of those before a batch id."""
-    dated = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches."""
     try:
-        df = spark.read.schema(dated if before is not None else schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    return df.select(*schema.fieldNames())
 
 
 def _document_id():
@@ -112,8 +111,8 @@ def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
 
 
 def _start(messages: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+           available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode(mode)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -141,57 +140,74 @@ def _newest(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["CandidateID"], "msg_offset")
 
 
+def _candidate_table(folder: str, merge_every: int = MERGE_EVERY) -> BatchTable:
+    return BatchTable(folder, CANDIDATE_TABLE, _newest, merge_every)
+
+
 def upsert_candidates(messages: DataFrame, model: PipelineModel, table: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep the scored candidate table current from the topic.
 
     Each batch scores its latest accepted message per candidate and adds those rows to the table.
     """
     from workforce.models.classifiers import HIRING, score
+    stored = _candidate_table(table, merge_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = score(model, _newest(accepted(decode_candidates(batch))), HIRING)
-        scored.select(*CANDIDATE_TABLE.fieldNames()).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        stored.write(score(model, _newest(accepted(decode_candidates(batch))), HIRING), batch_id)
 
     return _start(messages, write_batch, checkpoint, available_now)
 
 
 def read_candidate_table(spark: SparkSession, table: str) -> DataFrame:
     """The current candidate table: the latest row of every candidate."""
-    return _newest(_read_batches(spark, table, CANDIDATE_TABLE))
+    return _candidate_table(table).read(spark)
 
 
-def keep_funnel(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the recruitment funnel in ``folder`` current from the topic.
+def _funnel_table(folder: str, merge_every: int = MERGE_EVERY) -> BatchTable:
+    return BatchTable(folder, FUNNEL_SCHEMA, _sum_funnel, merge_every)
 
-    A batch stores what its candidates now count as, and by how much that changes each group's counts
-    compared with the batches before it; a dashboard only sums those changes.
-    """
-    entries, changes = f"{folder}/entries", f"{folder}/changes"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, own = batch.sparkSession, f"{entries}/batch_id={batch_id}"
-        flags = {"Candidates": F.lit(True), "Interviewed": F.col("InterviewDate").isNotNull(),
-                 "Rejected": F.col("Status") == "Rejected", "Hired": F.col("OfferStatus") == "Hired"}
-        _newest(accepted(decode_candidates(batch))).select(
-            "msg_offset", "CandidateID", "Position", month_key("ApplicationDate").alias("ApplicationMonth"),
-            *(F.when(flag, 1).otherwise(0).cast("bigint").alias(c) for c, flag in flags.items())
-        ).write.mode("overwrite").parquet(own)
-        new = spark.read.schema(ENTRY_SCHEMA).parquet(own)
-        stored = _read_batches(spark, entries, ENTRY_SCHEMA, before=batch_id)
-        old = _newest(stored.join(new.select("CandidateID"), "CandidateID", "left_semi").select(*new.columns))
-        gone = old.select("Position", "ApplicationMonth", *((-F.col(c)).alias(c) for c in FUNNEL_COUNTS))
-        change = _sum_funnel(_newest(old.unionByName(new)).select(*gone.columns).unionByName(gone))
-        (change.filter(" or ".join(f"{c} != 0" for c in FUNNEL_COUNTS)).write.mode("overwrite")
-         .parquet(f"{changes}/batch_id={batch_id}"))
+def keep_funnel(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+                merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep the recruitment funnel in ``folder`` current from the topic.
 
-    return _start(messages, write_batch, checkpoint, available_now)
+    The stream's state, kept with the checkpoint, holds what every candidate counts as. A batch looks up its own
+    candidates there and stores by how much they change each group's counts; a dashboard only sums those changes.
+    For many millions of candidates, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
+    before the first start, which keeps the state on disk.
+    """
+    flags = {"Candidates": F.lit(True), "Interviewed": F.col("InterviewDate").isNotNull(),
+             "Rejected": F.col("Status") == "Rejected", "Hired": F.col("OfferStatus") == "Hired"}
+    entries = accepted(decode_candidates(messages)).select(
+        "CandidateID", "msg_offset", "Position", month_key("ApplicationDate").alias("ApplicationMonth"),
+        *(F.when(flag, 1).otherwise(0).cast("bigint").alias(c) for c, flag in flags.items()))
+    changes = entries.groupBy("CandidateID").applyInPandasWithState(
+        _count_changes, FUNNEL_SCHEMA, ENTRY_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    stored = _funnel_table(folder, merge_every)
+    return _start(changes, lambda batch, batch_id: stored.write(_sum_funnel(batch), batch_id), checkpoint,
+                  available_now, "update")
+
+
+def _count_changes(_key: tuple, entries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take a candidate out of the group it counted in and put it into that of its latest message."""
+    columns = ENTRY_SCHEMA.fieldNames()
+    old = state.get if state.exists else None
+    new = max((next(rows.nlargest(1, "msg_offset")[columns].itertuples(index=False, name=None)) for rows in entries),
+              key=lambda entry: entry[0])
+    new = tuple(None if pd.isna(v) else v for v in new)
+    if old is None or new[0] > old[0]:
+        state.update(new)
+        gone = [(*old[1:3], *(-n for n in old[3:]))] if old else []
+        yield pd.DataFrame([*gone, new[1:]], columns=columns[1:])
 
 
 def _sum_funnel(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("Position", "ApplicationMonth").agg(*(F.sum(c).alias(c) for c in FUNNEL_COUNTS))
+    """Counts per group, without those that have not changed or are empty."""
+    sums = rows.groupBy("Position", "ApplicationMonth").agg(*(F.sum(c).alias(c) for c in FUNNEL_COUNTS))
+    return sums.filter(" or ".join(f"{c} != 0" for c in FUNNEL_COUNTS))
 
 
 def read_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates, interviewed, rejected and hired ones per position and month of application."""
-    return _sum_funnel(_read_batches(spark, f"{folder}/changes", FUNNEL_SCHEMA)).filter("Candidates > 0")
+    return _funnel_table(folder).read(spark)
