@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.decontamination import joined, normal_words
-from workforce.llm.ranking import numbered
 from workforce.llm.storage import Scratch
+from workforce.operators.numbering import numbered
 
 # Texts are split into words for so many characters at a time. A dictionary covers so many words of text and words up
 # to this length, whatever a text holds.
@@ -151,7 +151,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, min_words: i
     noise = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 4294967296.0)))
     scored = features.select("id", F.size("features").cast("bigint").alias("n_features"), mean_gain("features").alias("weight"),
                              (F.col("n_words") >= min_words).alias("eligible")).withColumn("score", F.col("weight") + noise)
-    ranked = numbered(scored, [F.desc("eligible"), F.desc("score"), F.asc("id")], "rank", scratch)
+    ranked = numbered(scored, [F.desc("eligible"), F.desc("score"), F.asc("id")], "rank", scratch.path())
     drawn = percent * features.where(F.col("n_words") >= min_words).count() // 100
     return ranked.select(F.col("id").alias(id_column), "n_features", "weight", "score",
                          F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))

@@ -19,9 +19,13 @@ class Scratch:
         self.folder = work_folder(spark, label)
         self.count = 0
 
+    def path(self) -> str:
+        """A new folder for one table."""
+        self.count += 1
+        return f"{self.folder}/{self.count}"
+
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the stored table."""
-        path = f"{self.folder}/{self.count}"
-        self.count += 1
+        path = self.path()
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

@@ -21,8 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.llm.ranking import numbered
 from workforce.llm.storage import Scratch
+from workforce.operators.numbering import numbered
 
 RANGE_ROWS = 5000
 MAX_RANGES = 100_000  # the first ids of all ranges are sent to every task
@@ -120,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_bytes: int = 0,
         F.min("id").alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
     revisits = digests.join(groups, "digest").where("id > original")
 
-    placed = numbered(digests.select("id").where("id is not null"), [F.asc("id")], "place", scratch)
+    placed = numbered(digests.select("id").where("id is not null"), [F.asc("id")], "place", scratch.path())
     step = max(range_rows, -(-digests.count() // MAX_RANGES))
     starts = [r.id for r in placed.where((F.col("place") - 1) % step == 0).orderBy("place").collect()]
     known = pd.Series(starts).to_numpy()
