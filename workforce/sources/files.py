@@ -13,26 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from workforce.sources.csv_parts import read_records
+
 # Marker for "no NULL spelling" when reading CSV: with it, an unquoted empty field is NULL while a
 # quoted empty field ("") stays empty text.
 _NO_NULL_TEXT = "\u0000"
+# Spark's default size of the part of a file that one task reads.
+SPLIT_BYTES = 1 << 27
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8",
                 "nullValue": _NO_NULL_TEXT, "emptyValue": "", "nanValue": "NaN",
                 "mode": "FAILFAST"}
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = True, split_over: int = SPLIT_BYTES) -> DataFrame:
     """Read headed CSV files (one or many) with an explicit schema, or all columns as text.
 
     Quoted fields may hold commas, doubled quotes and line breaks; an unquoted empty field is
     NULL, a quoted empty field is empty text and ``NaN`` is NaN. ``multiline`` must stay on when
-    fields can hold line breaks; switching it off lets Spark split one large file across tasks.
+    fields can hold line breaks. Spark reads each such file in one task, so if one is larger than
+    ``split_over`` bytes, the files are cut into records first (see ``csv_parts``), with the same rows.
     """
+    paths = path if isinstance(path, str) else list(path)
     reader = spark.read.options(**{**_CSV_OPTIONS, "multiLine": str(multiline).lower()})
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path if isinstance(path, str) else list(path))
+    rows = reader.csv(paths)
+    sizes = spark.read.format("binaryFile").load(paths).select("length")
+    if not multiline or sizes.where(F.col("length") > split_over).isEmpty():
+        return rows
+    parsed = F.from_csv("record", F.lit(rows.schema.toDDL()), _CSV_OPTIONS)
+    return read_records(spark, paths).select(parsed.alias("row")).select("row.*")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
