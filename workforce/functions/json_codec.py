@@ -58,6 +58,16 @@ def message_is_object(value: Column) -> Column:
     return _is_object(_parse(value))
 
 
+def typed_fields(texts: dict[str, Column]) -> dict[str, Column]:
+    """The candidate fields with their types, from the texts that Spark's parser gives for them."""
+    raw = {f: _missing_to_null(texts[f]) for f in CANDIDATE_FIELDS}
+    candidate_id = F.when(raw["CandidateID"].rlike(_WHOLE_NUMBER),
+                          raw["CandidateID"].try_cast("decimal(38,0)").try_cast("bigint"))
+    age = round_to_int(F.when(raw["Age"].rlike(_NUMBER), raw["Age"].try_cast("double")))
+    return raw | {"CandidateID": candidate_id, "Age": age, "ApplicationDate": strict_date(raw["ApplicationDate"]),
+                  "InterviewDate": strict_date(raw["InterviewDate"])}
+
+
 def decode_candidates(messages: DataFrame, value_col: str = "value",
                       keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Decode candidate messages into typed rows with a ``rejected`` flag.
@@ -76,22 +86,7 @@ def decode_candidates(messages: DataFrame, value_col: str = "value",
     parsed = messages.select(*carried, F.explode(F.array(_parse(value))).alias("_parsed"))
     parsed = parsed.select(*carried, F.col("_parsed").getItem(0).alias("_fields"),
                            _is_object(F.col("_parsed")).alias("_object"))
-    raw = {f: _missing_to_null(F.col("_fields").getField(f)) for f in CANDIDATE_FIELDS}
-    candidate_id = F.when(raw["CandidateID"].rlike(_WHOLE_NUMBER),
-                          raw["CandidateID"].try_cast("decimal(38,0)").try_cast("bigint"))
-    age_text = raw["Age"]
-    age = round_to_int(F.when(age_text.rlike(_NUMBER), age_text.try_cast("double")))
-    typed = {
-        "CandidateID": candidate_id,
-        "Name": raw["Name"],
-        "Gender": raw["Gender"],
-        "Age": age,
-        "Position": raw["Position"],
-        "ApplicationDate": strict_date(raw["ApplicationDate"]),
-        "Status": raw["Status"],
-        "InterviewDate": strict_date(raw["InterviewDate"]),
-        "OfferStatus": raw["OfferStatus"],
-    }
+    typed = typed_fields({f: F.col("_fields").getField(f) for f in CANDIDATE_FIELDS})
     decoded = parsed.select(*carried, "_object",
                             *[expr.alias(name) for name, expr in typed.items()])
     rejected = ~(F.col("_object") & F.col("CandidateID").isNotNull())

@@ -9,34 +9,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from workforce.functions.json_codec import NON_FINITE_TOKENS, decode_candidates
+from workforce.functions.json_codec import NON_FINITE_TOKENS, typed_fields
 from workforce.schemas import CANDIDATE_FIELDS
+from workforce.session import work_folder
 
 STORE_ID = "_id"
-
-
-def document_keys(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> list[str]:
-    """The union of keys over the stored documents (a schema-inference pass)."""
-    inferred = spark.read.option("samplingRatio", sampling_ratio).json(path)
-    return [f for f in inferred.columns if f != "_corrupt_record"]
+FIELDS = "fields map<string,string>"
 
 
 def read_documents(spark: SparkSession, path: str, order_key: str = "msg_offset") -> DataFrame:
     """Every stored document as one row, columns being the union of keys, without ``_id``.
 
     The nine candidate fields are typed as the message decoder types them (missing and NaN read as
-    NULL); other keys are kept as text, NULL where a document lacks them.
+    NULL); other keys are kept as text, NULL where a document lacks them. Each document is parsed once,
+    into a map that is stored and gives both the keys and the values. (Spark's VARIANT would do for the
+    map, but its parser refuses the bare NaN that stands for a missing value.)
     """
-    keys = document_keys(spark, path)
-    extra = [k for k in keys if k not in CANDIDATE_FIELDS and k not in (STORE_ID, order_key)]
-    extra_schema = T.StructType([T.StructField(order_key, T.LongType()),
-                                 *[T.StructField(k, T.StringType()) for k in extra]])
-    parsed = F.from_json(F.col("value"), extra_schema)
-    text = spark.read.text(path).select(
-        "value", parsed.getField(order_key).alias(order_key),
-        *[F.when(~parsed.getField(k).isin(*NON_FINITE_TOKENS), parsed.getField(k)).alias(k)
-          for k in extra])
-    decoded = decode_candidates(text, keep=(order_key, *extra))
-    return decoded.select(order_key, *CANDIDATE_FIELDS, *extra)
+    folder = f"{work_folder(spark, 'documents')}/fields"
+    spark.read.text(path).select(F.from_json("value", "map<string,string>", {"allowSingleQuotes": "false"})
+                                 .alias("fields")).write.parquet(folder)
+    stored = spark.read.schema(FIELDS).parquet(folder)
+    keys = [r.key for r in stored.select(F.explode(F.map_keys("fields")).alias("key")).distinct().collect()]
+    extra = sorted(k for k in keys if k not in (*CANDIDATE_FIELDS, STORE_ID, order_key))
+
+    def text(key: str):
+        return F.try_element_at("fields", F.lit(key))
+
+    typed = typed_fields({f: text(f) for f in CANDIDATE_FIELDS})
+    return stored.select(text(order_key).try_cast("bigint").alias(order_key), *(c.alias(f) for f, c in typed.items()),
+                         *(F.when(~text(k).isin(*NON_FINITE_TOKENS), text(k)).alias(k) for k in extra))
