@@ -1,8 +1,10 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
-Texts are normalised to lower-case words joined by single spaces. Every run of 13 consecutive words of a
-benchmark item is a pattern, so one pass over a document finds all of them; hits are mapped back to word
-numbers and to character offsets of the original text.
+Texts are normalised to lower-case words. What counts is any run of 13 words that a document shares with a benchmark
+item. Wherever such a run lies in an item, it holds a whole one of the item's consecutive blocks of 7 words, so the
+automaton needs these blocks alone, as sequences of word numbers: about one node per word of the benchmark. A document
+is scanned once; every block found is widened to the run around it. Hits are mapped back to word numbers and to
+character offsets of the original text.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.storage import Scratch
+
 WINDOW = 13
-# A block of patterns is searched at a time; its automaton takes roughly 50 bytes per character.
-BLOCK_CHARS = 3_000_000
-# Benchmarks are collected to be sent to every executor, so they must stay small next to the corpus.
-MAX_BENCHMARK_CHARS = 200_000_000
+BLOCK = (WINDOW + 1) // 2
+# Words of items that are searched for in one scan of the documents; an automaton takes roughly 100 bytes per word.
+SCAN_WORDS = 3_000_000
 # ASCII letters in lower case and digits make words, with all characters beyond ASCII; the rest separates.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 ORIGINAL_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -33,52 +36,61 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(NORMAL).split()
 
 
-def joined(words: list[bytes]) -> str:
-    """Words as one string of single-byte characters, with a space on both sides of every word."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1") if words else ""
-
-
-def windows(items: Iterable[tuple[str, str | None]]) -> dict[str, set[str]]:
-    """Every window of the items' texts with the ids of the items that hold it.
-
-    An item of fewer words is one window; an item without words has none.
-    """
-    found = defaultdict(set)
-    for item, text in items:
-        words = normal_words(text)
-        for i in range(max(len(words) - WINDOW, 0) + 1 if words else 0):
-            found[joined(words[i:i + WINDOW])].add(item)
-    return found
-
-
-def blocks(patterns: dict[str, set[str]]) -> list[list[tuple[str, list[str]]]]:
-    out, size = [[]], 0
-    for pattern, items in sorted(patterns.items()):
-        if size > BLOCK_CHARS:
-            out, size = [*out, []], 0
-        out[-1].append((pattern, sorted(items)))
-        size += len(pattern)
-    return out
-
-
-def automaton(block: list[tuple[str, list[str]]]) -> ahocorasick.Automaton:
-    built = ahocorasick.Automaton()
-    for pattern, items in block:
-        built.add_word(pattern, (len(pattern), pattern.count(" ") - 1, items))
-    built.make_automaton()
-    return built
-
-
-def spans(text: str, line: str, hits: list[tuple[int, int]]) -> list[dict]:
-    """Merge hits (position in the normalised line, words) to spans of words and original characters."""
+class Search:
+    """The automaton of some items, given as (id, text)."""
+
+    def __init__(self, items: Iterable[tuple[str, str]]):
+        self.numbers: dict[bytes, int] = {}
+        self.items = [(item, self.numbered(text)) for item, text in items]
+        places = defaultdict(list)
+        for number, (_, words) in enumerate(self.items):
+            # An item of fewer words than a window is found as a whole.
+            size = BLOCK if len(words) >= WINDOW else len(words)
+            for at in range(0, len(words) - size + 1, size) if words else ():
+                places[words[at:at + size]].append((number, at))
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for block, where in places.items():
+            self.automaton.add_word(block, (len(block), where))
+        self.automaton.make_automaton()
+
+    def numbered(self, text: str) -> tuple[int, ...]:
+        return tuple(self.numbers.setdefault(word, len(self.numbers) + 1) for word in normal_words(text))
+
+    def hits(self, document: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The runs (first and last word) shared with items, and the ids of those items."""
+        runs, found = [], set()
+        if not len(self.automaton) or not document:
+            return runs, found
+        words = tuple(self.numbers.get(word, 0) for word in document)
+        widened: dict[tuple[int, int], int] = {}
+        for last, (size, where) in self.automaton.iter(words):
+            for number, at in where:
+                item, own = self.items[number]
+                first, end = last - size + 1, last + 1
+                if len(own) >= WINDOW:
+                    shift = first - at
+                    if widened.get((number, shift), 0) >= end:
+                        continue
+                    while first > max(shift, 0) and words[first - 1] == own[first - 1 - shift]:
+                        first -= 1
+                    while end < min(len(words), len(own) + shift) and words[end] == own[end - shift]:
+                        end += 1
+                    widened[number, shift] = end
+                    if end - first < WINDOW:
+                        continue
+                runs.append((first, end - 1))
+                found.add(item)
+        return runs, found
+
+
+def spans(text: str, runs: list[tuple[int, int]]) -> list[dict]:
+    """Merge overlapping and adjacent runs, and give their words and original characters."""
     merged: list[list[int]] = []
-    word = at = 0
-    for start, count in sorted(hits):
-        word, at = word + line.count(" ", at, start), start
-        if merged and word <= merged[-1][1] + 1:
-            merged[-1][1] = max(merged[-1][1], word + count - 1)
+    for first, last in sorted(runs):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
         else:
-            merged.append([word, word + count - 1])
+            merged.append([first, last])
     places = [m.span() for m in ORIGINAL_WORD.finditer(text)]
     return [{"first_word": a, "last_word": b, "start": places[a][0], "end": places[b][1]} for a, b in merged]
 
@@ -90,35 +102,49 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_column: str = "te
     window occurs, and ``spans`` the stretches of the document covered by windows: first and last word and
     the characters [start, end) of the original text. Items without an id or without words are not searched
     for. A null or empty text has no words and no hits. Existing columns of these names are replaced.
-    """
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {size} characters; search for it in parts of {MAX_BENCHMARK_CHARS}")
-    parts = [docs.sparkSession.sparkContext.broadcast(b) for b in blocks(windows(map(tuple, items.collect())))]
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        only = automaton(parts[0].value) if len(parts) == 1 and parts[0].value else None
-        for batch in batches:
-            words = [normal_words(text) for text in batch[text_column]]
-            lines = [joined(w) for w in words]
-            hits: list[list] = [[] for _ in lines]
-            named: list[set] = [set() for _ in lines]
-            for part in parts:
-                if part.value:
-                    machine = only or automaton(part.value)
-                    for k, line in enumerate(lines):
-                        for end, (length, count, ids) in machine.iter(line):
-                            hits[k].append((end - length + 1, count))
-                            named[k].update(ids)
-            yield batch.assign(
-                n_words=[len(w) for w in words], items=[sorted(n) for n in named],
-                spans=[spans(t, line, h) if h else [] for t, line, h in
-                       zip(batch[text_column], lines, hits, strict=True)])
 
+    The automaton is built once per task. A benchmark of more than ``SCAN_WORDS`` words is searched for in
+    several scans of the documents, each adding its hits; the driver holds the items of one scan.
+    """
     kept = docs.drop("n_words", "items", "spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(search, f"{schema}, {FOUND}")
+    scratch, found = Scratch(docs.sparkSession, "decontamination"), None
+    for part in scans(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(part)
+        # A later scan adds to the stored hits of the earlier ones.
+        found = (kept if found is None else scratch.store(found)).mapInPandas(
+            lambda batches, shared=shared: search(batches, shared.value, text_column), f"{schema}, {FOUND}")
+    return found
+
+
+def scans(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
+    """The items in parts of about ``SCAN_WORDS`` words; at least one part, even if it is empty."""
+    words = F.regexp_count("text", F.lit("[0-9A-Za-z\\x{80}-\\x{10ffff}]+"))
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text", words)
+    part, size, made = [], 0, False
+    for item, text, count in items.toLocalIterator():
+        if part and size + count > SCAN_WORDS:
+            yield part
+            part, size, made = [], 0, True
+        part.append((item, text))
+        size += count
+    if part or not made:
+        yield part
+
+
+def search(batches: Iterator[pd.DataFrame], items: list[tuple[str, str]], text_column: str) -> Iterator[pd.DataFrame]:
+    wanted = Search(items)
+    for batch in batches:
+        counts, named, covered = [], [], []
+        earlier = zip(batch["items"], batch["spans"], strict=True) if "spans" in batch else iter(lambda: ((), ()), None)
+        for text, (ids, stretches) in zip(batch[text_column], earlier):
+            words = normal_words(text)
+            runs, found = wanted.hits(words)
+            runs += [(s["first_word"], s["last_word"]) for s in stretches]
+            counts.append(len(words))
+            named.append(sorted(found.union(ids)))
+            covered.append(spans(text, runs) if runs else [])
+        yield batch.assign(n_words=counts, items=named, spans=covered)
 
 
 def hit_words() -> F.Column:

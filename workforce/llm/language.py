@@ -7,7 +7,6 @@ backpropagation through time in numpy on a bounded sample; prediction covers who
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,10 +21,14 @@ HIDDEN = 8
 SAMPLE = 1500  # expected number of training windows per language
 STEPS, BATCH, RATE = 120, 256, 0.05
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 IS_LETTER = np.array([b > 127 or chr(b).isalpha() for b in range(256)], np.float32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a character of the text is a letter; numbers such as ½ or ² are none."""
+    return any(map(str.isalpha, text))
+
+
 @dataclass
 class Network:
     """Per direction: byte tables [3, 256, H] and recurrent weights [3, H, H] of the update gate, the reset
@@ -184,7 +187,7 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE) -> tuple[list[s
     place = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < rates[F.col("lang")] * 1_000_000)
     rows = drawn.select("doc_id", "lang", F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("text")).collect()
-    rows = sorted(r for r in rows if LETTER.search(r["text"]))
+    rows = sorted(r for r in rows if has_letter(r["text"]))
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
@@ -200,7 +203,7 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known = np.array([bool(network and t and LETTER.search(t)) for t in batch["text"]], bool)
+            known = np.array([bool(network and t and has_letter(t)) for t in batch["text"]], bool)
             name, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             if known.any():
                 p = pooled(list(batch["text"][known]), network)

@@ -8,7 +8,7 @@ element whose children's densities sum highest holds the article.
 from __future__ import annotations
 
 import math
-import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,17 +45,19 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 
 
 class Element:
-    """``most`` is the share of the page's unlinked text up to which the element counts as furniture."""
+    """``most`` is the share of the page's unlinked text up to which the element counts as furniture. ``within`` says
+    whether it lies in an article or main element, and ``header`` is the article's own header around it."""
 
     __slots__ = ("tag", "parent", "hidden", "most", "furniture", "own", "chars", "link_chars", "tags", "links",
-                 "children", "main")
+                 "children", "main", "within", "header")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool = False, most: float = 0.0):
         self.tag, self.parent, self.hidden, self.most = tag, parent, hidden, most
         self.furniture = hidden
         self.own = self.chars = self.link_chars = self.tags = self.links = 0
         self.children: list[Element] = []
-        self.main = False
+        self.main = self.within = False
+        self.header: Element | None = None
 
 
 def furniture_share(tag: str, attrs: list[tuple[str, str | None]]) -> float:
@@ -79,14 +81,22 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", None)
         self.elements, self.open = [self.root], [self.root]
+        self.opened = Counter()  # open elements by tag, so that end tags without one cost nothing
         self.pieces: list[tuple[Element, str | None]] = []
         self.feed(html)
         self.close()
 
+    def drop(self, start: int) -> None:
+        """Close the open elements from ``start`` on."""
+        self.opened.subtract(e.tag for e in self.open[start:])
+        del self.open[start:]
+
     def shut(self, names: set[str], limits: set[str]) -> None:
+        if not any(self.opened[name] for name in names):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in names:
-                del self.open[i:]
+                self.drop(i)
                 return
             if self.open[i].tag in limits:
                 return
@@ -104,18 +114,27 @@ class Page(HTMLParser):
             self.pieces.append((parent, " "))
         if tag in ("html", "body") and parent.tag == tag:
             return
-        element = Element(tag, parent, parent.hidden or tag in HIDDEN, furniture_share(tag, attrs))
+        # In an article, a paragraph is text whatever its class, and a header that holds a heading is the title.
+        most = 0.0 if tag == "p" and parent.within else furniture_share(tag, attrs)
+        element = Element(tag, parent, parent.hidden or tag in HIDDEN, most)
+        element.within = parent.within or tag in ("article", "main")
+        element.header = element if tag == "header" and parent.within and not furniture_share("div", attrs) else parent.header
+        if tag in HEADINGS and element.header is not None:
+            element.header.most = 0.0
         parent.children.append(element)
         self.elements.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 if tag in BLOCKS:
                     self.pieces.append((self.open[i], None))
-                del self.open[i:]
+                self.drop(i)
                 return
 
     def handle_data(self, data: str) -> None:

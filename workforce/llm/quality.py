@@ -1,8 +1,8 @@
 """Document quality by co-training two classifiers that see different sides of a document.
 
-One sees the text's letter patterns, the other only metadata: source, language, length and layout. Each labels
-the unlabelled documents that it is surest of, and the other learns from them. In the end both are calibrated
-on labelled documents that neither has learned from, and their log-odds are added.
+One sees the text's letter patterns, the other only metadata: source, language, length and layout. In every round
+both score all unlabelled documents; each labels those that it is surest of, and the other learns from them. In the
+end both are calibrated on labelled documents that neither has learned from, and their log-odds are added.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.storage import Scratch
+
 PATTERNS = 1024  # hashed classes of three-byte patterns
 NAMES = 32  # hashed classes of sources, and of languages
 PIECE = 1 << 20  # bytes of a text that are counted at a time
-LABELLED, POOL = 4000, 4000  # most documents that training sees of either kind
-ROUNDS, SUREST = 5, 0.1  # share of the pool that a classifier labels per round
+LABELLED = 4000  # most labelled documents that training reads
+TAUGHT = 2000  # most documents of a class that a classifier passes on per round, drawn from all that it is sure of
+ROUNDS, SUREST = 5, 0.1  # share of the unlabelled documents that a classifier is sure of in the last round
 
 
 def text_view(texts: pd.Series) -> np.ndarray:
@@ -94,56 +97,87 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.prior, -30, 30)))
 
 
-def co_train(views: list[np.ndarray], label: np.ndarray, pool: list[np.ndarray]) -> QualityModel:
-    """Train on labelled documents (0 or 1) and an unlabelled pool; every fourth labelled one calibrates."""
-    held = np.arange(len(label)) % 4 == 3
-    share = label[~held].mean()
-    taught = [(np.zeros(0, int), np.zeros(0)) for _ in views]
+def describe(docs: DataFrame) -> pd.DataFrame:
+    """Both views of a bounded number of documents, in the order of their ids, with the column ``quality``."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "teacher": b["teacher"],
+                                "a": [r.tobytes() for r in text_view(b["text"])],
+                                "b": [r.tobytes() for r in metadata_view(b)]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.mapInPandas(read, f"doc_id {kind}, quality double, teacher int, a binary, b binary").toPandas()
+    return rows.sort_values(["doc_id", "teacher", "quality", "a"])
+
+
+def view(rows: pd.DataFrame, name: str) -> np.ndarray:
+    width = PATTERNS if name == "a" else 2 * NAMES + 6
+    return np.frombuffer(b"".join(rows[name]), np.float32).reshape(len(rows), width)
+
+
+def surest(texts: DataFrame, labels: DataFrame, models: list[Logistic], share: float, good: float, scratch: Scratch) -> DataFrame:
+    """What each classifier passes on: (doc_id, teacher, quality).
+
+    All unlabelled documents are scored. A classifier is sure of the given share of them, good and bad ones in
+    the proportion of the labels.
+    """
+    def odds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"doc_id": b["doc_id"], "odds0": models[0].odds(text_view(b["text"])),
+                                "odds1": models[1].odds(metadata_view(b))})
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    scored = texts.where("doc_id is not null").mapInPandas(odds, f"doc_id {kind}, odds0 double, odds1 double")
+    scored = scratch.store(scored.join(labels.select("doc_id"), "doc_id", "left_anti"))
+    ends = f"array({share * (1 - good):.9f}D, {1 - share * good:.9f}D)"
+    limits = scored.selectExpr(*(f"percentile_approx(odds{t}, {ends}, 10000) AS limits{t}" for t in (0, 1))).first()
+    chosen = None
+    for teacher, both in enumerate(limits):
+        for quality, end in enumerate(both or []):
+            column = F.col(f"odds{teacher}")
+            some = scored.where(column >= end if quality else column <= end).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TAUGHT)
+            some = some.select("doc_id", F.lit(teacher).alias("teacher"), F.lit(float(quality)).alias("quality"))
+            chosen = some if chosen is None else chosen.unionByName(some)
+    return chosen
+
+
+def co_train(texts: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Train on labelled and unlabelled documents; every fourth labelled one of a class only calibrates."""
+    drawn = labels.where("doc_id is not null and quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    drawn = drawn.select("doc_id", F.col("quality").cast("double").alias("quality"), F.lit(-1).alias("teacher"))
+    known = describe(texts.join(F.broadcast(drawn), "doc_id"))
+    label = known["quality"].to_numpy(float)
+    if len(set(label)) < 2:
+        return None
+    held = known.groupby("quality").cumcount().to_numpy() % 4 == 3
+    good = label[~held].mean()
+    scratch = Scratch(texts.sparkSession, "quality")
+    taught = known[:0]
     for turn in range(ROUNDS + 1):
-        models = [fit(np.concatenate([x[~held], u[rows]]), np.concatenate([label[~held], guess]))
-                  for x, u, (rows, guess) in zip(views, pool, taught, strict=True)]
-        if turn < ROUNDS and len(pool[0]):
-            lessons = []
-            for model, u in zip(models, pool, strict=True):
-                order = np.argsort(model.odds(u), kind="stable")
-                count = max(int(SUREST * (turn + 1) / ROUNDS * len(order)), 1)
-                bad, good = order[:max(int(count * (1 - share)), 1)], order[-max(int(count * share), 1):]
-                lessons.append((np.concatenate([bad, good]), np.repeat([0.0, 1.0], [len(bad), len(good)])))
-            taught = lessons[::-1]
-    scales = [fit(m.odds(x[held])[:, None], label[held], penalty=1e-3) for m, x in zip(models, views, strict=True)]
+        models = []
+        for student, name in enumerate("ab"):
+            lessons = taught[taught["teacher"] == 1 - student]
+            models.append(fit(np.concatenate([view(known, name)[~held], view(lessons, name)]),
+                              np.concatenate([label[~held], lessons["quality"].to_numpy(float)])))
+        if turn < ROUNDS:
+            chosen = surest(texts, labels, models, SUREST * (turn + 1) / ROUNDS, good, scratch)
+            taught = taught if chosen is None else describe(texts.join(F.broadcast(scratch.store(chosen)), "doc_id"))
+    # With too few labels to hold some of both classes back, all of them calibrate.
+    if len(set(label[held])) < 2:
+        held[:] = True
+    scales = [fit(m.odds(view(known, name)[held])[:, None], label[held], penalty=1e-3) for m, name in zip(models, "ab", strict=True)]
     # The calibration weighs both classes alike; the prior puts their real shares back.
-    return QualityModel(models, scales, float(np.log(share / (1 - share))))
+    return QualityModel(models, scales, float(np.log(good / (1 - good))))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``quality_score``, the probability of good quality, and ``good`` (at least one half) to all documents.
 
-    ``labels`` holds (doc_id, quality) with 1 for good and 0 for bad; rows with nulls are ignored. At most
-    ``LABELLED`` labelled and ``POOL`` other documents, drawn by a hash of their id, are used for training. With
-    only one class labelled, or none, both columns are null. Null texts count as empty.
+    ``labels`` holds (doc_id, quality) with 1 for good and 0 for bad; rows with nulls are ignored. Of the labelled
+    documents, at most ``LABELLED`` are used for training, drawn by a hash of their id. With only one class
+    labelled, or none, both columns are null. Null texts count as empty.
     """
-    def drawn(df: DataFrame, most: int) -> DataFrame:
-        return df.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-
-    known = drawn(labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int")), LABELLED)
-    other = drawn(docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti"), POOL)
-    chosen = F.broadcast(known.unionByName(other, allowMissingColumns=True))
-    columns = "doc_id", "text", "source", "lang"
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"],
-                                "a": [r.tobytes() for r in text_view(b["text"])],
-                                "b": [r.tobytes() for r in metadata_view(b)]})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sample = docs.select(*columns).join(chosen, "doc_id").mapInPandas(
-        describe, f"doc_id {kind}, quality double, a binary, b binary").toPandas().sort_values(["doc_id", "quality", "a"])
-    views = [np.frombuffer(b"".join(sample[c]), np.float32).reshape(len(sample), -1) for c in "ab"] if len(sample) else []
-    label = sample["quality"].to_numpy()
-    some = ~np.isnan(label.astype(float))
-    enough = all((label[some][i::4] == v).any() for v in (0, 1) for i in (0, 3)) if len(sample) else False
-    model = co_train([v[some] for v in views], label[some], [v[~some] for v in views]) if enough else None
+    model = co_train(docs.select("doc_id", "text", "source", "lang"), labels)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.decontamination import joined, normal_words
+from workforce.llm.decontamination import normal_words
 from workforce.llm.storage import Scratch
 from workforce.operators.numbering import numbered
 
@@ -31,6 +31,11 @@ BLOCK_WORDS = 400_000
 LONGEST = 200
 
 
+def spaced(words: list[bytes]) -> str:
+    """Words as one string of single-byte characters, with a space on both sides of every word."""
+    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+
+
 def payload(word: bytes) -> int:
     return len(word) << 32 | zlib.crc32(word)
 
@@ -44,7 +49,7 @@ def word_payloads(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         dictionary = ahocorasick.Automaton()
         for word in distinct:
             if len(word) <= LONGEST:
-                dictionary.add_word(joined([word]), payload(word))
+                dictionary.add_word(spaced([word]), payload(word))
         dictionary.make_automaton()
         here = found[start:start + len(block)]
         if max(map(len, distinct)) > LONGEST:
@@ -54,7 +59,7 @@ def word_payloads(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         else:
             long = np.zeros(len(block), bool)
         if block:
-            here[~long] = np.fromiter((p for _, p in dictionary.iter(joined(block))), np.int64, len(block))
+            here[~long] = np.fromiter((p for _, p in dictionary.iter(spaced(block))), np.int64, len(block))
     return (found & 0xFFFFFFFF), found >> 32
 
 
@@ -75,10 +80,10 @@ def appended(crcs: np.ndarray, more: np.ndarray, lengths: np.ndarray) -> np.ndar
 def run_crcs(crcs: np.ndarray, lengths: np.ndarray, owners: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """CRC-32 and owner of every run of 1 to ``longest`` neighbouring words of one owner, joined by single spaces."""
     space = np.full(len(crcs), zlib.crc32(b" "))
-    spaced = appended(space, crcs, lengths)
+    behind = appended(space, crcs, lengths)
     runs, found = crcs, [(crcs, owners)]
     for size in range(2, longest + 1):
-        runs = appended(runs[:-1], spaced[size - 1:], lengths[size - 1:] + 1)
+        runs = appended(runs[:-1], behind[size - 1:], lengths[size - 1:] + 1)
         inside = owners[size - 1:] == owners[:len(runs)]
         found.append((runs[inside], owners[:len(runs)][inside]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
