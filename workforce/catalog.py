@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workforce.functions import cleaning, expressions, json_codec
 from workforce.models import churn, classifiers, dictionary
 from workforce.operators import keys, profiling, snapshots
-from workforce.plans import extracts, marts, people, warehouse
+from workforce.plans import extracts, marts, people, planning, warehouse
 from workforce.schemas import EMPLOYEE_PERFORMANCE, HR_COSTS, STAGING
 from workforce.session import work_folder
 from workforce.sources import files
@@ -218,6 +218,22 @@ def department_costs(spark: SparkSession, folder: str) -> DataFrame:
     return marts.department_costs(extracts.employees(payroll), payroll)
 
 
+def pay_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Median salaries of women and men in the same position."""
+    return planning.pay_gap(extracts.employees(_src(spark, folder, "payroll")))
+
+
+def workforce_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly headcount, joiners and leavers per department."""
+    return planning.workforce_flow(_src(spark, folder, "payroll"))
+
+
+def hiring_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Median time that candidates wait in each recruitment stage, per position."""
+    messages = json_codec.decode_candidates(_src(spark, folder, "candidate_stream"), keep=("msg_offset", "arrived_at"))
+    return planning.hiring_stage_times(json_codec.accepted(messages))
+
+
 def payroll_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """Reversed salary payments per employee and month."""
     return marts.payroll_reversals(_src(spark, folder, "payroll"))
