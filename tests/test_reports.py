@@ -63,13 +63,15 @@ def test_single_quotes_are_not_json(spark):
     assert plan.count("from_json") == 1
 
 
-def test_upsert_matches_null_keys_and_reads_the_batch_once(spark, tmp_path):
+def test_upsert_matches_null_keys_and_rereads_only_keys(spark, tmp_path, capsys):
     spark.createDataFrame([(2, 1, "new"), (1, 1, "old"), (3, None, None), (4, 9, "added")],
                           "seq int, k int, v string").write.parquet(str(tmp_path / "batch"))
     target = spark.createDataFrame([(1, "a"), (None, "b"), (5, "kept")], "k int, v string")
     result = keys.upsert(target, spark.read.parquet(str(tmp_path / "batch")), ["k"], "seq")
     assert rows(result) == [(1, "new"), (5, "kept"), (9, "added"), (None, None)]
-    assert result._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    result.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert len(scans) == 2 and "ReadSchema: struct<k:int>" in scans[0]
 
 
 def test_a_topic_may_be_one_file_or_a_folder_of_part_files(spark, small, tmp_path):
