@@ -258,7 +258,7 @@ def near_links(classes: DataFrame, texts: DataFrame, words: int, percent: int, s
 
     weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
     hubs = scratch.store(members.join(weight, "id").groupBy("key").agg(
-        F.max(F.struct("weight", "id")).alias("hub")).select("key", F.col("hub.id").alias("hub")))
+        F.min(F.struct(-F.col("weight"), "id")).alias("hub")).select("key", F.col("hub.id").alias("hub")))
     members = members.join(hubs, "key")
     pairs = members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = scratch.store(similar(pairs, signatures, wanted, words, percent))
