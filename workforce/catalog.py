@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions import cleaning, expressions, json_codec
-from workforce.models import churn, classifiers, dictionary
+from workforce.models import churn, classifiers, dictionary, low_ratings, validation
 from workforce.operators import keys, profiling, snapshots
 from workforce.plans import extracts, marts, people, planning, warehouse
 from workforce.schemas import EMPLOYEE_PERFORMANCE, HR_COSTS, STAGING
@@ -446,6 +446,20 @@ def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
     return churn.score(classifiers.save(churn.train(rows), f"{root}/model"), rows)
 
 
+def low_rating_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reviewed employee's probability of a low next rating, learned from earlier reviews."""
+    root = work_folder(spark, "low-ratings")
+    inputs = low_ratings.review_inputs(_counted_reviews(spark, folder))
+    files.replace_table(inputs, f"{root}/inputs")
+    return low_ratings.next_review_risk(spark.read.schema(inputs.schema).parquet(f"{root}/inputs"), f"{root}/model")
+
+
+def hiring_model_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well hiring models predict the fifth of the candidates that they were not trained on."""
+    return validation.cross_validate(_src(spark, folder, "candidates"), classifiers.HIRING, "CandidateID",
+                                     work_folder(spark, "validation")).withColumnRenamed("Positives", "Hired")
+
+
 # --- warehouse loads ----------------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, label: str):
@@ -615,6 +629,13 @@ def load_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return table.drop("Prediction")
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every source row in a load of the warehouse: stored, superseded or set aside."""
+    messages = _src(spark, folder, "candidate_stream").unionByName(_src(spark, folder, "candidate_delta"))
+    return warehouse.load_and_reconcile(_src(spark, folder, "payroll"), _src(spark, folder, "reviews"),
+                                        _src(spark, folder, "trainings"), messages, _warehouse(spark, "reconciliation"))
+
+
 # --- streams ------------------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,19 +140,29 @@ def training_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
     return df.filter(usable(spec)).withColumn("label", spec.label().cast("double"))
 
 
-def train(df: DataFrame, spec: ModelSpec) -> PipelineModel:
-    """Fit the classifier on the usable rows of ``df``; returns scaler, encoders and classifier."""
-    rows = training_rows(df, spec)
-    stats = fit_scaler(rows, spec)
-    n = stats[0]
+def fit(rows: DataFrame, spec: ModelSpec, stats: tuple[int, float | None, float | None],
+        weight: str | None = None) -> PipelineModel:
+    """Fit scaler, encoders and classifier on rows with ``label``, given the scaler's ``stats``.
+
+    ``weight`` names a column that says how many equal training rows a row stands for.
+    """
     stages = fit_feature_stages(rows, spec, stats)
-    prepared = PipelineModel(stages).transform(rows).select(_FEATURES, "label")
-    lr = LogisticRegression(featuresCol=_FEATURES, labelCol="label", regParam=1.0 / n,
+    kept = [_FEATURES, "label"] + ([weight] if weight else [])
+    prepared = PipelineModel(stages).transform(rows).select(*kept)
+    lr = LogisticRegression(featuresCol=_FEATURES, labelCol="label", regParam=1.0 / stats[0],
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=MAX_ITER, tol=TOLERANCE, family="binomial")
+    if weight:
+        lr.setWeightCol(weight)
     return PipelineModel([*stages, lr.fit(prepared)])
 
 
+def train(df: DataFrame, spec: ModelSpec) -> PipelineModel:
+    """Fit the classifier on the usable rows of ``df``; returns scaler, encoders and classifier."""
+    rows = training_rows(df, spec)
+    return fit(rows, spec, fit_scaler(rows, spec))
+
+
 def coefficients(spark: SparkSession, model: PipelineModel, spec: ModelSpec) -> DataFrame:
     """One row per fitted weight: 'intercept', the numeric input, and column=value indicators.
 

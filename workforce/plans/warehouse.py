@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from workforce import schemas
@@ -95,6 +96,12 @@ class Warehouse:
         valid, rejects = files.store_checked(conformed, f"{self.root}/checked/{name}")
         return valid.drop("failed"), rejects
 
+    def last_checked(self, spark: SparkSession, name: str) -> DataFrame:
+        """The key columns of the last load's checked rows, with ``failed``."""
+        fields = [f for f in schemas.WAREHOUSE[name] if f.name in schemas.KEYS[name]]
+        schema = T.StructType([*fields, T.StructField("failed", T.StringType())])
+        return spark.read.schema(schema).parquet(f"{self.root}/checked/{name}")
+
     def quarantine(self, rejects: DataFrame, name: str) -> None:
         """Add the rejects that are not in the quarantine yet."""
         path = self.quarantine_path(name)
@@ -256,6 +263,46 @@ def load_candidate_messages(messages: DataFrame, wh: Warehouse) -> DataFrame:
         .drop("rejected"), wh)
 
 
+def reconciled(source: str, received: DataFrame, checked: DataFrame, table: DataFrame, key: list[str]) -> tuple:
+    """What became of the rows of one source: (source, rows read, rejected, orphans, superseded, stored).
+
+    ``checked`` are the rows with the reason they ``failed`` for, and ``table`` is what the load left. Raises
+    ValueError if a row is unaccounted for.
+    """
+    passed, orphan = F.col("failed").isNull(), F.col("failed") == "orphan"
+    counts = checked.agg(F.count_if(~passed & ~orphan).alias("rejected"), F.count_if(orphan).alias("orphans"),
+                         F.count_if(passed).alias("valid"),
+                         F.count_distinct(F.when(passed, F.struct(*key))).alias("keys")).first()
+    read, stored, superseded = received.count(), table.count(), counts["valid"] - counts["keys"]
+    if read != counts["rejected"] + counts["orphans"] + superseded + stored:
+        raise ValueError(f"{source}: {read} rows read, but {counts['rejected']} rejected, {counts['orphans']} without "
+                         f"an employee, {superseded} superseded and {stored} stored")
+    return source, read, counts["rejected"], counts["orphans"], superseded, stored
+
+
+def load_and_reconcile(payroll: DataFrame, reviews: DataFrame, trainings: DataFrame, messages: DataFrame,
+                       wh: Warehouse) -> DataFrame:
+    """Load employees, reviews, trainings and candidates, and account for every source row.
+
+    The tables must be empty or hold nothing but the same sources. Reviews and trainings need an employee of
+    ``payroll``, even one whose own rows are rejected. Rows that are set aside go to the quarantine.
+    """
+    spark = payroll.sparkSession
+    load_employees(payroll, wh)
+    load_reviews(reviews, payroll, wh)
+    load_trainings(trainings, payroll, wh)
+    load_candidate_messages(messages, wh)
+    # The other loads store their checked rows; payroll, the largest source, is checked again instead.
+    loads = [("payroll", payroll, "fact_employee", cleaning.conform_payroll(payroll))]
+    loads += [(source, received, name, wh.last_checked(spark, name)) for source, received, name in (
+        ("reviews", reviews, "dim_performance"), ("trainings", trainings, "dim_training"),
+        ("candidates", messages, "dim_candidate"))]
+    report = [reconciled(source, received, checked, wh.read(spark, name), list(schemas.KEYS[name]))
+              for source, received, name, checked in loads]
+    return spark.createDataFrame(report, "Source string, RowsRead bigint, Rejected bigint, Orphans bigint, "
+                                         "Superseded bigint, Stored bigint")
+
+
 def load_history(payroll: DataFrame, wh: Warehouse) -> DataFrame:
     """Add a payroll batch to the employees' stored history; returns the history.
 
