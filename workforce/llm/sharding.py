@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from workforce.llm.storage import Scratch
 
-RANGES = 512  # ranges in which rows are ranked apart; only their counts are combined
+RANGE_ROWS = 20_000  # rows that are ranked together, about; only the counts of such ranges are combined
+
+
+def range_bits(rows: int) -> int:
+    """How many leading bits of a hash cut so many rows into ranges."""
+    return max(rows // RANGE_ROWS, 1).bit_length()
 
 
 def numbered(rows: DataFrame, groups: list[str], bucket: str, order: list, name: str) -> DataFrame:
@@ -43,18 +48,19 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 0, id_column: s
     """
     scratch = Scratch(docs.sparkSession, "shards")
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    draw = F.xxhash64(F.col("row")[id_column], F.lit(seed))
-    rows = docs.select(F.struct(*columns).alias("row")).select(
-        "row", F.col("row")[source_column].alias("source"), draw.alias("draw"))
-    # The top bits of the hash, so that buckets follow its order.
-    width = 64 - RANGES.bit_length() + 1
-    rows = rows.withColumn("bucket", F.shiftright("draw", width))
-    id_order = F.col("row")[id_column]
-    rows = scratch.store(numbered(rows, ["source"], "bucket", ["draw", id_order], "rank"))
+    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in columns]
+    # Rows are stored with a number of their own. Only ids and hashes are ranked; the rows join them at the end.
+    rows = scratch.store(docs.select(F.struct(*quoted).alias("row"), F.monotonically_increasing_id().alias("key")))
+    bits = range_bits(rows.count())
+    keys = rows.select("key", F.col("row")[source_column].alias("source"), F.col("row")[id_column].alias("id"))
+    keys = keys.withColumn("draw", F.xxhash64("id", F.lit(seed)))
+    # The top bits of the hash, so that ranges follow its order.
+    keys = keys.withColumn("range", F.shiftright("draw", 64 - bits))
+    keys = scratch.store(numbered(keys, ["source"], "range", ["draw", "id"], "rank"))
     place = (F.col("rank") + 0.5) / F.col("rank_of")
-    rows = rows.select("row", "source", "draw", place.alias("place"), F.floor(place * RANGES).alias("bucket"))
-    rows = numbered(rows, [], "bucket", ["place", "source", "draw", id_order], "position")
-    shard = F.expr(f"(position * {shards}) div position_of")
+    keys = keys.select("key", "source", "draw", "id", place.alias("place"), F.floor(place * 2 ** bits).alias("range"))
+    keys = numbered(keys, [], "range", ["place", "source", "draw", "id"], "position")
     first = F.expr(f"(shard * position_of + {shards - 1}) div {shards}")
-    return rows.withColumn("shard", shard).select(
-        "row.*", F.col("shard").cast("int").alias("shard"), (F.col("position") - first).alias("slot"))
+    keys = keys.withColumn("shard", F.expr(f"(position * {shards}) div position_of")).select(
+        "key", F.col("shard").cast("int").alias("shard"), (F.col("position") - first).alias("slot"))
+    return rows.join(keys, "key").select("row.*", "shard", "slot")
