@@ -22,6 +22,12 @@ BSD = ("Redistribution and use in source and binary forms, with or without modif
        "following conditions are met:")
 
 
+MIT = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+       'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+       'the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and '
+       'to permit persons to whom the Software is furnished to do so, subject to the following conditions:')
+
+
 def gnu(name: str, version: str) -> list[str]:
     """The notices of a GNU licence."""
     return [f"This work is licensed under the GNU {name} Public License, version {version}",
@@ -61,9 +67,15 @@ NOTICES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License"],
     "GPL-3.0": [*gnu("General", "3"), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", MIT],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
+# A text matches a notice only if it has those of these words that the notice has: names and versions.
+NAMES = frozenset("apache gnu bsd boost isc mit eclipse mozilla cc cc0 creative 1 2 3 4".split())
+# Words that make another licence of the one they are added to; the notice must have them too.
+ADDITIONS = frozenset("affero lesser library nc nd sa noncommercial noderivatives noderivs sharealike".split())
+# The line that names a file's licence by its identifier.
+SPDX_LINE = re.compile(r"SPDX-License-Identifier:\s*([\w.+-]+)[^\S\n]*(?:\*/|-->)?[^\S\n]*$", re.MULTILINE)
 # The clause that BSD-3-Clause has and BSD-2-Clause, which opens alike, has not.
 ENDORSEMENT = re.compile(r"endorse\s+or\s+promote|neither\s+the\s+names?\s+of", re.IGNORECASE)
 UNKNOWN = "unknown"
@@ -93,10 +105,16 @@ class Matcher:
             for notice in notices:
                 vector = {t: n * self.weight[t] for t, n in Counter(terms(notice)).items()}
                 size = math.sqrt(sum(w * w for w in vector.values()))
-                self.notices.append((name, {t: w / size for t, w in vector.items()}))
+                self.notices.append((name, {t: w / size for t, w in vector.items()}, NAMES.intersection(vector)))
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The licence of the best-matching line or paragraph, ties by name, and its cosine."""
+        """The licence of the best-matching line or paragraph, ties by name, and its cosine.
+
+        A line that states a single identifier goes first and scores 1.
+        """
+        stated = SPDX_LINE.search(text or "")
+        if stated:
+            return re.sub(r"-(only|or-later)$|\+$", "", stated[1]), 1.0
         found, top = None, 0.0
         for part in re.split(r"\n\s*\n", text or ""):
             lines = part.split("\n")
@@ -107,7 +125,10 @@ class Matcher:
                 own = sum(w * w for w in known.values())
                 # No cosine exceeds the share of known terms in the vector's length.
                 if own and own / (own + strange) > top * top and own >= THRESHOLD ** 2 * (own + strange):
-                    for name, notice in self.notices:
+                    added = ADDITIONS.intersection(count)
+                    for name, notice, names in self.notices:
+                        if not (names <= count.keys() and added <= notice.keys()):
+                            continue
                         score = sum(w * notice.get(t, 0.0) for t, w in known.items()) / math.sqrt(own + strange)
                         if score > top + 1e-12:
                             found, top = name, score
