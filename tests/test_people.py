@@ -58,6 +58,21 @@ def test_funnel_is_the_same_in_any_batches(spark, odd, tmp_path):
     assert got == normalized(map(tuple, want.collect())) != []
 
 
+def test_funnel_state_holds_many_candidates_at_once(spark, tmp_path):
+    topic, funnel, checkpoint = (str(tmp_path / n) for n in ("topic", "funnel", "checkpoint"))
+    # Messages made up for the test: 200 candidates apply, then every other one is hired elsewhere.
+    for run, (step, position) in enumerate([(1, "Cook"), (2, "Baker")]):
+        fields = F.struct(F.col("id").alias("CandidateID"), F.lit(position).alias("Position"))
+        spark.range(0, 200, step).select(
+            (F.col("id") + 200 * run).alias("msg_offset"), F.lit(0).alias("topic_partition"), F.current_timestamp().alias("arrived_at"),
+            F.lit(None).cast("string").alias("msg_key"), F.to_json(fields).alias("value")).write.parquet(f"{topic}/{run}")
+        query = stream.keep_funnel(stream.read_topic_files(spark, f"{topic}/*"), funnel, checkpoint, buckets=3)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    got = {(r.Position, r.ApplicationMonth): r.Candidates for r in stream.read_funnel(spark, funnel).collect()}
+    assert got == {("Cook", None): 100, ("Baker", None): 100}
+
+
 def test_candidates_keep_their_last_fitting_message(spark, tmp_path):
     wh = warehouse.Warehouse(str(tmp_path))
     schema = "msg_offset bigint, value string"
