@@ -5,7 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from workforce import catalog
+from workforce.functions import cleaning
+from workforce.operators import keys
+from workforce.plans import marts
+from workforce.sources.tables import read_source
 
 
 def _plan(df) -> str:
@@ -33,3 +39,35 @@ def test_marts_avoid_python(spark, small):
                  "upsert", "conform_trainings"):
         plan = _plan(getattr(catalog, name)(spark, small))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_trainings_are_converted_once(spark, small):
+    trainings = cleaning.conform_trainings(read_source(spark, small, "trainings"))
+    executed = _plan(trainings).split("(1) ", 1)[1]
+    # The input and the output of an operator may both be listed, but each date is parsed in one place.
+    assert 0 < executed.count("gettimestamp(StartDate") <= 2
+
+
+def test_unseen_payments_are_found_without_a_join(spark):
+    known = spark.createDataFrame([(1, None), (2, 5)], "a int, b int")
+    batch = spark.createDataFrame([(1, None), (1, 5), (1, 5), (None, None)], "a int, b int")
+    fresh = keys.unseen(batch, known, ["a", "b"])
+    assert "Join" not in _plan(fresh)
+    assert sorted(map(str, map(tuple, fresh.collect()))) == ["(1, 5)", "(None, None)"]
+
+
+def test_repeated_and_missing_payment_dates_count_once(spark):
+    rows = spark.sql("""SELECT id, date(day) AS day FROM VALUES (1, '2024-01-31'), (1, '2024-01-31'), (1, '2024-01-01'),
+                        (1, '2024-02-01'), (1, NULL), (1, NULL), (NULL, NULL) AS t(id, day)""").toDF("EmployeeID", "PaymentDate")
+    counts = marts.monthly_payment_counts(rows)
+    assert sorted(map(str, map(tuple, counts.collect()))) == ["(1, '2024-01', 2)", "(1, '2024-02', 1)", "(1, None, 1)"]
+
+
+def test_orphans_are_flagged_in_one_pass(spark, small):
+    reviews = read_source(spark, small, "reviews").select("seq", F.when(F.col("seq") % 3 > 0, F.col("seq")).alias("id"),
+                                                          F.lit(None).cast("string").alias("failed"))
+    flagged = keys.flag_orphans(reviews, spark.range(0, 10**6, 2), "id")
+    assert _plan(flagged).count("ReadSchema") == 1
+    rows = flagged.collect()
+    assert len(rows) == reviews.count()
+    assert all((r.failed == "orphan") == (r.id is not None and r.id % 2 == 1) for r in rows)

@@ -107,10 +107,15 @@ def conform_trainings(trainings: DataFrame) -> DataFrame:
     passes everywhere. ``failed`` names the first failing column in the order EmployeeID,
     TrainingProgram, StartDate, EndDate, Status; typed columns are NULL on failing rows. Text is
     not trimmed or recased.
+
+    The conversions are exploded from an array of one, so that the optimizer doesn't copy them into
+    every column that depends on ``failed``.
     """
     limits = TEXT_LIMITS["dim_training"]
     emp_text, start_text, end_text = F.col("EmployeeID"), F.col("StartDate"), F.col("EndDate")
-    emp, start, end = text_to_id(emp_text), strict_date(start_text), strict_date(end_text)
+    typed = F.struct(text_to_id(emp_text).alias("emp"), strict_date(start_text).alias("start"),
+                     strict_date(end_text).alias("end"))
+    emp, start, end = (F.col("_typed").getField(c) for c in ("emp", "start", "end"))
     checks = [
         ("EmployeeID", emp_text.isNotNull() & emp.isNull()),
         ("TrainingProgram", _too_long("TrainingProgram", limits["TrainingProgram"])),
@@ -120,7 +125,7 @@ def conform_trainings(trainings: DataFrame) -> DataFrame:
     ]
     failed = _first_failure(checks)
     ok = failed.isNull()
-    return trainings.select(
+    return trainings.select("*", F.explode(F.array(typed)).alias("_typed")).select(
         "seq",
         F.when(ok, emp).alias("EmployeeID"),
         "Name",

@@ -92,6 +92,17 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     return target.unionByName(fresh)
 
 
+def unseen(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of ``incoming`` for each of its keys (NULL-safe) that ``existing`` lacks."""
+    if set(incoming.columns) != set(keys):
+        return anti_join(incoming.dropDuplicates(list(keys)), existing, keys)
+    # Keys alone are told apart by one grouping, without the sorts and further shuffles of a join.
+    both = existing.select(*keys, F.lit(True).alias("_known")).unionByName(
+        incoming.select(*keys, F.lit(False).alias("_known")))
+    return (both.groupBy(*keys).agg(F.bool_or("_known").alias("_known")).filter(~F.col("_known"))
+            .select(*incoming.columns))
+
+
 def assign_surrogate_ids(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
                          id_col: str, buckets: int | None = None) -> DataFrame:
     """Give keys of ``incoming`` not yet in ``existing`` new ids above every existing id.
@@ -104,10 +115,10 @@ def assign_surrogate_ids(existing: DataFrame, incoming: DataFrame, keys: Sequenc
     spark = incoming.sparkSession
     keys = list(keys)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fresh = anti_join(incoming.dropDuplicates(keys), existing, keys)
+    fresh = unseen(incoming, existing, keys)
     if spark.sparkContext.getCheckpointDir() is not None:
         # The new keys feed both the numbering and the bucket counts; writing them once to the
-        # checkpoint folder spares computing the anti-join twice.
+        # checkpoint folder spares finding them twice.
         fresh = fresh.checkpoint(eager=True)
     base = existing.agg(F.max(id_col)).first()[0] or 0
     fresh = fresh.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
@@ -170,15 +181,16 @@ def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, flag: str = "fail
                  label: str = "orphan") -> DataFrame:
     """``rows`` with ``flag`` set to ``label`` where a non-NULL ``key`` is absent from the parent.
 
-    An existing flag is kept. Rows with a NULL key bypass the join, so they never gather in the
-    one shuffle partition that NULL keys hash to.
+    An existing flag is kept. Rows with a NULL key meet the parent under a hash of the row instead, so they
+    never gather in the one shuffle partition that NULL keys hash to, and ``rows`` are computed only once.
     """
     parent_keys = parent.select(F.col(key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    keyed = (rows.filter(F.col(key).isNotNull())
-             .join(parent_keys, F.col(key) == F.col("_pk"), "left")
-             .withColumn(flag, F.coalesce(F.col(flag), F.when(F.col("_pk").isNull(), F.lit(label))))
-             .drop("_pk"))
-    return keyed.unionByName(rows.filter(F.col(key).isNull()))
+    spread = F.coalesce(key, F.xxhash64(*rows.columns).try_cast(rows.schema[key].dataType))
+    # A hash may happen to be a parent's key; that changes nothing, as rows with a NULL key are no orphans.
+    orphan = F.col(key).isNotNull() & F.col("_pk").isNull()
+    return (rows.withColumn("_key", spread).join(parent_keys, F.col("_key") == F.col("_pk"), "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.when(orphan, F.lit(label))))
+            .select(*rows.columns))
 
 
 def removal_outcomes(requests: DataFrame, employees: DataFrame, payments: DataFrame,

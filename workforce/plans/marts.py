@@ -70,8 +70,10 @@ def monthly_payment_counts(payment_events: DataFrame) -> DataFrame:
     only per-task counts for the final sum, so a hot employee is spread over its dates and months.
     """
     events = payment_events.filter(F.col("EmployeeID").isNotNull())
-    return (events.groupBy("EmployeeID", month_key("PaymentDate").alias("MonthYear"))
-            .agg(F.count_distinct(F.struct("PaymentDate")).alias("payments")))
+    # Months stay dates until the payments are counted; only a NULL month has no date to count.
+    counts = (events.groupBy("EmployeeID", F.trunc("PaymentDate", "month").alias("month"))
+              .agg(F.greatest(F.count_distinct("PaymentDate"), F.lit(1)).alias("payments")))
+    return counts.select("EmployeeID", month_key("month").alias("MonthYear"), "payments")
 
 
 def hr_costs(employees: DataFrame, payment_events: DataFrame) -> DataFrame:
