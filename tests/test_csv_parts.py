@@ -1,10 +1,13 @@
-"""Large CSV files read in parts give the rows of a whole reading."""
+"""Large CSV files read or written in parts are the same as those read or written as a whole."""
 
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from workforce.sources import files
 from workforce.sources.csv_parts import is_open
@@ -42,3 +45,42 @@ def test_parts_give_the_same_rows(spark, tmp_path, part):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
         spark.conf.set("spark.sql.files.openCostInBytes", before[1])
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_many_tasks_write_one_file(spark, tmp_path, scheme):
+    texts = ["plain", 'say "hi"', "two\nlines", "", None, " a,b ", "ü 名"]
+    rows = spark.createDataFrame([(i, texts[i % 7]) for i in range(500)], 'id int, `a "b", c` string').repartition(5, "id")
+    files.write_csv(rows, f"{tmp_path}/whole", single_file=True)
+    files.write_large_csv(rows, f"{scheme}{tmp_path}/large")
+    [whole], [large] = (list(Path(tmp_path, name).glob("*.csv")) for name in ("whole", "large"))
+    assert large.read_bytes().splitlines()[0] == whole.read_bytes().splitlines()[0]
+    assert sorted(large.read_bytes().splitlines()) == sorted(whole.read_bytes().splitlines())
+    got = files.read_csv(spark, f"{scheme}{tmp_path}/large", rows.schema)
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_no_task_writes_all_rows_of_a_large_file(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    rows = spark.range(0, 100, 1, 4).select("id", task("id").alias("task"))
+    files.write_large_csv(rows, f"{tmp_path}/large")
+    got = files.read_csv(spark, f"{tmp_path}/large", rows.schema).groupBy("task").count()
+    assert sorted(map(tuple, got.collect())) == [(0, 25), (1, 25), (2, 25), (3, 25)]
+
+
+def test_large_file_without_rows_has_a_header(spark, tmp_path):
+    rows = spark.createDataFrame([], "id int, text string")
+    files.write_large_csv(rows, f"{tmp_path}/large")
+    assert Path(tmp_path, "large/part-00000.csv").read_text() == "id,text\n"
+
+
+def test_storage_that_is_not_mounted(spark, tmp_path):
+    """A path that only Spark can open takes a file written by one task."""
+    rows = spark.range(0, 100, 1, 4)
+    spark.conf.set("fs.viewfs.mounttable.store.link./data", f"file:{tmp_path}")
+    try:
+        files.write_large_csv(rows, "viewfs://store/data/large")
+    finally:
+        spark.conf.unset("fs.viewfs.mounttable.store.link./data")
+    [file] = Path(tmp_path, "large").glob("*.csv")
+    assert sorted(file.read_text().split()) == sorted(["id", *map(str, range(100))])
