@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from workforce.sources import files
-from workforce.sources.csv_parts import is_open
+from workforce.sources.csv_parts import is_open, is_record
 
 
 def test_open_fields():
@@ -20,6 +21,33 @@ def test_open_fields():
         True, True, False, True, False, True, False]
 
 
+def test_lines_that_are_records(spark):
+    """Spark's expression and the rules for joining lines agree on every short line."""
+    lines = ["".join(chars) for n in range(8) for chars in itertools.product('a,"', repeat=n)]
+    got = spark.createDataFrame([(line,) for line in lines], "line string").select("line", is_record(F.col("line"))).collect()
+    assert [line for line, whole in got if whole == is_open(line, False)] == []
+    odd = {"a\r": True, "\r": True, "a\rb": False, "a\r\r": False, "  ": False, "\t\r": False, '"' + 'x""' * 50_000 + '"': True}
+    got = spark.createDataFrame([*odd.items()], "line string, whole boolean")
+    assert got.where(is_record(F.col("line")) != F.col("whole")).count() == 0
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_file_without_line_breaks_in_fields_is_read_by_spark_alone(spark, tmp_path, end):
+    lines = ["id,first,second", '1,"a, b","say ""hi"""', "", '2,,""', '3,5" pipe,x', "4, ü ,名", "4, ü ,名", "id,first,second"]
+    Path(tmp_path, "plain.csv").write_text(end.join(lines), newline="")
+    whole = files.read_csv(spark, str(tmp_path), None)
+    cut = files.read_csv(spark, str(tmp_path), None, split_over=10)
+    assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect())) and cut.count() == 6
+    plan = cut._jdf.queryExecution().toString()
+    assert "MapInPandas" not in plan and "Join" not in plan
+
+
+def test_line_of_white_space_is_a_row(spark, tmp_path):
+    Path(tmp_path, "spaces.csv").write_text("text\na\n  \n\nb\n")
+    got = files.read_csv(spark, str(tmp_path), None, split_over=1)
+    assert sorted(r.text for r in got.collect()) == ["  ", "a", "b"]
+
+
 @pytest.mark.parametrize("part", ["150b", "4k", "1m"])
 def test_parts_give_the_same_rows(spark, tmp_path, part):
     draw = random.Random(part)

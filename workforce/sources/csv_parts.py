csv_bulk_load: let Spark read large CSV files without line breaks in fields

Symptom: Loading a large CSV file cost far more than parsing it. The file was read twice as lines, sent through Python both times, and copied on the way.
Evidence: Over 3,000,000 payroll rows the notes about the file's parts held the whole text, as a part without quotes counts as one open field. They were stored and shuffled (117 MB).
Fix: One look at the lines in Spark tells whether a record spans lines. If none does, Spark's CSV reader reads the file in parts; otherwise the lines are joined as before.
Effect: at 1 GB of input CPU 1298 -> 659 s, shuffle 1.48 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.84 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 5309 -> 3080 s, shuffle 8.91 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 56.99 -> 48.18 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 952 -> 659 s, shuffle 1.41 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 7.69 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -1,23 +1,32 @@
 """Reading one large CSV file by many tasks although its fields hold line breaks.
 
-Spark splits a file at line breaks only if no record spans lines. Here the file is read as lines in parts. A first pass
-notes for every part whether a quoted field is open at its end, both in case the part begins inside such a field and in
-case it doesn't. Carried from part to part, this tells how each one really begins. A second pass joins the lines of each
-record; the few records that the end of a part cuts in two are put together from the notes. Spark parses the records.
+Spark splits a file at line breaks only if no record spans lines. A look at the lines tells whether one does; it ends at the
+first such record. If there is none, Spark reads the file in parts by itself.
+
+Otherwise the file is read as lines in parts. A first pass notes for every part whether a quoted field is open at its end,
+both in case the part begins inside such a field and in case it doesn't. Carried from part to part, this tells how each one
+really begins. A second pass joins the lines of each record; the few records that the end of a part cuts in two are put
+together from the notes. Spark parses the records.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from workforce.session import work_folder
 
 QUOTES = re.compile('"+')
+# A line outside of quoted fields at its begin and at its end, by the rules of ``is_open``.
+QUOTED, UNQUOTED = r'"[^"]*+(?:""[^"]*+)*+"(?!")', r'[^,]*+(?:,(?!")[^,]*+)*+'
+CLOSED = rf'\A(?:{QUOTED}|(?!")){UNQUOTED}(?:,{QUOTED}{UNQUOTED})*+\z'
+# Read line by line, a file is also cut at a carriage return inside a line, and lines of white space alone are left out.
+READ_OTHERWISE = r"\r(?!\z)|\A(?!\r?\z)[\x00-\x20]+\z"
 # Of a part that begins inside a field: the lines up to the first end of a record, whether there is one, and the record
 # that is open at the end of the part. Of a part that begins outside: the record open at its end. Null if none is.
 # Last, whether its first line ends with a carriage return: if a file's header does, so do its line breaks in fields.
@@ -43,6 +52,13 @@ def is_open(line: str, inside: bool) -> bool:
             at, inside = begin + 2, True
 
 
+def is_record(line: Column) -> Column:
+    """Whether a line that begins outside of quoted fields is a record that Spark reads by itself."""
+    # Most lines have neither quotes nor carriage returns and begin with a visible character, which spares them the patterns.
+    usual = ~line.contains('"') & ~line.contains("\r") & (F.ascii(line) > 32)
+    return usual | (line.rlike(CLOSED) & ~line.rlike(READ_OTHERWISE))
+
+
 def by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple[str, int], pd.Series]]:
     """The lines of a task in order; those of a part may come in several pieces."""
     for batch in batches:
@@ -92,7 +108,15 @@ def note_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield notes()
 
 
-def read_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, options: Mapping[str, str]) -> DataFrame:
+    """The records of headed CSV files, without the headers and empty lines, parsed with the options of Spark's reader."""
+    if spark.read.option("lineSep", "\n").text(path).where(~is_record(F.col("value"))).isEmpty():
+        return spark.read.schema(schema).options(**{**options, "multiLine": "false"}).csv(path)
+    parsed = F.from_csv("record", F.lit(schema.toDDL()), dict(options))
+    return join_records(spark, path).select(parsed.alias("row")).select("row.*")
+
+
+def join_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """The records of headed CSV files as texts in ``record``, without the headers and empty lines."""
     lines = spark.read.option("lineSep", "\n").text(path if isinstance(path, str) else list(path)).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))

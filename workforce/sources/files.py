@@ -39,7 +39,7 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     Quoted fields may hold commas, doubled quotes and line breaks; an unquoted empty field is
     NULL, a quoted empty field is empty text and ``NaN`` is NaN. ``multiline`` must stay on when
     fields can hold line breaks. Spark reads each such file in one task, so if one is larger than
-    ``split_over`` bytes, the files are cut into records first (see ``csv_parts``), with the same rows.
+    ``split_over`` bytes, the files are read in parts (see ``csv_parts``), with the same rows.
     """
     paths = path if isinstance(path, str) else list(path)
     reader = spark.read.options(**{**_CSV_OPTIONS, "multiLine": str(multiline).lower()})
@@ -49,8 +49,7 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     sizes = spark.read.format("binaryFile").load(paths).select("length")
     if not multiline or sizes.where(F.col("length") > split_over).isEmpty():
         return rows
-    parsed = F.from_csv("record", F.lit(rows.schema.toDDL()), _CSV_OPTIONS)
-    return read_records(spark, paths).select(parsed.alias("row")).select("row.*")
+    return read_records(spark, paths, rows.schema, _CSV_OPTIONS)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
