op9_surrogates: search for personal data only where it can begin

Symptom: Finding personal data took nearly all the time of the job, 479 of about 500 task seconds over 0.51 GB of documents.
Evidence: One pattern with eight alternatives was tried at every character, and the ones for names could not skip ahead either. On a sample of documents the first took three quarters of the search.
Fix: Quick patterns find the starts of numbers and, in texts that can hold any, of e-mail addresses, secrets and keys; the full pattern is tried only there. The patterns for names now begin with fixed characters.
Effect: at 0.6 GB of input CPU 797 -> 358 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 58 -> 19 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6484 -> 1688 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 18.49 GB, longest task 142 -> 39 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 425 -> 176 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import merge
 from hashlib import blake2b
 from ipaddress import IPv4Address
 
@@ -60,12 +61,20 @@ ENTITY = re.compile(r"""
       (?![./-]?\d)
   | (?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}|\+\d{8,15})(?!\w)
 """, re.VERBOSE)
-CAPITALISED = re.compile(r"(?<![\w'’-])[^\W\d_a-zß-öø-ÿа-яё](?:[\w'’-]*\w)?")
-# What stands before a name, whatever the name is.
+# Where the kinds of ENTITY begin. Trying it at every character would take most of the time.
+NUMBER_BEGINS = re.compile(r"[\d+(](?<!\d\d)")
+EMAIL_BEGINS = re.compile(r"(?<![\w.+%-])[\w.+%-]++@")
+SECRET_BEGINS = re.compile(r"(?i:passw|pwd|secre|token|api)|AKI")
+# A text without any of these, in lower case, has no secret or key.
+SECRET_WORDS = ("passw", "pwd", "secret", "token", "key", "akia")
+# The next two patterns begin with fixed characters, as a search skips all others quickly.
+CAPITALISED = re.compile(r"[^\W\d_a-zß-öø-ÿа-яё](?<![\w'’-].)(?:[\w'’-]*\w)?")
+# What stands before a name, whatever the name is. It has to begin a word.
 INTRODUCED = re.compile(
-    r"\b(?:(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)\b\.?|Miss|Professor|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|Госпожа|"
-    r"господин|госпожа|г-н|г-жа|Dear|[Nn]ame is|(?:[Ff]ull |[Ll]ast |[Ff]irst )?[Nn]ame:|[Ii]ch heiße|[Mm]e llamo|"
-    r"[Jj]e m'appelle|[Мм]еня зовут|[Ss]igned(?: by|:)|[Cc]ontact:)[ ]+(?=[^\W\d_a-z])")
+    r"(?:M(?:rs?|s|me|lle)\b\.?|Dr\b\.?|Prof\b\.?|Sra?\b\.?|Miss|Professor|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|"
+    r"Госпожа|господин|госпожа|г-н|г-жа|Dear|Name(?: is|:)|name(?: is|:)|Ich heiße|ich heiße|Me llamo|me llamo|Je m'appelle|"
+    r"je m'appelle|Меня зовут|меня зовут|Signed(?: by|:)|signed(?: by|:)|Contact:|contact:)[ ]+(?=[^\W\d_a-z])")
+WORD_EDGE = re.compile(r"\b")
 # What a person does right after two capitalised words.
 ACTS = tuple(f" {w} " for w in (
     "said says told asked wrote writes replied lives works worked joined signed called sagte sagt schrieb wohnt arbeitet "
@@ -83,7 +92,7 @@ def persons(text: str) -> list[tuple[str, int, int, str]]:
     before it, or else the first one named after it.
     """
     words = [(*m.span(), m[0]) for m in CAPITALISED.finditer(text)]
-    introduced = {m.end() for m in INTRODUCED.finditer(text)}
+    introduced = {m.end() for m in INTRODUCED.finditer(text) if WORD_EDGE.match(text, m.start())}
     names, single, i = [], [], 0
     while i < len(words):
         start, end, word = words[i]
@@ -95,13 +104,15 @@ def persons(text: str) -> list[tuple[str, int, int, str]]:
             last += 1
         stop, surname = words[last][1:]
         initial = last > i + 1 and len(words[i + 1][2]) == 1 and text[words[i + 1][1]] == "."
-        known = word in KIND_OF or start in introduced or initial or text.startswith(ACTS, stop)
-        if last > i and len(surname) > 1 and len(word) + len(surname) > 3 and known:
+        if last > i and len(surname) > 1 and len(word) + len(surname) > 3 and (
+                word in KIND_OF or start in introduced or initial or text.startswith(ACTS, stop)):
             names.append((start, stop, " ".join(text[start:stop].split()), surname))
             i = last + 1
         else:
             single.append((start, end, word))
             i += 1
+    if not names and not introduced:
+        return []
     by_surname: dict[str, list[tuple[int, str]]] = {}
     for start, _, name, surname in names:
         by_surname.setdefault(surname, []).append((start, name))
@@ -116,6 +127,21 @@ def persons(text: str) -> list[tuple[str, int, int, str]]:
     return found
 
 
+def matches(text: str) -> Iterator[re.Match[str]]:
+    """The matches of ``ENTITY`` in a text, which is tried only where one can begin."""
+    begins = [NUMBER_BEGINS]
+    if "@" in text:
+        begins.append(EMAIL_BEGINS)
+    folded = text.casefold()
+    if any(word in folded for word in SECRET_WORDS):
+        begins.append(SECRET_BEGINS)
+    at = 0
+    for begin in merge(*(pattern.finditer(text) for pattern in begins), key=re.Match.start):
+        if begin.start() >= at and (found := ENTITY.match(text, begin.start())):
+            yield found
+            at = found.end()
+
+
 def entities(text: str | None) -> list[tuple[str, int, int, str]]:
     """(kind, start, end, value) of the personal data in a text, in text order.
 
@@ -123,7 +149,7 @@ def entities(text: str | None) -> list[tuple[str, int, int, str]]:
     of fewer than seven digits, are no phone numbers.
     """
     found = []
-    for m in ENTITY.finditer(text or ""):
+    for m in matches(text or ""):
         kind, value = m.lastgroup, m[m.lastgroup]
         if kind == "date" or (kind == "ip" and max(map(int, value.split("."))) > 255):
             continue
