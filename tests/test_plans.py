@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from workforce import catalog
 from workforce.functions import cleaning
 from workforce.operators import keys
-from workforce.plans import marts
+from workforce.plans import marts, people
 from workforce.sources.tables import read_source
 
 
@@ -71,3 +72,19 @@ def test_orphans_are_flagged_in_one_pass(spark, small):
     rows = flagged.collect()
     assert len(rows) == reviews.count()
     assert all((r.failed == "orphan") == (r.id is not None and r.id % 2 == 1) for r in rows)
+
+
+def test_employee_profile_counts_dates_in_the_shuffle_of_names(spark):
+    """Names are shuffled by employee alone, and a missing date, name or review counts as before."""
+    day, later = date(2024, 1, 31), date(2024, 2, 29)
+    payroll = spark.createDataFrame([
+        (1, 7, "Old", "A", "P", day), (2, 7, "New", None, "Q", day), (3, 7, None, "B", "Q", later), (4, 8, "Twice", "A", "P", None),
+        (5, 8, "Twice", "A", "P", None), (6, None, "Nobody", "A", "P", day), (7, 9, "Both", "A", "P", None), (8, 9, "Both", "A", "P", day)],
+        "seq bigint, EmployeeID bigint, Name string, Department string, Position string, PaymentDate date")
+    reviews = spark.createDataFrame([(7, None), (None, 3)], "EmployeeID bigint, Rating int")
+    trainings = spark.createDataFrame([(8, " Completed "), (8, None)], "EmployeeID bigint, Status string")
+    profile = people.employee_profile(payroll, reviews, trainings)
+    assert _plan(profile).count("hashpartitioning") == 3  # one for each source
+    assert sorted(map(tuple, profile.collect())) == [
+        (7, None, "B", "Q", 2, later, 1, None, 0, 0), (8, "Twice", "A", "P", 1, None, 0, None, 2, 1), (9, "Both", "A", "P", 2, day, 0, None, 0, 0)]
+    assert people.employee_profile(payroll.limit(0), reviews, trainings).count() == 0

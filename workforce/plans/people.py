employee_profile: send each employee's names through one shuffle instead of two

Symptom: The job shuffled 240 MB for 0.07 GB of input.
Evidence: 208 MB came from payroll. Counting distinct payment dates beside the latest attributes made Spark group by employee and date first, so name, department and position travelled with every date, and then once more by employee.
Fix: The dates are collected as a set per employee in the same grouping as the latest attributes, which are taken as one value. A set holds at most one entry per calendar day, also for an employee with very many payments.
Effect: at 1 GB of input CPU 562 -> 395 s, shuffle 2.84 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 386 -> 189 MB; at 6 GB of input CPU 1962 -> 1091 s, shuffle 19.91 -> 4.84 GB, spill 0.00 -> 0.31 GB, read 3.39 -> 3.39 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 604 -> 587 MB; with hot keys, at 1 GB of input CPU 498 -> 436 s, shuffle 2.37 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 202 MB.

@@ -22,9 +22,11 @@ def employee_profile(payroll: DataFrame, reviews: DataFrame, trainings: DataFram
     ``reviews`` are the ones the performance mart counts and ``trainings`` the training table's rows.
     Every source is reduced to a row per employee before the joins.
     """
-    latest = {c: F.max_by(c, "seq").alias(c) for c in ("Name", "Department", "Position")}
+    latest = ("Name", "Department", "Position")
+    # A distinct count beside other aggregates would send the names once per payment date; a set of dates stays small.
+    dates, undated = F.size(F.collect_set("PaymentDate")), F.bool_or(F.col("PaymentDate").isNull()).cast("int")
     employees = payroll.filter(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID").agg(
-        *latest.values(), F.count_distinct(F.struct("PaymentDate")).alias("Payments"),
+        F.max_by(F.struct(*latest), "seq").alias("latest"), (dates + undated).cast("bigint").alias("Payments"),
         F.max("PaymentDate").alias("LastPayment"))
     rated = reviews.filter(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID").agg(
         F.count("*").alias("Reviews"), F.avg("Rating").cast("decimal(7,6)").alias("AverageRating"))
@@ -32,7 +34,7 @@ def employee_profile(payroll: DataFrame, reviews: DataFrame, trainings: DataFram
         F.count("*").alias("Trainings"), F.count_if(_is_completed()).alias("TrainingsCompleted"))
     return (employees.join(rated, "EmployeeID", "left").join(trained, "EmployeeID", "left")
             .fillna(0, ["Reviews", "Trainings", "TrainingsCompleted"])
-            .select("EmployeeID", *latest, "Payments", "LastPayment", "Reviews", "AverageRating", "Trainings",
+            .select("EmployeeID", "latest.*", "Payments", "LastPayment", "Reviews", "AverageRating", "Trainings",
                     "TrainingsCompleted"))
 
 
